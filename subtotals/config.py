@@ -43,14 +43,17 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if it is unset: a machine-local temporary folder would not survive the
-    loss of an executor on a cluster.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``. Raises if
+    neither is set: a machine-local temporary folder would not survive the loss of
+    an executor on a cluster.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+    else:
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -58,6 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The stable folder ``<checkpoint root>/subtotals/<name>`` of a job's outputs.
+
+    A rerun of the job writes to the same place and replaces its earlier output.
+    """
+    return f"{checkpoint_root(spark)}/subtotals/{name}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder ``<checkpoint root>/subtotals/<name>/<uuid>`` for one run."""
-    return f"{checkpoint_root(spark)}/subtotals/{name}/{uuid.uuid4().hex}"
+    return f"{output_dir(spark, name)}/{uuid.uuid4().hex}"

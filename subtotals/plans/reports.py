@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from subtotals.config import output_dir
+from subtotals.functions.csv_format import csv_line
 from subtotals.functions.dates import utc_month
 from subtotals.operators import aggregates, grouping
 from subtotals.operators.positions import with_row_position
+from subtotals.plans.outputs import write_both_reports
 from subtotals.schema import DIMENSIONS, MEASURES
 from subtotals.sources.tables import counterparty_tiers, ledger_invoices
 
@@ -117,6 +120,23 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every totals report row rendered as one comma-separated line, without a header."""
+    totals = totals_report(spark, tables_dir)
+    return totals.select(csv_line(*[F.col(c) for c in (*DIMENSIONS, *MEASURES)]).alias("line"))
+
+
+def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build both reports in one run and write each as one CSV file with report headers.
+
+    Files go to ``out_dir`` (default: this job's folder under the checkpoint root) as
+    ``detail.csv`` and ``totals.csv``, each replaced atomically. Returns the rows of
+    both files with ``report`` and ``grouping_set`` (0 for detail rows).
+    """
+    target = out_dir or output_dir(spark, "run_reports")
+    return write_both_reports(detail_report(spark, tables_dir), target)
+
+
 # Plain-SQL statements of the reports over tables named ledger_invoices and
 # counterparty_tiers; they run unchanged in DuckDB.
 DETAIL_REPORT_SQL = """
@@ -244,3 +264,24 @@ SELECT s.grouping_set, s.group_rows, s.max_rating, s.arap_value, s.accr_value,
         AND s.accr_value IS NOT DISTINCT FROM w.accr_value) AS balanced
 FROM s, w
 """
+
+REPORT_CSV_LINES_SQL = f"""
+WITH t AS ({TOTALS_REPORT_SQL})
+SELECT concat_ws(',',
+  CASE WHEN regexp_matches(legal_entity, '[,"\\r\\n]') THEN '"' || replace(legal_entity, '"', '""') || '"'
+       ELSE COALESCE(legal_entity, '') END,
+  CASE WHEN regexp_matches(counterparty, '[,"\\r\\n]') THEN '"' || replace(counterparty, '"', '""') || '"'
+       ELSE COALESCE(counterparty, '') END,
+  tier, COALESCE(CAST(max_rating AS VARCHAR), ''), CAST(arap_value AS VARCHAR), CAST(accr_value AS VARCHAR)
+) AS line
+FROM t
+"""
+
+RUN_REPORTS_SQL = f"""
+WITH d AS ({DETAIL_REPORT_SQL}),
+t AS ({TOTALS_REPORT_ORDERED_SQL})
+SELECT 'detail' AS report, 0 AS grouping_set, legal_entity, counterparty, CAST(tier AS VARCHAR) AS tier,
+       max_rating, arap_value, accr_value FROM d
+UNION ALL
+SELECT 'totals', grouping_set, legal_entity, counterparty, tier, max_rating, arap_value, accr_value FROM t
+"""

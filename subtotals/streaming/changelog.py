@@ -1,0 +1,39 @@
+"""An output table maintained from a stream's micro-batches.
+
+Each micro-batch of a stateful query in ``update`` mode carries the new value of
+every key it touched. ``ChangelogTable.write_batch`` stores that batch under its
+batch id, replacing any earlier attempt of the same batch, so a batch re-run after
+a restart leaves one copy. ``ChangelogTable.current`` reads the table as of the
+latest batch: per key, the row of the highest batch id (a ``max_by`` aggregation,
+merged map-side).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@dataclass(frozen=True)
+class ChangelogTable:
+    """A Parquet changelog at ``path`` keyed by ``keys``."""
+
+    path: str
+    keys: tuple[str, ...]
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's changed rows under ``batch_id=<id>`` (idempotent)."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Per key, the row of the latest batch that touched it."""
+        with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        log = spark.read.schema(with_batch).parquet(self.path)
+        cols = [f.name for f in schema.fields]
+        latest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row")
+        )
+        return latest.select("_row.*")

@@ -1,0 +1,103 @@
+"""A stored detail report refreshed batch by batch instead of recomputed.
+
+Invoice rows are grouped into batches by a batch column (the UTC date of
+``received_at`` by default). Merging is associative and commutative (maximum of
+maxima, sum of sums), so a batch's detail folds into the stored one with a union
+and one aggregation, and several pending batches can fold in one step.
+
+Layout under the store path:
+
+- ``versions/<n>-<token>``: the stored detail after step ``n`` (Parquet);
+- ``log/<n>-<token>``: the batch keys that step ``n`` merged, with its version folder.
+
+A step writes its version folder first and its log entry last; readers follow the
+log only, so a step stopped half-way is invisible and simply redone. A batch key
+already in the log is never merged again, so re-running a merged batch changes
+nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from subtotals.functions.measures import merged_measures
+from subtotals.operators.aggregates import detail_report
+from subtotals.schema import DETAIL_SCHEMA
+
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_key", T.StringType()),
+        T.StructField("step", T.LongType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
+
+def merge_detail(stored: DataFrame, update: DataFrame) -> DataFrame:
+    """Fold one detail report into another: max of maxima, sums of sums, new keys added."""
+    keys = ["legal_entity", "counterparty", "tier"]
+    return stored.unionByName(update).groupBy(*keys).agg(*merged_measures())
+
+
+class DetailStore:
+    """A detail report stored at ``path`` with a log of the merged batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> list:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        log_path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/log")
+        if not log_path.getFileSystem(conf).exists(log_path):
+            return []
+        return (
+            self.spark.read.schema(_LOG_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .parquet(f"{self.path}/log")
+            .collect()
+        )
+
+    def merged_batches(self) -> set[str]:
+        """Keys of the batches already merged (a small list: one entry per batch)."""
+        return {r.batch_key for r in self._log()}
+
+    @staticmethod
+    def _latest(log):
+        if not log:
+            return 0, None
+        top = max(log, key=lambda r: r.step)
+        return top.step, top.version
+
+    def current(self, log=None) -> DataFrame:
+        """The stored detail report (empty before the first merge)."""
+        _, version = self._latest(self._log() if log is None else log)
+        if version is None:
+            return self.spark.createDataFrame([], DETAIL_SCHEMA)
+        return self.spark.read.schema(DETAIL_SCHEMA).parquet(f"{self.path}/versions/{version}")
+
+    def merge(self, invoices: DataFrame, tiers: DataFrame, batch_col: str, batch_keys) -> DataFrame:
+        """Merge the batches ``batch_keys`` of ``invoices`` not merged yet; return the store.
+
+        ``invoices`` carries ``batch_col``; rows of other batches are ignored.
+        """
+        log = self._log()
+        pending = sorted({str(k) for k in batch_keys} - {r.batch_key for r in log})
+        if not pending:
+            return self.current(log)
+        step, _ = self._latest(log)
+        rows = invoices.where(F.col(batch_col).cast("string").isin(pending))
+        update = detail_report(rows, tiers)
+        merged = merge_detail(self.current(log), update)
+        version = f"{step + 1}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{self.path}/versions/{version}")
+        entries = [(k, step + 1, version) for k in pending]
+        self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.path}/log/{version}")
+        return self.current()
