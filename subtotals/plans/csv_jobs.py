@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtotals.config import output_dir
+from subtotals.config import checkpoint_root, output_dir
 from subtotals.operators import aggregates, grouping
 from subtotals.plans.outputs import write_both_reports
 from subtotals.operators.upsert import latest_per_key
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
-from subtotals.sources.report_files import read_report_csv, write_report_csv, write_table
+from subtotals.sources.report_files import write_report_csv, write_table
 from subtotals.sources.tables import csv_extracts
 
 FILE_ORDER = ("received_at", "extract_id", "record_no")
@@ -81,20 +81,23 @@ def detail_report_job(files: DataFrame, out_dir: str) -> DataFrame:
     """CSV files in, detail report CSV out (every matching tier, null entities dropped).
 
     Writes ``<out_dir>/detail.csv`` with the report header, replacing any earlier
-    file atomically, and returns the rows read back from it.
+    file atomically, and returns the rows written. The report is checkpointed
+    first, so the file and the returned rows come from one computation.
     """
     invoices, tiers = ingest_files(files, out_dir)
-    detail = aggregates.detail_report(invoices, tiers)
-    path = write_report_csv(detail, f"{out_dir}/detail.csv")
-    return read_report_csv(detail.sparkSession, path, detail.schema)
+    checkpoint_root(files.sparkSession)
+    detail = aggregates.detail_report(invoices, tiers).checkpoint(eager=True)
+    write_report_csv(detail, f"{out_dir}/detail.csv")
+    return detail
 
 
 def totals_report_job(files: DataFrame, out_dir: str) -> DataFrame:
     """CSV files in, labelled totals report CSV out; returns the rows written."""
     invoices, tiers = ingest_files(files, out_dir)
-    totals = grouping.totals_report(aggregates.detail_report(invoices, tiers))
-    path = write_report_csv(totals, f"{out_dir}/totals.csv")
-    return read_report_csv(totals.sparkSession, path, totals.schema)
+    checkpoint_root(files.sparkSession)
+    totals = grouping.totals_report(aggregates.detail_report(invoices, tiers)).checkpoint(eager=True)
+    write_report_csv(totals, f"{out_dir}/totals.csv")
+    return totals
 
 
 def first_match_reports_job(files: DataFrame, out_dir: str) -> DataFrame:
