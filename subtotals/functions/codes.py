@@ -12,9 +12,11 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 def normal_code(code: Column) -> Column:
     """A code without any white-space character or '-', upper-cased.
 
-    ``(?U)`` makes ``\\s`` match Unicode white space, not only ASCII.
+    ``(?U)`` makes ``\\s`` match Unicode white space, not only ASCII. A null code
+    gives the empty string, so the result is never null and a join on it infers
+    no null filter that Catalyst would push below a pre-aggregation.
     """
-    return F.upper(F.regexp_replace(code, r"(?U)[\s-]", ""))
+    return F.coalesce(F.upper(F.regexp_replace(code, r"(?U)[\s-]", "")), F.lit(""))
 
 
 def is_int64_text(text: Column) -> Column:

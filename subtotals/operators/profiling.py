@@ -27,38 +27,42 @@ def _rule_rows(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
 def invoice_quality_checks(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """Rows of the feed breaking each input rule; all ten rules, 0 when none break it.
 
-    ``unmatched`` compares each counterparty's row count against the lookup key
-    status, ``repeated_row`` counts copies beyond the first of identical rows, and
-    ``superseded`` counts rows below their invoice's highest revision. Each rule is an
-    aggregate; the four partial results are stacked into rows and unioned.
+    The feed is scanned once and grouped once by all columns (``copies``: each
+    distinct row with its count ``n``, combined map-side). Every rule is then an
+    aggregate over ``copies``, whose exchange Spark reuses across the branches:
+    row rules sum ``n`` where the row breaks them, ``repeated_row`` sums ``n - 1``,
+    ``unmatched`` compares per-counterparty counts with the lookup key status, and
+    ``superseded`` counts rows below their invoice's highest revision.
     """
+    copies = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+
     row_rules = _rule_rows(
-        invoices,
+        copies,
         {
-            "null_legal_entity": F.count_if(F.col("legal_entity").isNull()),
-            "null_counter_party": F.count_if(F.col(KEY).isNull()),
-            "null_rating": F.count_if(F.col("rating").isNull()),
-            "null_status": F.count_if(F.col("status").isNull()),
-            "null_value": F.count_if(F.col("value").isNull()),
-            "negative_rating": F.count_if(F.col("rating") < 0),
-            "other_status": F.count_if(
+            "null_legal_entity": rows_where(F.col("legal_entity").isNull()),
+            "null_counter_party": rows_where(F.col(KEY).isNull()),
+            "null_rating": rows_where(F.col("rating").isNull()),
+            "null_status": rows_where(F.col("status").isNull()),
+            "null_value": rows_where(F.col("value").isNull()),
+            "negative_rating": rows_where(F.col("rating") < 0),
+            "other_status": rows_where(
                 F.col("status").isNotNull() & ~F.col("status").isin(*REPORT_STATUSES)
             ),
+            "repeated_row": F.sum(F.col("n") - 1),
         },
     )
-    per_key = invoices.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_key = copies.groupBy(KEY).agg(F.sum("n").alias("n"))
     keyed = per_key.join(lookup_key_status(tiers), KEY, "left")
-    unmatched = _rule_rows(
-        keyed, {"unmatched": F.sum(F.when(F.coalesce(F.col("usable"), F.lit(False)), 0).otherwise(F.col("n")))}
-    )
-    copies = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated = _rule_rows(copies, {"repeated_row": F.sum(F.col("n") - 1)})
-    versions = invoices.groupBy("invoice_id", "revision").agg(F.count(F.lit(1)).alias("n"))
+    unmatched = _rule_rows(keyed, {"unmatched": rows_where(~F.coalesce(F.col("usable"), F.lit(False)))})
+    versions = copies.groupBy("invoice_id", "revision").agg(F.sum("n").alias("n"))
     per_invoice = versions.groupBy("invoice_id").agg(
         (F.sum("n") - F.max_by("n", "revision")).alias("below_latest")
     )
     superseded = _rule_rows(per_invoice, {"superseded": F.sum("below_latest")})
-    return reduce(DataFrame.unionByName, [row_rules, unmatched, repeated, superseded])
+    return reduce(DataFrame.unionByName, [row_rules, unmatched, superseded])
 
 
 def status_values(invoices: DataFrame) -> DataFrame:

@@ -114,37 +114,49 @@ def _header_ok(header: Column, layout: CsvLayout) -> Column:
     return F.coalesce(F.array_sort(header) == expected, F.lit(False))
 
 
-def parse_files(files: DataFrame, layout: CsvLayout, keep=("extract_id",)) -> DataFrame:
+def parse_files(files: DataFrame, layout: CsvLayout, keep=("extract_id",), keep_empty: bool = False) -> DataFrame:
     """One row per data record of each file, validated and bound to ``layout``.
 
-    Columns: ``keep`` (file-level columns carried along), ``record_no`` (1-based after
+    Columns: ``keep`` (file-level columns carried along), ``header_ok`` (the header
+    holds exactly the layout's names, in any order), ``record_no`` (1-based after
     the header), ``record`` (raw text), ``reason`` (null for a good record) and one
     column per layout field, typed (``bigint`` for integer fields; null where the
-    record is bad or the field is empty).
+    record is bad or the field is empty). With ``keep_empty``, a file without data
+    records still gives one row, whose ``record`` is null.
+
+    The header is split once per file; each record row carries only the header's
+    size and the positions of the layout's columns in it.
     """
     records = split_records(F.col("body"))
-    header = split_fields(F.get(records, 0))
-    per_file = files.select(
+    per_file = files.select(*keep, records.alias("_records")).select(
         *keep,
-        records.alias("_records"),
-        header.alias("_header"),
-    ).select(
+        F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
+        split_fields(F.get(F.col("_records"), 0)).alias("_header"),
+    )
+    positions = _positions(F.col("_header"), layout)
+    per_file = per_file.select(
         *keep,
-        "_records",
-        F.size("_header").alias("_header_size"),
-        *[p.alias(f"_pos_{c}") for c, p in _positions(F.col("_header"), layout).items()],
+        "_data",
+        F.coalesce(F.size("_header"), F.lit(0)).alias("_header_size"),
+        _header_ok(F.col("_header"), layout).alias("header_ok"),
+        *[p.alias(f"_pos_{c}") for c, p in positions.items()],
     )
     positions = {c: F.col(f"_pos_{c}") for c in layout.columns}
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     exploded = per_file.select(
         *keep,
         "_header_size",
+        "header_ok",
         *positions.values(),
-        F.posexplode("_records").alias("_pos", "record"),
-    ).where(F.col("_pos") > 0)
+        explode("_data").alias("_pos", "record"),
+    )
     with_fields = exploded.withColumn("_fields", split_fields(F.col("record")))
-    reason = _record_reason(F.col("_fields"), F.col("_header_size"), positions, layout)
+    reason = F.when(
+        F.col("record").isNotNull(),
+        _record_reason(F.col("_fields"), F.col("_header_size"), positions, layout),
+    )
     with_reason = with_fields.withColumn("reason", reason)
-    good = F.col("reason").isNull()
+    good = F.col("reason").isNull() & F.col("record").isNotNull()
     typed = []
     for c in layout.columns:
         v = _bind(F.col("_fields"), positions[c])
@@ -152,13 +164,19 @@ def parse_files(files: DataFrame, layout: CsvLayout, keep=("extract_id",)) -> Da
             v = v.try_cast("bigint")
         typed.append(F.when(good, v).alias(c))
     return with_reason.select(
-        *keep, F.col("_pos").cast("bigint").alias("record_no"), "record", "reason", *typed
+        *keep,
+        "header_ok",
+        (F.col("_pos") + 1).cast("bigint").alias("record_no"),
+        "record",
+        "reason",
+        *typed,
     )
 
 
 def good_records(parsed: DataFrame, layout: CsvLayout, keep=("extract_id",)) -> DataFrame:
     """Typed good records: ``keep``, ``record_no`` and the layout columns in file order."""
-    return parsed.where(F.col("reason").isNull()).select(*keep, "record_no", *layout.order)
+    ok = F.col("reason").isNull() & F.col("record").isNotNull()
+    return parsed.where(ok).select(*keep, "record_no", *layout.order)
 
 
 def rejected_records(parsed: DataFrame, keep=("extract_id",)) -> DataFrame:
@@ -169,37 +187,21 @@ def rejected_records(parsed: DataFrame, keep=("extract_id",)) -> DataFrame:
 def file_summary(files: DataFrame) -> DataFrame:
     """Per file: records after the header, good and bad records, and header check.
 
-    Computed with array functions on each file's own row, so the audit needs no
-    shuffle: the records of a file never leave the task that parsed it.
+    The records of a file are parsed by the task that reads the file's row, and
+    the counts are combined in that task before the shuffle, so one row per file
+    crosses it. Header-only and empty files still give a row.
     """
-    records = split_records(F.col("body"))
-    header = split_fields(F.get(records, 0))
-    base = files.select(
-        "extract_id", "kind", "file_name", records.alias("_records"), header.alias("_header")
-    )
-
-    def bad_count(layout: CsvLayout) -> Column:
-        positions = _positions(F.col("_header"), layout)
-        data = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-        bad = F.filter(
-            data,
-            lambda r: _record_reason(split_fields(r), F.size("_header"), positions, layout).isNotNull(),
+    keep = ("extract_id", "kind", "file_name")
+    parts = [
+        parse_files(files.where(F.col("kind") == layout.kind), layout, keep, keep_empty=True).select(
+            *keep, "header_ok", "record", "reason"
         )
-        return F.size(bad)
-
-    bad = F.when(F.col("kind") == INVOICE_LAYOUT.kind, bad_count(INVOICE_LAYOUT)).when(
-        F.col("kind") == TIER_LAYOUT.kind, bad_count(TIER_LAYOUT)
-    )
-    header_ok = F.when(F.col("kind") == INVOICE_LAYOUT.kind, _header_ok(F.col("_header"), INVOICE_LAYOUT)).when(
-        F.col("kind") == TIER_LAYOUT.kind, _header_ok(F.col("_header"), TIER_LAYOUT)
-    )
-    records_n = F.greatest(F.size("_records") - 1, F.lit(0)).cast("bigint")
-    return base.select(
-        "extract_id",
-        "kind",
-        "file_name",
-        records_n.alias("records"),
-        (records_n - bad).cast("bigint").alias("good_records"),
-        bad.cast("bigint").alias("bad_records"),
-        F.coalesce(header_ok, F.lit(False)).alias("header_ok"),
-    )
+        for layout in LAYOUTS.values()
+    ]
+    parsed = parts[0].unionByName(parts[1])
+    has_record = F.col("record").isNotNull()
+    return parsed.groupBy(*keep, "header_ok").agg(
+        F.count_if(has_record).alias("records"),
+        F.count_if(has_record & F.col("reason").isNull()).alias("good_records"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad_records"),
+    ).select(*keep, "records", "good_records", "bad_records", "header_ok")
