@@ -1,0 +1,36 @@
+"""Set operations and reshaping of report tables."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subtotals.schema import REPORT_HEADERS
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Concatenate tables by column name, keeping duplicates."""
+    if not frames:
+        raise ValueError("union_all needs at least one table")
+    return reduce(DataFrame.unionByName, frames)
+
+
+def unnest_groups(grouped: DataFrame, items: str) -> DataFrame:
+    """One row per element of the array-of-structs column ``items``, repeating the rest.
+
+    A row whose array is empty or null gives no row.
+    """
+    others = [c for c in grouped.columns if c != items]
+    return grouped.select(*others, F.inline(items))
+
+
+def project_columns(df: DataFrame, columns) -> DataFrame:
+    """Keep and order the named columns."""
+    return df.select(*columns)
+
+
+def with_report_headers(df: DataFrame, headers: dict[str, str] = REPORT_HEADERS) -> DataFrame:
+    """Rename the library's column names to the report file headers."""
+    return df.withColumnsRenamed({k: v for k, v in headers.items() if k in df.columns})

@@ -114,6 +114,19 @@ def first_match_reports_job(files: DataFrame, out_dir: str) -> DataFrame:
     return write_both_reports(detail, out_dir)
 
 
+def reports_job(files: DataFrame, out_dir: str, first_match: bool = False) -> DataFrame:
+    """CSV files in, ``detail.csv`` and ``totals.csv`` out, computed once for both.
+
+    Default rule: every matching tier, null legal entities dropped, true maximum.
+    ``first_match``: the first tier in file order, null entities kept, ratings
+    floored at 0.
+    """
+    if first_match:
+        return first_match_reports_job(files, out_dir)
+    invoices, tiers = ingest_files(files, out_dir)
+    return write_both_reports(aggregates.detail_report(invoices, tiers), out_dir)
+
+
 def current_tier_lookup(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The tier lookup maintained from tier files: the latest record per counterparty wins.
 
