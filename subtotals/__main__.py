@@ -31,6 +31,7 @@ def main(argv=None) -> None:
     )
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName("subtotals-reports")
     if args.master:
         builder = builder.master(args.master)
@@ -44,7 +45,8 @@ def main(argv=None) -> None:
     )
     rows = reports_job(files, args.out.rstrip("/"), first_match=args.first_match)
     print(f"wrote {rows.count()} report rows to {args.out}")
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
