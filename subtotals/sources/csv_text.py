@@ -71,13 +71,22 @@ LAYOUTS = {INVOICE_LAYOUT.kind: INVOICE_LAYOUT, TIER_LAYOUT.kind: TIER_LAYOUT}
 
 
 def split_records(body: Column) -> Column:
-    """Array of the non-empty records of a file body, terminators removed."""
-    return F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0)
+    """Array of the non-empty records of a file body, terminators removed.
+
+    A body without quotes cannot hold a quoted line break, so it is split on the
+    line terminators directly (cheaper than matching records); empty records are
+    dropped either way.
+    """
+    plain = F.filter(F.split(body, r"\r\n|\r|\n", -1), lambda r: F.length(r) > 0)
+    quoted = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0)
+    return F.when(F.instr(body, '"') == 0, plain).otherwise(quoted)
 
 
 def split_fields(record: Column) -> Column:
     """Array of the field values of one record: unquoted, null for empty fields."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
+        F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    )
 
     def value(f: Column) -> Column:
         n = F.length(f)
@@ -114,6 +123,21 @@ def _header_ok(header: Column, layout: CsvLayout) -> Column:
     return F.coalesce(F.array_sort(header) == expected, F.lit(False))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread file rows over at least the cluster's default parallelism.
+
+    One Parquet row group of file bodies is read by one task, so a small table of
+    large files would be parsed by a single core. When the input has fewer
+    partitions than the default parallelism, the file rows are redistributed
+    round-robin (a shuffle of a few rows); large inputs already have more
+    partitions than cores and are left as they are.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism)
+    return files
+
+
 def parse_files(files: DataFrame, layout: CsvLayout, keep=("extract_id",), keep_empty: bool = False) -> DataFrame:
     """One row per data record of each file, validated and bound to ``layout``.
 
@@ -128,7 +152,7 @@ def parse_files(files: DataFrame, layout: CsvLayout, keep=("extract_id",), keep_
     size and the positions of the layout's columns in it.
     """
     records = split_records(F.col("body"))
-    per_file = files.select(*keep, records.alias("_records")).select(
+    per_file = spread_files(files.select(*keep, "body")).select(*keep, records.alias("_records")).select(
         *keep,
         F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
         split_fields(F.get(F.col("_records"), 0)).alias("_header"),
