@@ -45,15 +45,13 @@ def current_invoices(invoices: DataFrame, key: str = "invoice_id", version: str
 def restated_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices with two or more revisions, comparing their first and latest versions.
 
-    Copies are first collapsed per (invoice_id, revision); then each invoice keeps
-    its revision count and the status and value of its lowest and highest revision.
-    ``status_changed`` treats null as a value.
+    One aggregation per invoice: the set of its revision numbers (at most a few per
+    invoice) gives the count, and ``min_by`` / ``max_by`` give the status and value of
+    its lowest and highest revision. Copies of a revision are identical, so they
+    do not change either pick. ``status_changed`` treats null as a value.
     """
-    versions = invoices.groupBy("invoice_id", "revision").agg(
-        F.any_value("status").alias("status"), F.any_value("value").alias("value")
-    )
-    per_invoice = versions.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("revisions"),
+    per_invoice = invoices.groupBy("invoice_id").agg(
+        F.size(F.collect_set("revision")).cast("bigint").alias("revisions"),
         F.min_by(F.struct("status", "value"), "revision").alias("first"),
         F.max_by(F.struct("status", "value"), "revision").alias("last"),
     )

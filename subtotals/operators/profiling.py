@@ -32,7 +32,8 @@ def invoice_quality_checks(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     aggregate over ``copies``, whose exchange Spark reuses across the branches:
     row rules sum ``n`` where the row breaks them, ``repeated_row`` sums ``n - 1``,
     ``unmatched`` compares per-counterparty counts with the lookup key status, and
-    ``superseded`` counts rows below their invoice's highest revision.
+    ``superseded`` counts rows below their invoice's highest revision (all copies
+    of the other revisions).
     """
     copies = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("n"))
 
@@ -57,8 +58,9 @@ def invoice_quality_checks(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     per_key = copies.groupBy(KEY).agg(F.sum("n").alias("n"))
     keyed = per_key.join(lookup_key_status(tiers), KEY, "left")
     unmatched = _rule_rows(keyed, {"unmatched": rows_where(~F.coalesce(F.col("usable"), F.lit(False)))})
-    versions = copies.groupBy("invoice_id", "revision").agg(F.sum("n").alias("n"))
-    per_invoice = versions.groupBy("invoice_id").agg(
+    # Rows sharing (invoice_id, revision) are copies of one another, so ``copies``
+    # already holds one row per revision with its number of copies.
+    per_invoice = copies.groupBy("invoice_id").agg(
         (F.sum("n") - F.max_by("n", "revision")).alias("below_latest")
     )
     superseded = _rule_rows(per_invoice, {"superseded": F.sum("below_latest")})

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtotals.functions.measures import status_value
+from subtotals.functions.dates import utc_month
+from subtotals.functions.measures import status_sum, status_value
 from subtotals.operators import aggregates, approx, dedup, grouping, joins, profiling
 from subtotals.schema import ACCR, ARAP, INVOICE_COLUMNS
 from subtotals.sources.tables import counterparty_tiers, ledger_invoices
@@ -178,6 +179,34 @@ def sampled_totals_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_totals_estimate(inv, tiers, fraction=0.1)
 
 
+# Upper bounds of the arrival-delay classes, in days (inclusive), with their names.
+LATENESS_CLASSES = ((1, "within_1_day"), (7, "within_7_days"), (30, "within_30_days"), (90, "within_90_days"))
+
+
+def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late invoice rows arrive, per UTC booking month and delay class.
+
+    The delay is ``received_at - booked_at``. Classes are cumulative-exclusive: a
+    row falls in the first class whose bound it does not exceed, ``later`` past
+    the last bound, ``before_booking`` if it arrived before it was booked. Per
+    class: rows, and the ARAP and ACCR value sums they carry, so the share of
+    value a lateness cut-off (such as the daily stream's seven days) leaves out is
+    visible per month.
+    """
+    inv = ledger_invoices(spark, tables_dir)
+    delay = F.unix_micros("received_at") - F.unix_micros("booked_at")
+    day = 86_400_000_000
+    cls = F.when(delay < 0, F.lit("before_booking"))
+    for bound, name in LATENESS_CLASSES:
+        cls = cls.when(delay <= F.lit(bound * day), F.lit(name))
+    cls = cls.otherwise(F.lit("later"))
+    return inv.groupBy(utc_month(F.col("booked_at")).alias("booking_month"), cls.alias("delay_class")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        status_sum(ARAP).alias("arap_value"),
+        status_sum(ACCR).alias("accr_value"),
+    )
+
+
 _INV = ", ".join(INVOICE_COLUMNS)
 _INV_I = ", ".join(f"i.{c}" for c in INVOICE_COLUMNS)
 
@@ -376,3 +405,20 @@ t AS (SELECT COUNT(*) AS total FROM ledger_invoices)
 SELECT counter_party, rows, rows / total AS share
 FROM c, t WHERE counter_party IS NOT NULL AND rows * 100 >= total
 """
+
+ARRIVAL_LATENESS_SQL = """
+WITH d AS (
+  SELECT *, epoch_us(received_at) - epoch_us(booked_at) AS delay FROM ledger_invoices
+)
+SELECT CAST(date_trunc('month', timezone('UTC', booked_at)) AS DATE) AS booking_month,
+       CASE WHEN delay < 0 THEN 'before_booking'
+            WHEN delay <= 1 * 86400000000 THEN 'within_1_day'
+            WHEN delay <= 7 * 86400000000 THEN 'within_7_days'
+            WHEN delay <= 30 * 86400000000 THEN 'within_30_days'
+            WHEN delay <= 90 * 86400000000 THEN 'within_90_days'
+            ELSE 'later' END AS delay_class,
+       COUNT(*) AS rows,
+       CAST(COALESCE(SUM(CASE WHEN status = 'ARAP' THEN value END), 0) AS BIGINT) AS arap_value,
+       CAST(COALESCE(SUM(CASE WHEN status = 'ACCR' THEN value END), 0) AS BIGINT) AS accr_value
+FROM d GROUP BY 1, 2
+"""
