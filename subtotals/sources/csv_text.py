@@ -132,6 +132,8 @@ def spread_files(files: DataFrame) -> DataFrame:
     round-robin (a shuffle of a few rows); large inputs already have more
     partitions than cores and are left as they are.
     """
+    if files.isStreaming:
+        return files
     parallelism = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < parallelism:
         return files.repartition(parallelism)

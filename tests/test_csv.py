@@ -206,3 +206,33 @@ def test_first_match_job_takes_first_tier_in_file_order(spark):
     assert len([r for r in rows if r[0] == "detail"]) == 2
     lookup = multiset(csv_jobs.current_tier_lookup(files).collect())
     assert lookup == multiset([("C1", 9, 3, 1), ("C2", None, 3, 2), ("C3", 7, 2, 4)])
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_upserts_keep_the_last_good_record_in_file_order(spark, which):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    path = f"{tables}/csv_extracts.parquet"
+    rows = duckdb.sql(f"SELECT extract_id, kind, file_name, received_at, body FROM '{path}'").fetchall()
+    invoices, tiers = {}, {}
+    for eid, kind, _, received, body in sorted(rows, key=lambda r: (r[3], r[0])):
+        layout = INVOICE_LAYOUT if kind == "invoices" else TIER_LAYOUT
+        for no, _, reason, vals in brute_csv.parse(body, layout.order, layout.integer_columns):
+            if reason is not None:
+                continue
+            if kind == "invoices" and vals["invoice_id"] is not None:
+                invoices[vals["invoice_id"]] = (*[vals[c] for c in layout.order], eid, no)
+            if kind == "tiers" and vals["counter_party"] is not None:
+                tiers[vals["counter_party"]] = (vals["counter_party"], vals["tier"], eid, no)
+    files = csv_jobs.csv_extracts(spark, tables)
+    assert multiset(csv_jobs.invoice_upsert(files).collect()) == multiset(invoices.values())
+    assert multiset(csv_jobs.current_tier_lookup(files).collect()) == multiset(tiers.values())
+    twice = files.unionByName(files.where(F.col("kind") == "tiers"))
+    assert multiset(csv_jobs.current_tier_lookup(twice).collect()) == multiset(tiers.values())
+
+
+def test_report_folder_for_large_outputs(spark):
+    out = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    df = spark.range(1000).selectExpr("'L' AS legal_entity", "CAST(id AS STRING) AS counterparty", "id AS tier",
+                                      "id AS max_rating", "id AS arap_value", "id AS accr_value").repartition(4)
+    path = write_report_csv(df, f"{out}/detail", single_file=False)
+    assert read_report_csv(spark, path, DETAIL_SCHEMA).count() == 1000

@@ -169,3 +169,17 @@ def test_csv_ingest_processes_each_file_once(spark):
     assert multiset(csv_ingest.read_ingest_rejects(spark, tables).collect()) == multiset(
         csv_text.rejected_records(parsed).collect()
     )
+
+
+def test_incremental_step_stopped_before_its_log_entry_is_invisible(spark, setup):
+    root, data, tiers = setup
+    store = DetailStore(spark, f"{root}/store")
+    batched = data.withColumn("batch", F.to_date("received_at").cast("string"))
+    keys = sorted(r.batch for r in batched.select("batch").distinct().collect())
+    store.merge(batched, tiers, "batch", keys[:1])
+    before = multiset(store.current().collect())
+    # A step that wrote its version folder but stopped before logging it.
+    aggregates.detail_report(data, tiers).write.parquet(f"{root}/store/versions/2-orphan")
+    assert multiset(store.current().collect()) == before
+    store.merge(batched, tiers, "batch", keys)
+    assert multiset(store.current().collect()) == multiset(aggregates.detail_report(data, tiers).collect())
