@@ -16,13 +16,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Shuffle partitions so the largest shuffle (about the input size) gets
+    ``target_bytes`` per partition; at least 200. For 100 TB of input that is about
+    400,000 partitions; AQE coalesces the much smaller shuffles of pre-aggregated
+    rows down from there.
+    """
+    return max(200, -(-int(input_bytes) // int(target_bytes)))
+
+
 def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     """Settings the jobs are designed for.
 
     AQE re-plans joins at run time (broadcasting a lookup only when its measured size
     is under the threshold), splits skewed join partitions such as a counterparty
-    holding a tenth of all invoices, and coalesces small shuffle partitions.
-    Timestamps are interpreted in UTC.
+    holding a tenth of all invoices, and coalesces small shuffle partitions. Size
+    ``shuffle_partitions`` with ``shuffle_partitions_for``. Timestamps are
+    interpreted in UTC.
     """
     return {
         "spark.sql.adaptive.enabled": "true",

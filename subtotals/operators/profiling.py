@@ -105,18 +105,15 @@ def near_miss_counterparties(invoices: DataFrame, tiers: DataFrame) -> DataFrame
 def hot_counterparties(invoices: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Counterparties holding at least ``min_share`` of all invoice rows.
 
-    The total row count (null keys included) is a scalar subquery, evaluated once;
-    the per-key counts never leave the cluster.
+    Rows are counted per key once (null key included); the total is the sum of
+    those counts, taken as a scalar subquery over the same aggregate, so the feed
+    is scanned and shuffled once. The threshold compares exactly, in decimals.
     """
-    total = invoices.select(F.count(F.lit(1))).scalar()
-    per_key = (
-        invoices.groupBy(KEY)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col(KEY).isNotNull())
-    )
-    return per_key.where(F.col("rows") >= F.lit(Decimal(str(min_share))) * total).select(
-        KEY, "rows", (F.col("rows") / total).cast("double").alias("share")
-    )
+    per_key = invoices.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+    total = per_key.select(F.sum("rows")).scalar()
+    return per_key.where(
+        F.col(KEY).isNotNull() & (F.col("rows") >= F.lit(Decimal(str(min_share))) * total)
+    ).select(KEY, "rows", (F.col("rows") / total).cast("double").alias("share"))
 
 
 def tier_conflicts(tiers: DataFrame, order: str = "line_no") -> DataFrame:
