@@ -179,6 +179,43 @@ def sampled_totals_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_totals_estimate(inv, tiers, fraction=0.1)
 
 
+def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each legal entity's feed the detail report covers, and why not the rest.
+
+    Per legal entity (null is a group): all rows, the rows that reach the report
+    (entity present and a lookup row with a tier), the rows lost for each join
+    reason (null key, key not in the lookup, key only with null tiers), and the
+    ARAP / ACCR value of all rows against that of the reported rows, each invoice
+    row counted once whatever its number of tiers. Invoices are aggregated to
+    (entity, counterparty) before they meet the per-key lookup status.
+    """
+    inv, tiers = _inputs(spark, tables_dir)
+    pairs = inv.groupBy("legal_entity", joins.KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        status_sum(ARAP).alias("arap"),
+        status_sum(ACCR).alias("accr"),
+    )
+    keyed = pairs.join(joins.lookup_key_status(tiers), joins.KEY, "left")
+    usable = F.coalesce(F.col("usable"), F.lit(False))
+    reported = usable & F.col("legal_entity").isNotNull()
+
+    def total(c, cond=None):
+        v = F.col(c) if cond is None else F.when(cond, F.col(c)).otherwise(F.lit(0))
+        return F.coalesce(F.sum(v), F.lit(0)).cast("bigint")
+
+    return keyed.groupBy("legal_entity").agg(
+        total("n").alias("rows"),
+        total("n", reported).alias("reported_rows"),
+        total("n", F.col(joins.KEY).isNull()).alias("null_key_rows"),
+        total("n", F.col(joins.KEY).isNotNull() & F.col("usable").isNull()).alias("no_lookup_rows"),
+        total("n", F.col("usable") == F.lit(False)).alias("null_tier_rows"),
+        total("arap").alias("arap_value"),
+        total("arap", reported).alias("arap_reported"),
+        total("accr").alias("accr_value"),
+        total("accr", reported).alias("accr_reported"),
+    )
+
+
 # Upper bounds of the arrival-delay classes, in days (inclusive), with their names.
 LATENESS_CLASSES = ((1, "within_1_day"), (7, "within_7_days"), (30, "within_30_days"), (90, "within_90_days"))
 
@@ -422,3 +459,26 @@ SELECT CAST(date_trunc('month', timezone('UTC', booked_at)) AS DATE) AS booking_
        CAST(COALESCE(SUM(CASE WHEN status = 'ACCR' THEN value END), 0) AS BIGINT) AS accr_value
 FROM d GROUP BY 1, 2
 """
+
+REPORT_COVERAGE_SQL = """
+WITH k AS (
+  SELECT counter_party, bool_or(tier IS NOT NULL) AS usable
+  FROM counterparty_tiers WHERE counter_party IS NOT NULL GROUP BY counter_party
+), r AS (
+  SELECT i.*, k.usable, COALESCE(k.usable, false) AND i.legal_entity IS NOT NULL AS reported,
+         CASE WHEN i.status = 'ARAP' THEN i.value END AS arap,
+         CASE WHEN i.status = 'ACCR' THEN i.value END AS accr
+  FROM ledger_invoices i LEFT JOIN k ON i.counter_party = k.counter_party
+)
+SELECT legal_entity,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE reported) AS reported_rows,
+       COUNT(*) FILTER (WHERE counter_party IS NULL) AS null_key_rows,
+       COUNT(*) FILTER (WHERE counter_party IS NOT NULL AND usable IS NULL) AS no_lookup_rows,
+       COUNT(*) FILTER (WHERE usable = false) AS null_tier_rows,
+       CAST(COALESCE(SUM(arap), 0) AS BIGINT) AS arap_value,
+       CAST(COALESCE(SUM(arap) FILTER (WHERE reported), 0) AS BIGINT) AS arap_reported,
+       CAST(COALESCE(SUM(accr), 0) AS BIGINT) AS accr_value,
+       CAST(COALESCE(SUM(accr) FILTER (WHERE reported), 0) AS BIGINT) AS accr_reported
+FROM r GROUP BY legal_entity
+"""

@@ -58,6 +58,13 @@ def test_scan_csv_reads_bare_cr_and_rejects_swapped_header(spark):
     schema = "counter_party string, tier long"
     assert multiset(scan_csv(spark, f"{folder}/ok.csv", schema).collect()) == [("C1", 1), ("C2", 2)]
     assert multiset(scan_csv(spark, f"{folder}/na.csv", schema).collect()) == multiset([("NA", 1), (None, 2)])
+    _write(f"{folder}/bad.csv", "counter_party,tier\nC3,x\n")
+    try:
+        scan_csv(spark, f"{folder}/bad.csv", schema).collect()
+    except Exception:
+        pass
+    else:
+        raise AssertionError("a bad number must fail")
     _write(f"{folder}/swapped.csv", "tier,counter_party\n1,C1\n")
     try:
         scan_csv(spark, f"{folder}/swapped.csv", schema).collect()
