@@ -11,6 +11,7 @@ reports of the jobs) lives under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,9 +54,10 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``. Raises if
-    neither is set: a machine-local temporary folder would not survive the loss of
-    an executor on a cluster.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``. When
+    neither is set, a session with a ``local`` master (one machine, nothing to
+    share) gets a fresh temporary folder; on a cluster it raises, because a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,6 +66,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(path)
     else:
         path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
