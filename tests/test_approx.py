@@ -58,3 +58,30 @@ def test_sampled_totals_are_close_and_exact_at_full_fraction(spark, tables_small
     total_exact = {r.grouping_set: r.a for r in per_set_exact.collect()}
     for r in per_set_est.collect():
         assert abs(r.a - total_exact[r.grouping_set]) <= 0.25 * abs(total_exact[r.grouping_set]) + 1
+
+
+def test_file_sampling_reads_a_fraction_and_estimates_without_bias(spark, tables_small):
+    import uuid
+
+    from subtotals.config import checkpoint_root
+
+    folder = f"{checkpoint_root(spark)}/tests/files-{uuid.uuid4().hex}"
+    inv = ledger_invoices(spark, tables_small)
+    inv.repartition(60).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    tiers = counterparty_tiers(spark, tables_small)
+    sample = approx.sample_files(table, 0.5, seed=5)
+    n_files = len(set(r._unit for r in sample.select("_unit").distinct().collect()))
+    assert 15 <= n_files <= 45
+    est = approx.sampled_totals_estimate(sample, tiers, fraction=0.5, unit="_unit")
+    exact = grouping.totals_report(aggregates.detail_report(inv, tiers), with_set=True)
+    by_set_est = {r.grouping_set: (r.a, r.se) for r in est.groupBy("grouping_set").agg(
+        F.sum("arap_value").alias("a"), F.sqrt(F.sum(F.col("arap_stderr") ** 2)).alias("se")).collect()}
+    by_set_exact = {r.grouping_set: r.a for r in exact.groupBy("grouping_set").agg(F.sum("arap_value").alias("a")).collect()}
+    for k, (a, se) in by_set_est.items():
+        assert abs(a - by_set_exact[k]) <= 0.3 * abs(by_set_exact[k]) + 4 * se
+    full = approx.sampled_totals_estimate(table.withColumn("_unit", F.col("_metadata.file_path")), tiers, fraction=1.0, unit="_unit")
+    assert full.where("arap_stderr <> 0").count() == 0
+    got = {(r.legal_entity, r.counterparty, r.tier): r.arap_value for r in full.collect()}
+    want = {(r.legal_entity, r.counterparty, r.tier): r.arap_value for r in exact.collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in got)
