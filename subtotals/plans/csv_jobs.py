@@ -18,7 +18,7 @@ from subtotals.plans.outputs import write_both_reports
 from subtotals.operators.upsert import latest_per_key
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
-from subtotals.sources.report_files import write_report_csv, write_table
+from subtotals.sources.report_files import write_report_csv, write_run_table
 from subtotals.sources.tables import csv_extracts
 
 FILE_ORDER = ("received_at", "extract_id", "record_no")
@@ -63,8 +63,8 @@ def csv_extract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_files(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse invoice and tier files, write the quarantine table, return the good records.
 
-    Bad records of both kinds go to ``<out_dir>/rejects`` (Parquet, replaced on each
-    run) with their file id, position, reason and raw text. The good records are
+    Bad records of both kinds go to a new folder under ``<out_dir>/rejects`` (Parquet,
+    one folder per run) with their file id, position, reason and raw text. The good records are
     returned lazily, keeping ``received_at`` for file-order rules.
     """
     keep = ("extract_id", "received_at")
@@ -73,7 +73,7 @@ def ingest_files(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     rejects = csv_text.rejected_records(inv, keep).withColumn("kind", F.lit(INVOICE_LAYOUT.kind)).unionByName(
         csv_text.rejected_records(tiers, keep).withColumn("kind", F.lit(TIER_LAYOUT.kind))
     )
-    write_table(rejects, f"{out_dir}/rejects")
+    write_run_table(rejects, f"{out_dir}/rejects")
     return csv_text.good_records(inv, INVOICE_LAYOUT, keep), csv_text.good_records(tiers, TIER_LAYOUT, keep)
 
 
@@ -138,7 +138,7 @@ def current_tier_lookup(files: DataFrame, out_dir: str | None = None) -> DataFra
     keep = ("extract_id", "received_at")
     parsed = parsed_tiers(files, keep)
     if out_dir is not None:
-        write_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
+        write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
     good = csv_text.good_records(parsed, TIER_LAYOUT, keep).where(F.col("counter_party").isNotNull())
     latest = latest_per_key(good, ["counter_party"], [F.col(c) for c in FILE_ORDER])
     return latest.select("counter_party", "tier", "extract_id", "record_no")
@@ -149,7 +149,7 @@ def invoice_upsert(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     keep = ("extract_id", "received_at")
     parsed = parsed_invoices(files, keep)
     if out_dir is not None:
-        write_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
+        write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
     good = csv_text.good_records(parsed, INVOICE_LAYOUT, keep).where(F.col("invoice_id").isNotNull())
     latest = latest_per_key(good, ["invoice_id"], [F.col(c) for c in FILE_ORDER])
     return latest.select(*INVOICE_LAYOUT.order, "extract_id", "record_no")

@@ -1,37 +1,99 @@
-"""An output table maintained from a stream's micro-batches.
-
-Each micro-batch of a stateful query in ``update`` mode carries the new value of
-every key it touched. ``ChangelogTable.write_batch`` stores that batch under its
-batch id, replacing any earlier attempt of the same batch, so a batch re-run after
-a restart leaves one copy. ``ChangelogTable.current`` reads the table as of the
-latest batch: per key, the row of the highest batch id (a ``max_by`` aggregation,
-merged map-side).
+"""Tables written batch by batch, with each batch committed exactly once.
+
+A micro-batch may run again after a restart. Each attempt writes its rows to a
+fresh folder ``data/batch_id=<id>/attempt=<token>``. After that succeeds, it
+records ``commits/batch_id=<id>`` naming the attempt. A batch that already has a
+commit is skipped. Readers keep only committed attempts (a semi-join on the commit
+table), so a half-written attempt from a stopped run is never seen, and nothing
+written earlier is deleted.
+
+``ChangelogTable`` keeps, per key, the row of the latest committed batch. It fits a
+stateful query in ``update`` mode, whose batches carry the new value of every key
+they touched. ``BatchTable`` keeps every committed row, for append-only outputs.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_COMMIT_SCHEMA = T.StructType([T.StructField("attempt", T.StringType())])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table at ``path`` filled one committed batch at a time.
+
+    ``commits`` is where the batch commits live (``<path>/commits`` by default);
+    tables written together by one batch share it, so they commit as one.
+    """
+
+    path: str
+    commits: str | None = None
+
+    @property
+    def commit_path(self) -> str:
+        return self.commits or f"{self.path}/commits"
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return _exists(spark, f"{self.commit_path}/batch_id={batch_id}")
+
+    def write_data(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
+        batch.write.mode("errorifexists").parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
+
+    def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        spark.createDataFrame([(attempt,)], _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.commit_path}/batch_id={batch_id}"
+        )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows unless that batch is already committed."""
+        spark = batch.sparkSession
+        if self.is_committed(spark, batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        self.write_data(batch, batch_id, attempt)
+        self.commit(spark, batch_id, attempt)
+
+    def committed(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Every row of the committed attempts, with its ``batch_id``."""
+        with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        if not (_exists(spark, self.commit_path) and _exists(spark, f"{self.path}/data")):
+            return spark.createDataFrame([], with_batch)
+        full = T.StructType([*with_batch.fields, T.StructField("attempt", T.StringType())])
+        data = spark.read.schema(full).parquet(f"{self.path}/data")
+        commits = spark.read.schema(
+            T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+        ).parquet(self.commit_path)
+        kept = data.join(commits, ["batch_id", "attempt"], "left_semi")
+        return kept.select(*[f.name for f in schema.fields], "batch_id")
+
 
 @dataclass(frozen=True)
 class ChangelogTable:
-    """A Parquet changelog at ``path`` keyed by ``keys``."""
+    """A batch table keyed by ``keys``: its current state is the latest row per key."""
 
     path: str
     keys: tuple[str, ...]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's changed rows under ``batch_id=<id>`` (idempotent)."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        """Store one micro-batch's changed rows, once per batch id."""
+        BatchTable(self.path).write_batch(batch, batch_id)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Per key, the row of the latest batch that touched it."""
-        with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        log = spark.read.schema(with_batch).parquet(self.path)
+        """Per key, the row of the latest committed batch that touched it."""
+        log = BatchTable(self.path).committed(spark, schema)
         cols = [f.name for f in schema.fields]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row")

@@ -176,11 +176,11 @@ def test_jobs_agree_with_table_reports(spark, tables_small):
     from subtotals.operators import aggregates, grouping
 
     assert multiset(detail.collect()) == multiset(aggregates.detail_report(invoices, tiers).collect())
-    totals = csv_jobs.totals_report_job(files, out)
+    totals = csv_jobs.totals_report_job(files, f"{out}-totals")
     assert multiset(totals.collect()) == multiset(
         grouping.totals_report(aggregates.detail_report(invoices, tiers)).collect()
     )
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/rejects")
     assert rejects.count() == csv_text.rejected_records(csv_jobs.parsed_invoices(files)).count() + csv_text.rejected_records(
         csv_jobs.parsed_tiers(files)
     ).count()

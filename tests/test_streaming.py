@@ -150,7 +150,7 @@ def test_csv_ingest_processes_each_file_once(spark):
         (3, "invoices", "b.csv", T0 + dt.timedelta(days=1), header + "\n3,L,C,1,ACCR,6\n4,L,C\n"),
     ]
     df = spark.createDataFrame(files, CSV_EXTRACTS_SCHEMA)
-    tables = csv_ingest.CsvIngestTables(f"{root}/records", f"{root}/rejects")
+    tables = csv_ingest.CsvIngestTables(f"{root}/ingest")
     landing = f"{root}/landing"
 
     def run():
@@ -183,3 +183,18 @@ def test_incremental_step_stopped_before_its_log_entry_is_invisible(spark, setup
     assert multiset(store.current().collect()) == before
     store.merge(batched, tiers, "batch", keys)
     assert multiset(store.current().collect()) == multiset(aggregates.detail_report(data, tiers).collect())
+
+
+def test_batch_table_ignores_uncommitted_attempts_and_skips_committed_batches(spark):
+    from subtotals.streaming.changelog import BatchTable
+
+    root = f"{checkpoint_root(spark)}/tests/batches-{uuid.uuid4().hex}"
+    table = BatchTable(root)
+    rows = spark.createDataFrame([(1, "a")], "k long, v string")
+    table.write_batch(rows, 0)
+    # A batch re-run after a stop: already committed, so nothing is written again.
+    table.write_batch(rows.union(rows), 0)
+    # An attempt that stopped before its commit.
+    table.write_data(spark.createDataFrame([(2, "b")], "k long, v string"), 1, "stopped")
+    got = table.committed(spark, rows.schema)
+    assert multiset(got.collect()) == [(1, "a", 0)]
