@@ -11,19 +11,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from subtotals.config import checkpoint_root, output_dir
+from subtotals.config import checkpoint_root, output_dir, work_dir
 from subtotals.operators import aggregates, grouping
 from subtotals.plans.outputs import write_both_reports
 from subtotals.operators.upsert import latest_per_key
+from subtotals.plans.refresh import quarter_of
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
 from subtotals.sources.report_files import write_report_csv, write_run_table
 from subtotals.sources.tables import csv_extracts
+from subtotals.streaming.incremental import MergeStore
 
 FILE_ORDER = ("received_at", "extract_id", "record_no")
 
 
+def file_order():
+    """Columns that order records by delivery: file time, file id, position in file."""
+    return [F.col(c) for c in FILE_ORDER]
+
+
 def parsed_invoices(files: DataFrame, keep=("extract_id",)) -> DataFrame:
     """Every record of the invoice files, validated (see ``csv_text.parse_files``)."""
     return csv_text.parse_files(files.where(F.col("kind") == INVOICE_LAYOUT.kind), INVOICE_LAYOUT, keep)
@@ -127,6 +135,11 @@ def reports_job(files: DataFrame, out_dir: str, first_match: bool = False) -> Da
     return write_both_reports(aggregates.detail_report(invoices, tiers), out_dir)
 
 
+def _good_keyed(parsed: DataFrame, layout, key: str) -> DataFrame:
+    keep = ("extract_id", "received_at")
+    return csv_text.good_records(parsed, layout, keep).where(F.col(key).isNotNull())
+
+
 def current_tier_lookup(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The tier lookup maintained from tier files: the latest record per counterparty wins.
 
@@ -139,8 +152,7 @@ def current_tier_lookup(files: DataFrame, out_dir: str | None = None) -> DataFra
     parsed = parsed_tiers(files, keep)
     if out_dir is not None:
         write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
-    good = csv_text.good_records(parsed, TIER_LAYOUT, keep).where(F.col("counter_party").isNotNull())
-    latest = latest_per_key(good, ["counter_party"], [F.col(c) for c in FILE_ORDER])
+    latest = latest_per_key(_good_keyed(parsed, TIER_LAYOUT, "counter_party"), ["counter_party"], file_order())
     return latest.select("counter_party", "tier", "extract_id", "record_no")
 
 
@@ -150,11 +162,68 @@ def invoice_upsert(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     parsed = parsed_invoices(files, keep)
     if out_dir is not None:
         write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
-    good = csv_text.good_records(parsed, INVOICE_LAYOUT, keep).where(F.col("invoice_id").isNotNull())
-    latest = latest_per_key(good, ["invoice_id"], [F.col(c) for c in FILE_ORDER])
+    latest = latest_per_key(_good_keyed(parsed, INVOICE_LAYOUT, "invoice_id"), ["invoice_id"], file_order())
     return latest.select(*INVOICE_LAYOUT.order, "extract_id", "record_no")
 
 
+UPSERT_LAYOUTS = {
+    "invoices": (INVOICE_LAYOUT, "invoice_id"),
+    "tiers": (TIER_LAYOUT, "counter_party"),
+}
+
+
+def upsert_store(spark: SparkSession, path: str, kind: str) -> MergeStore:
+    """The stored keyed table that delivered files of ``kind`` are merged into."""
+    layout, _ = UPSERT_LAYOUTS[kind]
+    schema = T.StructType(
+        [
+            *[T.StructField(c, T.LongType() if c in layout.integer_columns else T.StringType()) for c in layout.order],
+            T.StructField("extract_id", T.LongType()),
+            T.StructField("record_no", T.LongType()),
+            T.StructField("received_at", T.TimestampType()),
+        ]
+    )
+    return MergeStore(spark, path, schema)
+
+
+def merge_files(store: MergeStore, files: DataFrame, kind: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivered files of ``kind`` not merged yet into ``store``, once each.
+
+    The batch key is the file's ``extract_id``. Good records with a key are
+    upserted: per key, the record latest in file order (received_at, extract_id,
+    record_no) wins, whichever step brought it, so the stored table does not depend
+    on how files are grouped into steps. Bad records of the merged files go to the
+    run's quarantine folder under ``out_dir``.
+    """
+    layout, key = UPSERT_LAYOUTS[kind]
+    of_kind = files.where(F.col("kind") == kind)
+
+    def update(pending: DataFrame) -> DataFrame:
+        chosen = of_kind.join(pending, of_kind["extract_id"].cast("string") == pending["batch_key"], "left_semi")
+        keep = ("extract_id", "received_at")
+        parsed = csv_text.parse_files(chosen, layout, keep)
+        if out_dir is not None:
+            write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
+        return _good_keyed(parsed, layout, key)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new.select(*stored.columns)), [key], file_order())
+
+    return store.merge_batches(of_kind.select(F.col("extract_id").alias("batch_key")), update, combine)
+
+
+def _apply_by_quarter(spark: SparkSession, files: DataFrame, kind: str, name: str) -> MergeStore:
+    root = work_dir(spark, name)
+    store = upsert_store(spark, f"{root}/table", kind)
+    tagged = files.where(F.col("kind") == kind).withColumn("_quarter", quarter_of(F.col("received_at")))
+    quarters = [r._quarter for r in tagged.select("_quarter").distinct().orderBy("_quarter").collect()]
+    for q in quarters:
+        merge_files(store, tagged.where(F.col("_quarter") == q).drop("_quarter"), kind, root)
+    if quarters:
+        merge_files(store, tagged.where(F.col("_quarter") == quarters[0]).drop("_quarter"), kind, root)
+    return store
+
+
 def csv_detail_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail report job over the delivered files of ``tables_dir``."""
     return detail_report_job(csv_extracts(spark, tables_dir), output_dir(spark, "csv_detail_report_job"))
@@ -173,10 +242,22 @@ def csv_first_match_reports_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def current_tier_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The maintained tier lookup over the delivered tier files of ``tables_dir``."""
-    return current_tier_lookup(csv_extracts(spark, tables_dir), output_dir(spark, "current_tier_lookup"))
+    """The tier lookup maintained from the delivered tier files of ``tables_dir``.
+
+    Files merge into a fresh stored lookup in delivery order, one calendar quarter
+    of files per step, each file once; the first quarter is then offered again,
+    which changes nothing.
+    """
+    store = _apply_by_quarter(spark, csv_extracts(spark, tables_dir), "tiers", "current_tier_lookup")
+    return store.current().select("counter_party", "tier", "extract_id", "record_no")
 
 
 def csv_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoice table loaded from the delivered invoice files of ``tables_dir``."""
-    return invoice_upsert(csv_extracts(spark, tables_dir), output_dir(spark, "csv_invoice_upsert"))
+    """The invoice table loaded from the delivered invoice files of ``tables_dir``.
+
+    Files merge into a fresh stored table keyed by invoice_id in delivery order, one
+    calendar quarter of files per step, each file once; the first quarter is then
+    offered again, which changes nothing.
+    """
+    store = _apply_by_quarter(spark, csv_extracts(spark, tables_dir), "invoices", "csv_invoice_upsert")
+    return store.current().select(*INVOICE_LAYOUT.order, "extract_id", "record_no")

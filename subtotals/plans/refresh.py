@@ -1,4 +1,4 @@
-"""The stored detail report refreshed from daily batches of the invoice feed."""
+"""Stored tables refreshed batch by batch: the detail report and the CSV upserts."""
 
 from __future__ import annotations
 
@@ -11,32 +11,33 @@ from subtotals.sources.tables import counterparty_tiers, ledger_invoices
 from subtotals.streaming.incremental import DetailStore
 
 
-def incremental_detail_merge(
-    spark: SparkSession, tables_dir: str, store_path: str | None = None, months_per_step: int = 3
-) -> DataFrame:
+def quarter_of(ts) -> F.Column:
+    """Calendar quarter number of a timestamp (year * 4 + quarter index), in UTC."""
+    day = utc_date(ts)
+    return F.year(day) * 4 + F.floor((F.month(day) - 1) / 3)
+
+
+def incremental_detail_merge(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Refresh a stored detail report from the feed, one batch per UTC received date.
 
-    Batches merge in date order; each merge step folds the pending dates of
-    ``months_per_step`` calendar months (every date is logged as its own batch).
-    Afterwards the first step's batches are offered again, which the log turns into
-    a no-op. Returns the stored table, which equals the detail report over the feed.
-    The batch list holds one small entry per date.
+    Batches merge in date order. Each merge step folds the pending dates of one
+    calendar quarter, and every date is logged as its own batch. Afterwards the
+    first quarter's batches are offered again, which the log turns into a no-op.
+    Returns the stored table, which equals the detail report over the feed. Only
+    the list of quarters reaches the driver.
     """
     store = DetailStore(spark, store_path or work_dir(spark, "incremental_detail_merge"))
-    inv = ledger_invoices(spark, tables_dir).withColumn(
-        "batch_date", utc_date(F.col("received_at")).cast("string")
+    inv = ledger_invoices(spark, tables_dir).withColumns(
+        {"batch_date": utc_date(F.col("received_at")).cast("string"), "_quarter": quarter_of(F.col("received_at"))}
     )
     tiers = counterparty_tiers(spark, tables_dir)
-    dates = [r.batch_date for r in inv.select("batch_date").distinct().orderBy("batch_date").collect()]
-    steps: dict[str, list[str]] = {}
-    for d in dates:
-        y, m = int(d[:4]), int(d[5:7])
-        index = (y * 12 + m - 1) // months_per_step
-        steps.setdefault(str(index), []).append(d)
-    first = None
-    for key in sorted(steps, key=int):
-        store.merge(inv, tiers, "batch_date", steps[key])
-        first = first or steps[key]
-    if first:
-        store.merge(inv, tiers, "batch_date", first)
+    quarters = [r._quarter for r in inv.select("_quarter").distinct().orderBy("_quarter").collect()]
+
+    def dates_of(q):
+        return inv.where(F.col("_quarter") == q).select(F.col("batch_date").alias("batch_key")).distinct()
+
+    for q in quarters:
+        store.merge(inv, tiers, "batch_date", dates_of(q))
+    if quarters:
+        store.merge(inv, tiers, "batch_date", dates_of(quarters[0]))
     return store.current()

@@ -1,24 +1,29 @@
-"""A stored detail report refreshed batch by batch instead of recomputed.
+"""Stored tables refreshed batch by batch instead of recomputed.
 
-Invoice rows are grouped into batches by a batch column (the UTC date of
-``received_at`` by default). Merging is associative and commutative (maximum of
-maxima, sum of sums), so a batch's detail folds into the stored one with a union
-and one aggregation, and several pending batches can fold in one step.
+A ``MergeStore`` holds one table and a log of the batches merged into it. A merge
+step takes the pending batches (those not in the log yet), builds their update with
+Spark, folds it into the stored table with a merge function, and writes the
+result as a new version. The merge functions used here are associative and
+idempotent per batch, so several pending batches can fold in one step.
 
 Layout under the store path:
 
-- ``versions/<n>-<token>``: the stored detail after step ``n`` (Parquet);
+- ``versions/<n>-<token>``: the stored table after step ``n`` (Parquet);
 - ``log/<n>-<token>``: the batch keys that step ``n`` merged, with its version folder.
 
-A step writes its version folder first and its log entry last; readers follow the
-log only, so a step stopped half-way is invisible and simply redone. A batch key
+A step writes its version folder first and its log entry last. Readers follow the
+log only, so a step stopped half-way is invisible and is simply redone. A batch key
 already in the log is never merged again, so re-running a merged batch changes
-nothing.
+nothing. No earlier version is deleted.
+
+``DetailStore`` keeps a detail report (maximum of maxima, sums of sums). The CSV
+jobs use ``MergeStore`` for the keyed upserts of delivered files.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,61 +48,94 @@ def merge_detail(stored: DataFrame, update: DataFrame) -> DataFrame:
     return stored.unionByName(update).groupBy(*keys).agg(*merged_measures())
 
 
-class DetailStore:
-    """A detail report stored at ``path`` with a log of the merged batches."""
+class MergeStore:
+    """A table stored at ``path`` with ``schema`` and a log of the merged batches.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The log is a Parquet table read by Spark: pending batches are found with an
+    anti join, never by listing every merged key on the driver. Only the latest
+    step number and its version folder are brought back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
-    def _log(self) -> list:
+    def _has_log(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         log_path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/log")
-        if not log_path.getFileSystem(conf).exists(log_path):
-            return []
-        return (
-            self.spark.read.schema(_LOG_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(f"{self.path}/log")
-            .collect()
+        return log_path.getFileSystem(conf).exists(log_path)
+
+    def log(self) -> DataFrame:
+        """One row per merged batch: its key, the step that merged it and that step's version."""
+        if not self._has_log():
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            f"{self.path}/log"
         )
 
-    def merged_batches(self) -> set[str]:
-        """Keys of the batches already merged (a small list: one entry per batch)."""
-        return {r.batch_key for r in self._log()}
+    def merged_batches(self) -> DataFrame:
+        """Keys of the batches already merged."""
+        return self.log().select("batch_key")
 
-    @staticmethod
-    def _latest(log):
-        if not log:
-            return 0, None
-        top = max(log, key=lambda r: r.step)
-        return top.step, top.version
+    def _latest(self):
+        top = self.log().orderBy(F.col("step").desc()).select("step", "version").limit(1).collect()
+        return (top[0].step, top[0].version) if top else (0, None)
 
-    def current(self, log=None) -> DataFrame:
-        """The stored detail report (empty before the first merge)."""
-        _, version = self._latest(self._log() if log is None else log)
+    def current(self) -> DataFrame:
+        """The stored table (empty before the first merge)."""
+        _, version = self._latest()
         if version is None:
-            return self.spark.createDataFrame([], DETAIL_SCHEMA)
-        return self.spark.read.schema(DETAIL_SCHEMA).parquet(f"{self.path}/versions/{version}")
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{version}")
+
+    def merge_batches(
+        self,
+        batch_keys: DataFrame,
+        build_update: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Merge the batches in ``batch_keys`` (column ``batch_key``) not merged yet.
+
+        ``build_update(pending)`` returns the update of the pending batches (given as
+        a DataFrame of ``batch_key``) and ``combine(stored, update)`` the new stored
+        table. Returns the stored table.
+        """
+        keys = batch_keys.select(F.col("batch_key").cast("string").alias("batch_key")).distinct()
+        pending = keys.join(self.merged_batches(), "batch_key", "left_anti")
+        if pending.isEmpty():
+            return self.current()
+        step, _ = self._latest()
+        merged = combine(self.current(), build_update(pending))
+        version = f"{step + 1}-{uuid.uuid4().hex}"
+        merged.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
+            f"{self.path}/versions/{version}"
+        )
+        entries = pending.select("batch_key", F.lit(step + 1).cast("long").alias("step"), F.lit(version).alias("version"))
+        entries.write.mode("errorifexists").parquet(f"{self.path}/log/{version}")
+        return self.current()
+
+
+class DetailStore(MergeStore):
+    """A detail report stored at ``path``, refreshed from batches of invoice rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, DETAIL_SCHEMA)
 
     def merge(self, invoices: DataFrame, tiers: DataFrame, batch_col: str, batch_keys) -> DataFrame:
         """Merge the batches ``batch_keys`` of ``invoices`` not merged yet; return the store.
 
         ``invoices`` carries ``batch_col``; rows of other batches are ignored.
+        ``batch_keys`` is a list of keys or a DataFrame with a ``batch_key`` column.
         """
-        log = self._log()
-        pending = sorted({str(k) for k in batch_keys} - {r.batch_key for r in log})
-        if not pending:
-            return self.current(log)
-        step, _ = self._latest(log)
-        rows = invoices.where(F.col(batch_col).cast("string").isin(pending))
-        update = detail_report(rows, tiers)
-        merged = merge_detail(self.current(log), update)
-        version = f"{step + 1}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/versions/{version}")
-        entries = [(k, step + 1, version) for k in pending]
-        self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.path}/log/{version}")
-        return self.current()
+        if not isinstance(batch_keys, DataFrame):
+            batch_keys = self.spark.createDataFrame([(str(k),) for k in batch_keys], "batch_key string")
+
+        def update(pending):
+            rows = invoices.join(
+                pending, F.col(batch_col).cast("string") == pending["batch_key"], "left_semi"
+            )
+            return detail_report(rows, tiers)
+
+        return self.merge_batches(batch_keys, update, merge_detail)

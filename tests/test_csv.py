@@ -228,6 +228,22 @@ def test_upserts_keep_the_last_good_record_in_file_order(spark, which):
     assert multiset(csv_jobs.current_tier_lookup(files).collect()) == multiset(tiers.values())
     twice = files.unionByName(files.where(F.col("kind") == "tiers"))
     assert multiset(csv_jobs.current_tier_lookup(twice).collect()) == multiset(tiers.values())
+    assert multiset(csv_jobs.csv_invoice_upsert(spark, tables).collect()) == multiset(invoices.values())
+    assert multiset(csv_jobs.current_tier_lookup_job(spark, tables).collect()) == multiset(tiers.values())
+
+
+def test_files_merge_once_in_any_grouping(spark, tables_small):
+    files = csv_jobs.csv_extracts(spark, tables_small)
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    store = csv_jobs.upsert_store(spark, f"{root}/table", "invoices")
+    ids = sorted(r.extract_id for r in files.where("kind = 'invoices'").collect())
+    # Newest file first, then all files again: the later deliveries still win.
+    csv_jobs.merge_files(store, files.where(F.col("extract_id") == ids[-1]), "invoices", root)
+    csv_jobs.merge_files(store, files, "invoices", root)
+    csv_jobs.merge_files(store, files, "invoices", root)
+    got = store.current().select(*INVOICE_LAYOUT.order, "extract_id", "record_no")
+    assert multiset(got.collect()) == multiset(csv_jobs.invoice_upsert(files).collect())
+    assert store.merged_batches().count() == len(ids)
 
 
 def test_report_folder_for_large_outputs(spark):

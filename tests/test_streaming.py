@@ -138,7 +138,7 @@ def test_incremental_merge_is_idempotent(spark, setup):
     store.merge(batched, tiers, "batch", keys[:2])
     assert multiset(store.current().collect()) == before
     assert before == multiset(aggregates.detail_report(data, tiers).collect())
-    assert store.merged_batches() == set(keys)
+    assert {r.batch_key for r in store.merged_batches().collect()} == set(keys)
 
 
 def test_csv_ingest_processes_each_file_once(spark):
