@@ -22,16 +22,19 @@ def grouping_sets_measures(
     grouping_sets=REPORT_GROUPING_SETS,
     dims=DIMENSIONS,
     measures=None,
+    keep=(),
 ) -> DataFrame:
     """Measures per group of every set, with raw dimension values and ``grouping_set``.
 
     Rolled-up dimensions are null here and ``grouping_set`` is the 1-based position of
-    the set in ``grouping_sets``. The grouping id is computed inside the aggregation,
-    where Spark allows it.
+    the set in ``grouping_sets``. ``keep`` columns (a period, for example) are part of
+    every set, so each set is computed within each of their values; they take the
+    leading bits of the grouping id, which stay 0. The grouping id is computed inside
+    the aggregation, where Spark allows it.
     """
     validate_grouping_sets(grouping_sets, dims)
-    sets = [[F.col(c) for c in s] for s in grouping_sets]
-    agg = report.groupingSets(sets, *dims).agg(
+    sets = [[*[F.col(c) for c in keep], *[F.col(c) for c in s]] for s in grouping_sets]
+    agg = report.groupingSets(sets, *keep, *dims).agg(
         *(measures or merged_measures()), F.grouping_id().alias(GID)
     )
     return agg.withColumn("grouping_set", set_number(F.col(GID), grouping_sets, dims))
@@ -53,17 +56,19 @@ def totals_report(
     dims=DIMENSIONS,
     label: str = TOTAL_LABEL,
     with_set: bool = False,
+    keep=(),
 ) -> DataFrame:
     """Labelled subtotals of a detail report.
 
     One row per group of each set; dimensions outside the set hold ``label`` and the
     tier becomes decimal text. ``max_rating`` is the largest detail maximum, the sums
     are sums of detail sums. A real value equal to ``label`` is not escaped; ask for
-    ``with_set`` to keep the set number that tells them apart.
+    ``with_set`` to keep the set number that tells them apart. ``keep`` columns of
+    the detail (such as a month) lead every set and are never rolled up.
     """
-    raw = grouping_sets_measures(detail, grouping_sets, dims)
+    raw = grouping_sets_measures(detail, grouping_sets, dims, keep=keep)
     out = label_totals(raw, dims, label)
-    cols = [*dims, *MEASURES] + (["grouping_set"] if with_set else [])
+    cols = [*keep, *dims, *MEASURES] + (["grouping_set"] if with_set else [])
     return out.select(*cols)
 
 

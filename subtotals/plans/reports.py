@@ -68,6 +68,17 @@ def monthly_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.detail_report(inv, tiers, extra_keys=("booking_month",))
 
 
+def monthly_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled totals report within each UTC booking month, for period comparison.
+
+    The four report grouping sets are computed per month from the monthly detail
+    report in one pass; summing a month's rows of one set gives that month's share
+    of the totals report.
+    """
+    detail = monthly_detail_report(spark, tables_dir)
+    return grouping.totals_report(detail, keep=("booking_month",))
+
+
 def top_counterparties_by_arap(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` counterparties with the largest ARAP sum in the counterparty totals.
 
@@ -285,3 +296,17 @@ SELECT 'detail' AS report, 0 AS grouping_set, legal_entity, counterparty, CAST(t
 UNION ALL
 SELECT 'totals', grouping_set, legal_entity, counterparty, tier, max_rating, arap_value, accr_value FROM t
 """
+
+MONTHLY_TOTALS_REPORT_SQL = f"""
+WITH d AS ({MONTHLY_DETAIL_REPORT_SQL})
+SELECT booking_month,
+       CASE WHEN GROUPING(legal_entity) = 1 THEN 'Total' ELSE legal_entity END AS legal_entity,
+       CASE WHEN GROUPING(counterparty) = 1 THEN 'Total' ELSE counterparty END AS counterparty,
+       CASE WHEN GROUPING(tier) = 1 THEN 'Total' ELSE CAST(tier AS VARCHAR) END AS tier,
+       MAX(max_rating) AS max_rating,
+       CAST(SUM(arap_value) AS BIGINT) AS arap_value,
+       CAST(SUM(accr_value) AS BIGINT) AS accr_value
+FROM d
+GROUP BY GROUPING SETS ((booking_month, legal_entity), (booking_month, legal_entity, counterparty),
+                        (booking_month, counterparty), (booking_month, tier))
+"""
