@@ -102,10 +102,15 @@ def restated_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.restated_invoices(ledger_invoices(spark, tables_dir))
 
 
+# Invoice columns the reports read; selecting them before picking current rows keeps
+# the unused timestamps out of the per-invoice aggregation buffers.
+REPORT_INPUT_COLUMNS = ("invoice_id", "revision", "legal_entity", "counter_party", "rating", "status", "value")
+
+
 def detail_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail report over current invoices (latest revision, copies once)."""
     inv, tiers = _inputs(spark, tables_dir)
-    return aggregates.detail_report(dedup.current_invoices(inv), tiers)
+    return aggregates.detail_report(dedup.current_invoices(inv.select(*REPORT_INPUT_COLUMNS)), tiers)
 
 
 def totals_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +135,7 @@ def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
         return aggregates.group_measures(rows, keys).select(*keys, *sums)
 
     every = pair_sums(inv).alias("a")
-    current = pair_sums(dedup.current_invoices(inv)).alias("b")
+    current = pair_sums(dedup.current_invoices(inv.select(*REPORT_INPUT_COLUMNS))).alias("b")
     both = every.join(current, keys, "full")
 
     def excess(c):
