@@ -1,4 +1,4 @@
-"""The reports on small hand-built tables: the original sample and edge cases."""
+"""The reports on small hand-built tables: a worked sample and edge cases."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from subtotals.operators import aggregates, grouping, joins
 
 INVOICE_SCHEMA = "invoice_id long, legal_entity string, counter_party string, rating long, status string, value long"
 
-# The sample invoices shipped with the original report (18 rows).
+# A worked sample: 18 invoices with bare counterparty and entity codes.
 SAMPLE_INVOICES = [
     (1, "L1", "C1", 1, "ARAP", 10),
     (2, "L2", "C2", 2, "ARAP", 20),
@@ -31,7 +31,7 @@ SAMPLE_INVOICES = [
     (17, "L2", "C5", 3, "ACCR", 65),
     (18, "L3", "C6", 5, "ARAP", 65),
 ]
-# The sample counterparty -> tier lookup (6 rows).
+# The sample's counterparty -> tier lookup (6 rows).
 SAMPLE_TIERS = [("C1", 1), ("C2", 2), ("C3", 3), ("C4", 4), ("C5", 5), ("C6", 6)]
 
 # The sample's expected detail report.
