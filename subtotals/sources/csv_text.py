@@ -77,42 +77,56 @@ def split_records(body: Column) -> Column:
     line terminators directly (cheaper than matching records); empty records are
     dropped either way.
     """
-    plain = F.filter(F.split(body, r"\r\n|\r|\n", -1), lambda r: F.length(r) > 0)
+    plain = F.array_remove(F.split(body, r"\r\n|\r|\n", -1), "")
     quoted = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0)
     return F.when(F.instr(body, '"') == 0, plain).otherwise(quoted)
 
 
-def split_fields(record: Column) -> Column:
-    """Array of the field values of one record: unquoted, null for empty fields."""
-    raw = F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
+def raw_fields(record: Column) -> Column:
+    """Array of the raw field texts of one record, quotes still on.
+
+    A record without quotes is split on commas directly; otherwise the field
+    pattern keeps quoted commas inside their field.
+    """
+    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
         F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
     )
 
-    def value(f: Column) -> Column:
-        n = F.length(f)
-        quoted = (n >= 2) & f.startswith('"') & f.endswith('"')
-        inner = F.replace(F.substr(f, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
-        return F.when(n == 0, F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
 
-    return F.transform(raw, value)
+def field_value(field: Column) -> Column:
+    """The value of one raw field: null when empty, unquoted when quoted, else as is."""
+    n = F.length(field)
+    quoted = (n >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.replace(F.substr(field, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
+    return F.when(n == 0, F.lit(None).cast("string")).when(quoted, inner).otherwise(field)
+
+
+def split_fields(record: Column) -> Column:
+    """Array of the field values of one record: unquoted, null for empty fields."""
+    return F.transform(raw_fields(record), field_value)
 
 
 def _bind(fields: Column, position: Column) -> Column:
-    """Field at 1-based header ``position`` (0 when absent); null when out of range."""
-    return F.get(fields, position - 1)
+    """Value of the raw field at 1-based header ``position`` (0 when absent).
+
+    Null when out of range. Unquoting is applied to the bound field only, as a
+    plain expression, so it stays inside generated code.
+    """
+    return field_value(F.get(fields, position - 1))
 
 
 def _positions(header: Column, layout: CsvLayout) -> dict[str, Column]:
     return {c: F.array_position(header, F.lit(c)).cast("int") for c in layout.columns}
 
 
-def _record_reason(fields: Column, header_size: Column, positions: dict[str, Column], layout: CsvLayout) -> Column:
+def _record_reason(field_count: Column, header_size: Column, values: dict[str, Column], layout: CsvLayout) -> Column:
+    """``field_count``, ``bad_integer`` or null (good), from a record's bound values."""
     ints_ok = None
     for c in layout.integer_columns:
-        ok = int64_or_bad(_bind(fields, positions[c]))
+        ok = int64_or_bad(values[c])
         ints_ok = ok if ints_ok is None else ints_ok & ok
     return (
-        F.when(F.size(fields) != header_size, F.lit("field_count"))
+        F.when(field_count != header_size, F.lit("field_count"))
         .when(~ints_ok, F.lit("bad_integer"))
         .otherwise(F.lit(None).cast("string"))
     )
@@ -176,18 +190,28 @@ def parse_files(files: DataFrame, layout: CsvLayout, keep=("extract_id",), keep_
         *positions.values(),
         explode("_data").alias("_pos", "record"),
     )
-    with_fields = exploded.withColumn("_fields", split_fields(F.col("record")))
+    with_fields = exploded.withColumn("_fields", raw_fields(F.col("record")))
+    # Bind each layout column once, in its own projection; the checks and the typed
+    # values below read these columns instead of repeating the unquoting.
+    bound = with_fields.select(
+        *keep,
+        "_header_size",
+        "header_ok",
+        "_pos",
+        "record",
+        F.size("_fields").alias("_field_count"),
+        *[_bind(F.col("_fields"), positions[c]).alias(f"_v_{c}") for c in layout.columns],
+    )
+    values = {c: F.col(f"_v_{c}") for c in layout.columns}
     reason = F.when(
         F.col("record").isNotNull(),
-        _record_reason(F.col("_fields"), F.col("_header_size"), positions, layout),
+        _record_reason(F.col("_field_count"), F.col("_header_size"), values, layout),
     )
-    with_reason = with_fields.withColumn("reason", reason)
+    with_reason = bound.withColumn("reason", reason)
     good = F.col("reason").isNull() & F.col("record").isNotNull()
     typed = []
     for c in layout.columns:
-        v = _bind(F.col("_fields"), positions[c])
-        if c in layout.integer_columns:
-            v = v.try_cast("bigint")
+        v = values[c].try_cast("bigint") if c in layout.integer_columns else values[c]
         typed.append(F.when(good, v).alias(c))
     return with_reason.select(
         *keep,
