@@ -4,7 +4,8 @@
 parse every file with ``sources.csv_text`` (JVM-side, one task per file row) and
 build the invoice reports from the good records. Jobs that write files take an
 output folder; their ``(spark, tables_dir)`` forms write under the session's
-checkpoint folder so a rerun replaces the earlier output in place.
+checkpoint folder. A rerun replaces the report files in place; the stored upsert
+tables are built fresh for each run.
 """
 
 from __future__ import annotations
@@ -68,16 +69,23 @@ def csv_extract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_text.file_summary(csv_extracts(spark, tables_dir))
 
 
+def parse_once(parsed: DataFrame) -> DataFrame:
+    """Cut the lineage of parsed records, so the quarantine write and the reports that
+    follow read the parsed rows instead of parsing every file again."""
+    checkpoint_root(parsed.sparkSession)
+    return parsed.checkpoint(eager=True)
+
+
 def ingest_files(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse invoice and tier files, write the quarantine table, return the good records.
 
     Bad records of both kinds go to a new folder under ``<out_dir>/rejects`` (Parquet,
-    one folder per run) with their file id, position, reason and raw text. The good records are
-    returned lazily, keeping ``received_at`` for file-order rules.
+    one folder per run) with their file id, position, reason and raw text. The good
+    records are returned lazily, keeping ``received_at`` for file-order rules.
     """
     keep = ("extract_id", "received_at")
-    inv = parsed_invoices(files, keep)
-    tiers = parsed_tiers(files, keep)
+    inv = parse_once(parsed_invoices(files, keep))
+    tiers = parse_once(parsed_tiers(files, keep))
     rejects = csv_text.rejected_records(inv, keep).withColumn("kind", F.lit(INVOICE_LAYOUT.kind)).unionByName(
         csv_text.rejected_records(tiers, keep).withColumn("kind", F.lit(TIER_LAYOUT.kind))
     )
@@ -151,6 +159,7 @@ def current_tier_lookup(files: DataFrame, out_dir: str | None = None) -> DataFra
     keep = ("extract_id", "received_at")
     parsed = parsed_tiers(files, keep)
     if out_dir is not None:
+        parsed = parse_once(parsed)
         write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
     latest = latest_per_key(_good_keyed(parsed, TIER_LAYOUT, "counter_party"), ["counter_party"], file_order())
     return latest.select("counter_party", "tier", "extract_id", "record_no")
@@ -161,6 +170,7 @@ def invoice_upsert(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     keep = ("extract_id", "received_at")
     parsed = parsed_invoices(files, keep)
     if out_dir is not None:
+        parsed = parse_once(parsed)
         write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
     latest = latest_per_key(_good_keyed(parsed, INVOICE_LAYOUT, "invoice_id"), ["invoice_id"], file_order())
     return latest.select(*INVOICE_LAYOUT.order, "extract_id", "record_no")
@@ -203,6 +213,7 @@ def merge_files(store: MergeStore, files: DataFrame, kind: str, out_dir: str | N
         keep = ("extract_id", "received_at")
         parsed = csv_text.parse_files(chosen, layout, keep)
         if out_dir is not None:
+            parsed = parse_once(parsed)
             write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
         return _good_keyed(parsed, layout, key)
 
