@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Files under ``path`` as rows of (extract_id, kind, file_name, received_at, body).
-
-    ``extract_id`` is a 64-bit hash of the file's full path, ``received_at`` its
-    modification time.
-    """
-    raw = spark.read.text(path, wholetext=True)
+def _as_extracts(raw: DataFrame, kind: str) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     return raw.select(
         F.xxhash64(file_path).alias("extract_id"),
@@ -36,6 +30,27 @@ def read_csv_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
+def read_csv_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Files under ``path`` as rows of (extract_id, kind, file_name, received_at, body).
+
+    ``extract_id`` is a 64-bit hash of the file's full path, ``received_at`` its
+    modification time.
+    """
+    return _as_extracts(spark.read.text(path, wholetext=True), kind)
+
+
+def stream_csv_files(spark: SparkSession, path: str, kind: str, files_per_batch: int = 100) -> DataFrame:
+    """Files arriving in the folder ``path`` as a stream of whole-file rows.
+
+    The rows have the shape of ``read_csv_files`` and feed
+    ``streaming.csv_ingest.start_csv_ingest``. The file source lists each new file
+    once and records it in the query's checkpoint, so a restarted query does not
+    read a file twice; at most ``files_per_batch`` files go into one micro-batch.
+    """
+    raw = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, wholetext=True)
+    return _as_extracts(raw, kind)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Splittable scan of CSV files with a header, whose columns follow ``schema``.
 

@@ -198,3 +198,35 @@ def test_batch_table_ignores_uncommitted_attempts_and_skips_committed_batches(sp
     table.write_data(spark.createDataFrame([(2, "b")], "k long, v string"), 1, "stopped")
     got = table.committed(spark, rows.schema)
     assert multiset(got.collect()) == [(1, "a", 0)]
+
+
+def test_csv_files_landing_in_a_folder_are_ingested_once(spark):
+    import os
+
+    from subtotals.sources.csv_files import read_csv_files, stream_csv_files
+
+    root = f"{checkpoint_root(spark)}/tests/landing-{uuid.uuid4().hex}"
+    os.makedirs(f"{root}/in")
+    header = "invoice_id,legal_entity,counter_party,rating,status,value"
+
+    def land(name, text):
+        with open(f"{root}/in/{name}", "w", newline="", encoding="utf-8") as fh:
+            fh.write(text)
+
+    tables = csv_ingest.CsvIngestTables(f"{root}/ingest")
+
+    def run():
+        stream = stream_csv_files(spark, f"{root}/in", "invoices", files_per_batch=1)
+        csv_ingest.start_csv_ingest(stream, tables, f"{root}/c").awaitTermination()
+
+    land("a.csv", header + "\r1,L,C,1,ARAP,5\r2,L,C,x,ARAP,5\r\n")
+    run()
+    land("b.csv", header + '\n3,"L, Inc",C,1,ACCR,6\n4,L,C\n')
+    run()
+    run()
+    files = read_csv_files(spark, f"{root}/in", "invoices")
+    parsed = csv_text.parse_files(files, INVOICE_LAYOUT)
+    assert multiset(csv_ingest.read_ingested_records(spark, tables).collect()) == multiset(
+        csv_text.good_records(parsed, INVOICE_LAYOUT).collect()
+    )
+    assert csv_ingest.read_ingest_rejects(spark, tables).count() == 2
