@@ -85,3 +85,13 @@ def test_union_all_and_unnest(spark):
     renamed = setops.with_report_headers(spark.createDataFrame([(1,)], "max_rating long"))
     assert renamed.columns == ["max(rating by counterparty)"]
     assert setops.project_columns(a.withColumn("z", F.lit(1)), ["z", "k"]).columns == ["z", "k"]
+
+
+def test_command_line_first_match_option(spark):
+    folder = f"{checkpoint_root(spark)}/tests/cli-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    _write(f"{folder}/inv.csv", "invoice_id,legal_entity,counter_party,rating,status,value\n1,L1,C1,-4,ARAP,10\n2,,C1,2,ACCR,5\n")
+    _write(f"{folder}/tiers.csv", "counter_party,tier\nC1,3\nC1,9\n")
+    cli.main(["--invoices", f"{folder}/inv.csv", "--tiers", f"{folder}/tiers.csv", "--out", f"{folder}/out", "--first-match"])
+    detail = read_report_csv(spark, f"{folder}/out/detail.csv", DETAIL_SCHEMA)
+    assert multiset(detail.collect()) == multiset([("L1", "C1", 3, 0, 10, 0), (None, "C1", 3, 2, 0, 5)])

@@ -43,6 +43,7 @@ LAZY = [
     "current_invoices", "restated_invoices", "detail_report_current", "totals_report_current",
     "restatement_impact", "status_values", "near_miss_counterparties", "hot_counterparties",
     "approx_counterparties_per_entity", "approx_value_quantiles_by_status", "sampled_totals_estimate",
+    "arrival_lateness", "report_coverage", "monthly_totals_report",
     "csv_invoice_records", "csv_invoice_rejects", "csv_tier_records", "csv_tier_rejects", "csv_extract_summary",
 ]
 
@@ -54,4 +55,4 @@ def test_no_pair_explosion_or_python(spark, tables_small, name):
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "Python" not in text
-    assert "LocalTableScan" not in text or name == "invoice_quality_checks"
+    assert "LocalTableScan" not in text
