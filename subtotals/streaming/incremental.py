@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subtotals.config import checkpoint_root
 from subtotals.functions.measures import merged_measures
 from subtotals.operators.aggregates import detail_report
 from subtotals.schema import DETAIL_SCHEMA
@@ -85,7 +86,9 @@ class MergeStore:
 
     def current(self) -> DataFrame:
         """The stored table (empty before the first merge)."""
-        _, version = self._latest()
+        return self._version(self._latest()[1])
+
+    def _version(self, version: str | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{version}")
@@ -103,18 +106,20 @@ class MergeStore:
         table. Returns the stored table.
         """
         keys = batch_keys.select(F.col("batch_key").cast("string").alias("batch_key")).distinct()
-        pending = keys.join(self.merged_batches(), "batch_key", "left_anti")
+        checkpoint_root(self.spark)
+        # Fixed once: the update and the log entries must name the same batches.
+        pending = keys.join(self.merged_batches(), "batch_key", "left_anti").checkpoint(eager=True)
+        step, latest = self._latest()
         if pending.isEmpty():
-            return self.current()
-        step, _ = self._latest()
-        merged = combine(self.current(), build_update(pending))
+            return self._version(latest)
+        merged = combine(self._version(latest), build_update(pending))
         version = f"{step + 1}-{uuid.uuid4().hex}"
         merged.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
             f"{self.path}/versions/{version}"
         )
         entries = pending.select("batch_key", F.lit(step + 1).cast("long").alias("step"), F.lit(version).alias("version"))
         entries.write.mode("errorifexists").parquet(f"{self.path}/log/{version}")
-        return self.current()
+        return self._version(version)
 
 
 class DetailStore(MergeStore):
