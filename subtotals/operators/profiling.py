@@ -67,6 +67,52 @@ def invoice_quality_checks(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [row_rules, unmatched, superseded])
 
 
+def lookup_quality_checks(tiers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Rows of the tier lookup breaking each lookup rule; all six rules, 0 when none do.
+
+    ``null_counter_party`` and ``null_tier`` count rows with that column null;
+    ``repeated_key`` counts rows beyond the first of each non-null key;
+    ``conflicting_key`` counts rows of keys listed with two or more distinct tiers;
+    ``case_variant`` counts rows whose key differs from another key only by case or
+    white space or hyphens (normal form shared with another key); ``unused_key`` counts
+    rows whose key no invoice names. Every rule aggregates per key first; the
+    invoice side contributes one row per distinct counterparty.
+    """
+    per_key = (
+        tiers.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.size(F.collect_set("tier")).alias("tiers"),
+        )
+        .withColumn("_norm", normal_code(F.col(KEY)))
+    )
+    variants = per_key.groupBy("_norm").agg(F.count(F.lit(1)).alias("keys"))
+    used = invoices.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("used", F.lit(True))
+    keyed = per_key.join(variants, "_norm", "left").join(used, KEY, "left")
+
+    def rows_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+
+    key_rules = _rule_rows(
+        keyed,
+        {
+            "repeated_key": F.sum(F.col("n") - 1),
+            "conflicting_key": rows_where(F.col("tiers") > 1),
+            "case_variant": rows_where(F.col("keys") > 1),
+            "unused_key": rows_where(F.col("used").isNull()),
+        },
+    )
+    row_rules = _rule_rows(
+        tiers,
+        {
+            "null_counter_party": F.count_if(F.col(KEY).isNull()),
+            "null_tier": F.count_if(F.col("tier").isNull()),
+        },
+    )
+    return row_rules.unionByName(key_rules)
+
+
 def status_values(invoices: DataFrame) -> DataFrame:
     """One row per raw status (null included): rows, value sum and whether it is counted."""
     return invoices.groupBy("status").agg(

@@ -82,6 +82,12 @@ def invoice_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.invoice_quality_checks(inv, tiers)
 
 
+def lookup_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the tier lookup breaking each of the six lookup rules."""
+    inv, tiers = _inputs(spark, tables_dir)
+    return profiling.lookup_quality_checks(tiers, inv)
+
+
 def repeated_invoice_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows delivered more than once, identical in every column, with their copies."""
     return dedup.repeated_invoice_rows(ledger_invoices(spark, tables_dir))
@@ -499,3 +505,22 @@ SELECT legal_entity,
        CAST(COALESCE(SUM(accr) FILTER (WHERE reported), 0) AS BIGINT) AS accr_reported
 FROM r GROUP BY legal_entity
 """
+
+LOOKUP_QUALITY_CHECKS_SQL = """
+WITH k AS (
+  SELECT counter_party, COUNT(*) AS n, COUNT(DISTINCT tier) AS tiers,
+         upper(regexp_replace(counter_party, '[\\s\\-]', '', 'g')) AS norm
+  FROM counterparty_tiers WHERE counter_party IS NOT NULL GROUP BY counter_party
+), v AS (SELECT norm, COUNT(*) AS keys FROM k GROUP BY norm),
+u AS (SELECT DISTINCT counter_party FROM ledger_invoices WHERE counter_party IS NOT NULL),
+j AS (
+  SELECT k.*, v.keys, u.counter_party IS NOT NULL AS used
+  FROM k JOIN v USING (norm) LEFT JOIN u ON k.counter_party = u.counter_party
+)
+SELECT 'null_counter_party' AS rule, COUNT(*) FILTER (WHERE counter_party IS NULL) AS rows FROM counterparty_tiers
+UNION ALL SELECT 'null_tier', COUNT(*) FILTER (WHERE tier IS NULL) FROM counterparty_tiers
+UNION ALL SELECT 'repeated_key', CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) FROM j
+UNION ALL SELECT 'conflicting_key', CAST(COALESCE(SUM(n) FILTER (WHERE tiers > 1), 0) AS BIGINT) FROM j
+UNION ALL SELECT 'case_variant', CAST(COALESCE(SUM(n) FILTER (WHERE keys > 1), 0) AS BIGINT) FROM j
+UNION ALL SELECT 'unused_key', CAST(COALESCE(SUM(n) FILTER (WHERE NOT used), 0) AS BIGINT) FROM j
+"""

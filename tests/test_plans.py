@@ -43,7 +43,7 @@ LAZY = [
     "current_invoices", "restated_invoices", "detail_report_current", "totals_report_current",
     "restatement_impact", "status_values", "near_miss_counterparties", "hot_counterparties",
     "approx_counterparties_per_entity", "approx_value_quantiles_by_status", "sampled_totals_estimate",
-    "arrival_lateness", "report_coverage", "monthly_totals_report",
+    "arrival_lateness", "report_coverage", "monthly_totals_report", "lookup_quality_checks",
     "csv_invoice_records", "csv_invoice_rejects", "csv_tier_records", "csv_tier_rejects", "csv_extract_summary",
 ]
 
