@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from subtotals.functions.dates import utc_date
@@ -29,7 +30,6 @@ from subtotals.schema import (
     MEASURES,
 )
 from subtotals.streaming.changelog import ChangelogTable
-from pyspark.sql import types as T
 
 DETAIL_KEYS = ("legal_entity", "counterparty", "tier")
 
@@ -156,6 +156,18 @@ _DAILY_SCHEMA = T.StructType([T.StructField("booking_date", T.DateType()), *DETA
 _DAILY_KEYS = ("booking_date", *DETAIL_KEYS)
 
 
+def _daily(invoices: DataFrame, tiers: DataFrame, lateness: str) -> DataFrame:
+    on_time = invoices.where(
+        F.col("received_at") <= F.col("booked_at") + F.expr(f"INTERVAL {lateness}")
+    ).withWatermark("booked_at", lateness)
+    return (
+        _tiered(on_time, tiers)
+        .groupBy(F.window("booked_at", "1 day").alias("_day"), *DETAIL_KEYS)
+        .agg(*report_measures())
+        .select(utc_date(F.col("_day.start")).alias("booking_date"), *DETAIL_KEYS, *MEASURES)
+    )
+
+
 def start_daily_detail_report(
     invoices: DataFrame,
     tiers: DataFrame,
@@ -169,20 +181,39 @@ def start_daily_detail_report(
     A row counts when ``received_at - booked_at <= lateness``. The watermark on
     ``booked_at`` trails the latest booking time by the same delay, so a day's
     state is dropped (the day is final) once no counted row can still reach it;
-    the output table keeps its last value.
+    the output table keeps its last value. ``start_final_days`` writes each day
+    once, when it becomes final.
     """
-    on_time = invoices.where(
-        F.col("received_at") <= F.col("booked_at") + F.expr(f"INTERVAL {lateness}")
-    ).withWatermark("booked_at", lateness)
-    daily = (
-        _tiered(on_time, tiers)
-        .groupBy(F.window("booked_at", "1 day").alias("_day"), *DETAIL_KEYS)
-        .agg(*report_measures())
-        .select(utc_date(F.col("_day.start")).alias("booking_date"), *DETAIL_KEYS, *MEASURES)
-    )
+    daily = _daily(invoices, tiers, lateness)
     return _start(daily, ChangelogTable(table_path, _DAILY_KEYS), checkpoint, "daily_detail_report", trigger)
 
 
+def start_final_days(
+    invoices: DataFrame,
+    tiers: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    lateness: str = "7 days",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append each day of the daily detail report once, when it can no longer change.
+
+    Append mode emits a day's rows only after the watermark has passed the end of
+    the day; the Parquet file sink commits each batch exactly once. Days still
+    open when the stream stops are not written yet.
+    """
+    final = _daily(invoices, tiers, lateness)
+    return (
+        final.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table_path)
+        .queryName("final_days")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def read_daily_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily detail report as of the latest processed batch."""
     return ChangelogTable(table_path, _DAILY_KEYS).current(spark, _DAILY_SCHEMA)

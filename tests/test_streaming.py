@@ -230,3 +230,23 @@ def test_csv_files_landing_in_a_folder_are_ingested_once(spark):
         csv_text.good_records(parsed, INVOICE_LAYOUT).collect()
     )
     assert csv_ingest.read_ingest_rejects(spark, tables).count() == 2
+
+
+def test_final_days_are_written_once_and_only_when_closed(spark, setup):
+    root, data, tiers = setup
+    # Days 0..3 of the made-up arrivals, then a far later booking that closes them.
+    late = spark.createDataFrame(
+        [(99, 1, "E1", "K1", 1, "ARAP", 1, T0 + dt.timedelta(days=20), T0 + dt.timedelta(days=20, hours=1))],
+        LEDGER_INVOICES_SCHEMA,
+    )
+    rows = data.unionByName(late)
+    _run_with_restart(
+        spark, rows, root, lambda s: reports.start_final_days(s, tiers, f"{root}/final", f"{root}/c")
+    )
+    final = spark.read.parquet(f"{root}/final")
+    on_time = rows.where(F.col("received_at") <= F.col("booked_at") + F.expr("INTERVAL 7 DAYS"))
+    daily = aggregates.detail_report(
+        on_time.withColumn("booking_date", F.to_date("booked_at")), tiers, extra_keys=("booking_date",)
+    )
+    closed = daily.where(F.col("booking_date") < F.lit(dt.date(2025, 3, 14)))
+    assert multiset(final.collect()) == multiset(closed.collect())
