@@ -51,6 +51,7 @@ def test_read_csv_files_one_row_per_file(spark):
 
 
 def test_scan_csv_reads_bare_cr_and_rejects_swapped_header(spark):
+    # The files below are made up for the test, including the malformed ones.
     folder = f"{checkpoint_root(spark)}/tests/scan-{uuid.uuid4().hex}"
     os.makedirs(folder)
     _write(f"{folder}/ok.csv", "counter_party,tier\rC1,1\rC2,2\r\n")
