@@ -6,9 +6,10 @@ tier lookup, starts a query and returns it. Progress and aggregation state live
 ``checkpoint``, so a stopped query restarted on the same checkpoint resumes where it
 stopped: every row counts once. ``read_*`` functions give the maintained table.
 
-The lookup is joined per micro-batch (a stream-static join; the planner broadcasts
-it only when its measured size allows). Aggregation state holds one row per report
-key, not per invoice.
+The lookup is joined per micro-batch, either to the arriving rows (a stream-static
+join; the planner broadcasts it only when its measured size allows) or, for the
+detail report, to the batch's updated aggregates. Aggregation state holds one row
+per report key, not per invoice.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from subtotals.functions.dates import utc_date
-from subtotals.functions.measures import report_measures
+from subtotals.functions.measures import merged_measures, report_measures
 from subtotals.operators import grouping
 from subtotals.operators.joins import KEY, lookup_key_status, usable_tiers
 from subtotals.schema import (
@@ -53,9 +54,39 @@ def _tiered(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
 def start_detail_report(
     invoices: DataFrame, tiers: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the detail report up to date in the changelog table at ``table_path``."""
-    detail = _tiered(invoices, tiers).groupBy(*DETAIL_KEYS).agg(*report_measures())
-    return _start(detail, ChangelogTable(table_path, DETAIL_KEYS), checkpoint, "detail_report", trigger)
+    """Keep the detail report up to date in the changelog table at ``table_path``.
+
+    The stateful aggregation is by (legal_entity, counter_party) and combines
+    map-side within each micro-batch, so a counterparty holding a third of the rows
+    sends one row per task. Each micro-batch's updated pairs then meet the lookup
+    as an ordinary batch join of aggregated rows and roll up to
+    (legal_entity, counterparty, tier); a pair's state is its whole history, so the
+    rolled-up rows are complete values for their keys.
+    """
+    pairs = invoices.where(F.col("legal_entity").isNotNull() & F.col(KEY).isNotNull()).groupBy(
+        "legal_entity", KEY
+    ).agg(*report_measures())
+    lookup = usable_tiers(tiers)
+    table = ChangelogTable(table_path, DETAIL_KEYS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        detail = (
+            batch.join(lookup, KEY, "inner")
+            .groupBy("legal_entity", KEY, "tier")
+            .agg(*merged_measures())
+            .withColumnRenamed(KEY, "counterparty")
+            .select(*DETAIL_KEYS, *MEASURES)
+        )
+        table.write_batch(detail, batch_id)
+
+    return (
+        pairs.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .queryName("detail_report")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
 
 
 def read_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
