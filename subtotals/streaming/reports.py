@@ -30,7 +30,7 @@ from subtotals.schema import (
     LEDGER_INVOICES_SCHEMA,
     MEASURES,
 )
-from subtotals.streaming.changelog import ChangelogTable
+from subtotals.streaming.changelog import BatchTable, ChangelogTable
 
 DETAIL_KEYS = ("legal_entity", "counterparty", "tier")
 
@@ -187,15 +187,38 @@ _DAILY_SCHEMA = T.StructType([T.StructField("booking_date", T.DateType()), *DETA
 _DAILY_KEYS = ("booking_date", *DETAIL_KEYS)
 
 
-def _daily(invoices: DataFrame, tiers: DataFrame, lateness: str) -> DataFrame:
+def _daily_pairs(invoices: DataFrame, lateness: str) -> DataFrame:
     on_time = invoices.where(
         F.col("received_at") <= F.col("booked_at") + F.expr(f"INTERVAL {lateness}")
     ).withWatermark("booked_at", lateness)
     return (
-        _tiered(on_time, tiers)
-        .groupBy(F.window("booked_at", "1 day").alias("_day"), *DETAIL_KEYS)
+        on_time.where(F.col("legal_entity").isNotNull() & F.col(KEY).isNotNull())
+        .groupBy(F.window("booked_at", "1 day").alias("_day"), "legal_entity", KEY)
         .agg(*report_measures())
-        .select(utc_date(F.col("_day.start")).alias("booking_date"), *DETAIL_KEYS, *MEASURES)
+    )
+
+
+def _tier_daily(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
+    return (
+        pairs.join(lookup, KEY, "inner")
+        .groupBy(utc_date(F.col("_day.start")).alias("booking_date"), "legal_entity", KEY, "tier")
+        .agg(*merged_measures())
+        .withColumnRenamed(KEY, "counterparty")
+        .select("booking_date", *DETAIL_KEYS, *MEASURES)
+    )
+
+
+def _start_daily(pairs, lookup, table, checkpoint, mode, name, trigger):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(_tier_daily(batch, lookup), batch_id)
+
+    return (
+        pairs.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .queryName(name)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
 
 
@@ -212,11 +235,15 @@ def start_daily_detail_report(
     A row counts when ``received_at - booked_at <= lateness``. The watermark on
     ``booked_at`` trails the latest booking time by the same delay, so a day's
     state is dropped (the day is final) once no counted row can still reach it;
-    the output table keeps its last value. ``start_final_days`` writes each day
-    once, when it becomes final.
+    the output table keeps its last value. As in the detail stream, the state is
+    per (day, entity, counterparty) and each batch's updates meet the lookup.
+    ``start_final_days`` writes each day once, when it becomes final.
     """
-    daily = _daily(invoices, tiers, lateness)
-    return _start(daily, ChangelogTable(table_path, _DAILY_KEYS), checkpoint, "daily_detail_report", trigger)
+    table = ChangelogTable(table_path, _DAILY_KEYS)
+    return _start_daily(
+        _daily_pairs(invoices, lateness), usable_tiers(tiers), table, checkpoint, "update",
+        "daily_detail_report", trigger,
+    )
 
 
 def start_final_days(
@@ -230,21 +257,20 @@ def start_final_days(
     """Append each day of the daily detail report once, when it can no longer change.
 
     Append mode emits a day's rows only after the watermark has passed the end of
-    the day; the Parquet file sink commits each batch exactly once. Days still
-    open when the stream stops are not written yet.
+    the day, and each batch is committed once (``BatchTable``). Days still open
+    when the stream stops are not written yet.
     """
-    final = _daily(invoices, tiers, lateness)
-    return (
-        final.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .queryName("final_days")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    return _start_daily(
+        _daily_pairs(invoices, lateness), usable_tiers(tiers), BatchTable(table_path), checkpoint, "append",
+        "final_days", trigger,
     )
 
 
+def read_final_days(spark: SparkSession, table_path: str) -> DataFrame:
+    """The days written so far by ``start_final_days``."""
+    return BatchTable(table_path).committed(spark, _DAILY_SCHEMA).drop("batch_id")
+
+
 def read_daily_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily detail report as of the latest processed batch."""
     return ChangelogTable(table_path, _DAILY_KEYS).current(spark, _DAILY_SCHEMA)

@@ -243,7 +243,7 @@ def test_final_days_are_written_once_and_only_when_closed(spark, setup):
     _run_with_restart(
         spark, rows, root, lambda s: reports.start_final_days(s, tiers, f"{root}/final", f"{root}/c")
     )
-    final = spark.read.parquet(f"{root}/final")
+    final = reports.read_final_days(spark, f"{root}/final")
     on_time = rows.where(F.col("received_at") <= F.col("booked_at") + F.expr("INTERVAL 7 DAYS"))
     daily = aggregates.detail_report(
         on_time.withColumn("booking_date", F.to_date("booked_at")), tiers, extra_keys=("booking_date",)
