@@ -7,6 +7,8 @@ import uuid
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute_csv
@@ -252,3 +254,19 @@ def test_report_folder_for_large_outputs(spark):
                                       "id AS max_rating", "id AS arap_value", "id AS accr_value").repartition(4)
     path = write_report_csv(df, f"{out}/detail", single_file=False)
     assert read_report_csv(spark, path, DETAIL_SCHEMA).count() == 1000
+
+
+# Made-up file bodies drawn from the characters that matter to the CSV rules.
+body_text = st.text(alphabet=['a', '1', '7', '-', ' ', '"', ',', '\r', '\n', 'N'], max_size=80)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(header=st.sampled_from(["invoice_id,legal_entity,counter_party,rating,status,value",
+                               "value,status,rating,counter_party,legal_entity,invoice_id",
+                               'invoice_id,"legal_entity",counter_party,rating,status,value']),
+       newline=st.sampled_from(["\r", "\n", "\r\n"]),
+       rest=body_text)
+def test_parser_agrees_with_brute_force_on_generated_bodies(spark, header, newline, rest):
+    body = header + newline + rest
+    files = spark.createDataFrame([(1, "invoices", "g.csv", None, body)], CSV_EXTRACTS_SCHEMA)
+    _check_against_brute_force(spark, files, [(1, "invoices", "g.csv", None, body)])
