@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtotals.config import work_dir
-from subtotals.llm import decontamination, language, mixing, quality, secrets, token_files, toxicity, vector_search
+from subtotals.llm import decontamination, language, language_model, mixing, near_duplicates, quality, secrets, token_files, toxicity, vector_search
 from subtotals.llm.sampling import fold
 
 
@@ -108,3 +108,16 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, out of all."""
     return vector_search.search(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near copies of every document: its smallest doc_id, its size, and whether
+    this document stands for it."""
+    found = near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("is_representative", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document. One in ten documents is held out from learning."""
+    scored = language_model.score(_table(spark, tables_dir, "documents"), fold("doc_id", 10) != 0)
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

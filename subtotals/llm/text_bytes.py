@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: A slice has at most two to the power of so many texts.
+TEXT_BITS = 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -63,7 +65,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
-        end = min(end, len(column))
+        end = min(end, len(column), row + (1 << TEXT_BITS))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
@@ -109,27 +111,32 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
 
 def shingles(text: np.ndarray, h: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of every run of ``size`` words; a shorter text is one run of its words."""
-    if not len(h):
+    n = len(h)
+    if not n:
         return text, h
-    total = np.zeros(len(h), np.uint64)
-    same = np.ones(len(h), bool)
-    factor = np.uint64(1)
-    position = np.arange(len(h))
-    first = np.searchsorted(text, text, "left")
-    for k in range(size):
-        there = np.minimum(position + k, len(h) - 1)
-        inside = (text[there] == text) & (position + k < len(h))
-        total += np.where(inside, h[there] * factor, np.uint64(0))
-        same &= inside | (position == first)
-        factor *= np.uint64(0xA24BAED4963EE407)
-    return text[same], mix(total[same])
+    total = np.zeros(n, np.uint64)
+    factor = 1
+    for k in range(min(size, n)):
+        total[: n - k] += np.where(text[k:] == text[: n - k], h[k:], np.uint64(0)) * np.uint64(factor)
+        factor = factor * 0xA24BAED4963EE407 % (1 << 64)
+    whole = np.zeros(n, bool)
+    whole[: max(n - size + 1, 0)] = text[size - 1 :] == text[: max(n - size + 1, 0)]
+    first = np.ones(n, bool)
+    first[1:] = text[1:] != text[:-1]
+    kept = whole | first
+    return text[kept], mix(total[kept])
 
 
 def counts_by_text(text: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, hash, count) of the distinct hashes of each text, sorted by text and hash."""
-    order = np.lexsort((h, text))
-    text, h = text[order], h[order]
-    new = np.ones(len(h), bool)
-    new[1:] = (text[1:] != text[:-1]) | (h[1:] != h[:-1])
+    """(text, short hash, count) of the distinct hashes of each text, sorted by text and hash."""
+    keys = np.sort((text.astype(np.uint64) << np.uint64(64 - TEXT_BITS)) | short(h))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
     at = np.flatnonzero(new)
-    return text[at], h[at], np.diff(np.append(at, len(h)))
+    keys = keys[at]
+    return (keys >> np.uint64(64 - TEXT_BITS)).astype(np.int64), keys & short(~np.uint64(0)), np.diff(np.append(at, len(h)))
+
+
+def short(h: np.ndarray) -> np.ndarray:
+    """The upper bits of hashes, as ``counts_by_text`` keeps them."""
+    return h >> np.uint64(TEXT_BITS)

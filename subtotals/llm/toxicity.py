@@ -60,8 +60,9 @@ def _selected(data, offsets, vocabulary):
     w = text_bytes.words(data, offsets, _WORD)
     if not len(vocabulary) or not len(w.hash):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.minimum(np.searchsorted(vocabulary, w.hash), len(vocabulary) - 1)
-    found = vocabulary[place] == w.hash
+    word = text_bytes.short(w.hash)
+    place = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
+    found = vocabulary[place] == word
     pairs = np.unique(w.text[found] * len(vocabulary) + place[found])
     return pairs // len(vocabulary), pairs % len(vocabulary)
 

@@ -125,7 +125,7 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def search(vectors: DataFrame, is_query: Column, *, k: int = 20, recall: float = 0.95, sample_rows: int = 60_000, sample_queries: int = 256) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, *, k: int = 20, recall: float = 0.97, sample_rows: int = 60_000, sample_queries: int = 256) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (vec_id, embedding) for each of them that is a query.
 
     Returns query_id, rank (from 1), vec_id and score (inner product in double precision). A
