@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from subtotals.config import work_dir
 from subtotals.llm import decontamination, language, language_model, mixing, near_duplicates, quality, secrets, token_files, toxicity, vector_search
-from subtotals.llm.sampling import fold
+from subtotals.llm.sampling import bounded_sample, fold
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Documents (doc_id, text) that have this label."""
-    return documents.select("doc_id", "text").join(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id")
+def _labelled(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Documents (doc_id, text) that have this label: about ``max_rows`` of them at most, so
+    the labels go to every task and the texts stay where they are."""
+    known = bounded_sample(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id", max_rows)
+    return documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, tables_dir: str) -> toxicity.SeverityModel:
     """The severity model fitted on the labelled ones of these documents."""
-    return toxicity.fit(_labelled(documents, _table(spark, tables_dir, "labels"), "toxic"))
+    return toxicity.fit(_labelled(documents, _table(spark, tables_dir, "labels"), "toxic", 20_000))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document. One in five documents is held out from learning."""
     documents = _table(spark, tables_dir, "documents")
     held_out = fold("doc_id", 5) == 0
-    labelled = _labelled(documents.where(~held_out), _table(spark, tables_dir, "labels"), "quality")
+    labelled = _labelled(documents, _table(spark, tables_dir, "labels").where(~held_out), "quality", 4_000)
     model = quality.fit(documents, labelled)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.quality(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
