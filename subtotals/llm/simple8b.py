@@ -18,34 +18,49 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60, 0])
 _USED = [*range(14)]
 
 
+def _fits(bits: np.ndarray) -> np.ndarray:
+    """For each place the densest selector that holds the values from there on."""
+    largest = {1: bits}  # bits of the largest of so many values from each place on
+    for n in sorted(set(COUNTS.tolist()) - {1}):
+        half = max(k for k in largest if k >= n / 2)
+        largest[n] = largest[half].copy()
+        np.maximum(largest[half][:, : half - n], largest[half][:, n - half :], out=largest[n][:, : half - n])
+    selector = np.full(bits.shape, ESCAPE, np.uint8)
+    for s in reversed(_USED):
+        np.copyto(selector, np.uint8(s), where=largest[int(COUNTS[s])] <= WIDTHS[s])
+    return selector
+
+
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, first word of each block, escaped values)."""
-    values = np.ascontiguousarray(values, np.uint64)
+    values = np.asarray(values).astype(np.uint64)
     n = len(values)
-    here = np.arange(n)
-    block_end = np.minimum((here // BLOCK + 1) * BLOCK, n)
-    selector = np.full(n, ESCAPE, np.int8)
-    for s in reversed(_USED):
-        large = values >= np.uint64(1 << int(WIDTHS[s]))
-        if large.all():
-            break  # nor does a value fit any narrower width
-        next_large = np.minimum.accumulate(np.where(large, here, n)[::-1])[::-1]
-        selector[next_large >= np.minimum(here + COUNTS[s], block_end)] = s
-    after = np.minimum(here + COUNTS[selector], block_end).tolist()
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = after[at]
-    starts = np.array(starts, np.int64)
-    chosen = selector[starts].astype(np.int64)
+    blocks = -(-n // BLOCK)
+    width = BLOCK + int(COUNTS[0])  # zeros follow each block, so its last word may be padded
+    padded = np.zeros((blocks, width), np.uint64)
+    flat = np.zeros(blocks * BLOCK, np.uint64)
+    flat[:n] = values
+    padded[:, :BLOCK] = flat.reshape(blocks, BLOCK)
+    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
+    selector = _fits(bits)
+    step = COUNTS[selector]
+    begins = np.zeros(padded.shape, bool)
+    size = np.minimum(n - np.arange(blocks) * BLOCK, BLOCK)
+    row, at = np.arange(blocks), np.zeros(blocks, np.int64)
+    while len(row):  # all blocks side by side
+        begins[row, at] = True
+        at = at + step[row, at]
+        more = at < size[row]
+        row, at = row[more], at[more]
+    starts = np.flatnonzero(begins)
+    chosen = selector.ravel()[starts].astype(np.int64)
     words = chosen.astype(np.uint64) << np.uint64(60)
+    padded = padded.ravel()
     for s in _USED:
-        at = np.flatnonzero(chosen == s)
-        for k in range(int(COUNTS[s]) if len(at) else 0):
-            place = starts[at] + k
-            inside = place < block_end[starts[at]]
-            words[at[inside]] |= values[place[inside]] << np.uint64(k * int(WIDTHS[s]))
-    return words, np.searchsorted(starts, np.arange(0, n, BLOCK)), values[starts[chosen == ESCAPE]]
+        own = np.flatnonzero(chosen == s)
+        for k in range(int(COUNTS[s]) if len(own) else 0):
+            words[own] |= padded[starts[own] + k] << np.uint64(k * int(WIDTHS[s]))
+    return words, np.searchsorted(starts, np.arange(blocks) * width), padded[starts[chosen == ESCAPE]]
 
 
 def decode(words: np.ndarray, blocks: np.ndarray, escaped: np.ndarray, total: int) -> np.ndarray:
