@@ -2,9 +2,9 @@
 
 The index stores where documents have the words that the benchmark uses: a posting is a
 word, a document and a position. Of every ``WINDOW`` consecutive words of a benchmark item
-the word rarest in the documents is looked up first. Each of its postings suggests a place
-of the item in the document; there the postings of the item's other words, moved by their
-distance, are intersected. Runs of ``WINDOW`` words or more are exact matches; an item most
+the words rarest in the documents are looked up first. Where their postings, moved by their
+distance in the item, agree, the item may stand in the document; there the postings of all
+its words are intersected. Runs of ``WINDOW`` words or more are exact matches; an item most
 of whose words stand at their place is a near match.
 
 Words are lower-case (A-Z only) runs of letters, digits and non-ASCII characters. An item of
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from subtotals.config import work_dir
 
 WINDOW = 10
+#: So many of a window's words are looked up first.
+RAREST = 3
 #: A table of at most so many narrow rows is sent to every task; a larger one is shuffled.
 BROADCAST_ROWS = 500_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -63,19 +65,18 @@ def find(documents: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, ne
     frequency = index.groupBy("word_id").agg(F.count(F.lit(1)).alias("frequency"))
     terms = item_words.drop("word").join(frequency, "word_id", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0)))
     from_here = Window.partitionBy("passage").orderBy("place").rowsBetween(0, window - 1)
-    rarest = F.min(F.struct("frequency", "place", "word_id")).over(from_here)
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("frequency", "place", "word_id")).over(from_here)), 1, RAREST)
     first = terms.withColumn("rarest", rarest).where(F.col("place") <= F.greatest(F.col("size") - window, F.lit(0)))
-    anchors = first.where("rarest.frequency > 0").select("passage", "rarest.place", "rarest.word_id").distinct()
+    anchors = first.select("passage", F.least("size", F.lit(window), F.lit(RAREST)).alias("needed"), F.explode("rarest").alias("term"))
+    anchors = anchors.where("term.frequency > 0").select("passage", "needed", "term.place", "term.word_id").distinct()
 
-    places = _stored(
-        index.join(_small(anchors, item_words.count()), "word_id").select("document", "passage", (F.col("position") - F.col("place")).alias("shift")).distinct(),
-        folder,
-        "places",
-    )
+    looked_up = index.join(_small(anchors, item_words.count()), "word_id")
+    agreeing = looked_up.groupBy("document", "passage", (F.col("position") - F.col("place")).alias("shift")).agg(F.count_distinct("place").alias("found"), F.first("needed").alias("needed"))
+    places = _stored(agreeing.where("found >= needed").select("document", "passage", "shift"), folder, "places")
     suspects = places.select("document").distinct()
     near_by = index.join(_small(suspects, suspects.count()), "document")
     expected = places.join(item_words.select("passage", "item", "size", "place", "word_id"), "passage").withColumn("position", F.col("shift") + F.col("place"))
-    matched = expected.join(near_by.distinct(), ["document", "position", "word_id"])
+    matched = expected.join(near_by, ["document", "position", "word_id"]).distinct()  # copies of a document have the same postings
 
     placed = Window.partitionBy("document", "item", "passage", "shift")
     runs = matched.withColumn("run", F.col("place") - F.row_number().over(placed.orderBy("place"))).withColumn("found", F.count(F.lit(1)).over(placed))
