@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtotals.config import work_dir
-from subtotals.llm import decontamination, language, language_model, mixing, near_duplicates, quality, secrets, token_files, toxicity, vector_search
+from subtotals.llm import decontamination, language, language_model, mixing, near_duplicates, quality, secret_scan, token_files, toxicity, vector_search
 from subtotals.llm.sampling import bounded_sample, fold
 
 
@@ -83,14 +83,14 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of the basic kinds, a digest of their spans, and all spans."""
     basic = ("assign", "access", "hex")
-    found = secrets.find(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = secret_scan.find(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     spans = found.select("doc_id", F.col("secret_spans").alias("spans"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    listed = secrets.listed(F.filter("spans", lambda s: s["kind"].isin(*basic)))
-    return spans.select("doc_id", *map(count, basic), F.sha2(listed, 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+    listed = secret_scan.listed(F.filter("spans", lambda s: s["kind"].isin(*basic)))
+    return spans.select("doc_id", *map(count, basic), F.sha2(listed, 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

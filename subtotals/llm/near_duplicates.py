@@ -29,8 +29,9 @@ BANDS, ROWS = 10, 3
 DRAWS = BANDS * ROWS
 #: Shingles are counted in so many bins.
 BINS = 1 << 16
-#: A bucket of more texts is split by their other bands.
+#: A bucket of more texts is split.
 LARGE_BUCKET = 5_000
+PIVOTS = 50
 #: Draws only estimate a similarity, so a text is paired with several others.
 FORESTS = 3
 BROADCAST_ROWS = 500_000
@@ -164,20 +165,29 @@ def near_duplicates(documents: DataFrame, *, similarity: float = 0.8) -> DataFra
 
 
 def _split(bands: DataFrame, stored) -> DataFrame:
-    """(bucket, content, n) of buckets with two texts or more. Texts of a large bucket are
-    told apart by their other bands, of which near copies share one almost surely."""
-    rows = bands.select("content", "bands", F.explode("bands").alias("bucket"))
-    done, depth = None, 0
-    while True:
-        sizes = rows.select("content", "bucket").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1")
-        sizes = stored(sizes, f"buckets-{depth}")
-        small = sizes if depth == BANDS - 1 else sizes.where(F.col("n") <= LARGE_BUCKET)
-        done = small if done is None else done.union(small)
-        if depth == BANDS - 1 or not sizes.where(F.col("n") > LARGE_BUCKET).limit(1).count():
-            return done
-        large = sizes.where(F.col("n") > LARGE_BUCKET).join(bands, "content")
-        rows = large.withColumn("band", F.explode("bands")).select("content", "bands", F.xxhash64("bucket", "band").alias("bucket"))
-        depth += 1
+    """(bucket, content, n) of buckets with two texts or more.
+
+    Texts of a large bucket meet again where they share another band too, as near copies
+    almost surely do. If a bucket is still large then, its texts are much alike: it is cut
+    into parts, and the same ``PIVOTS`` texts stand in each and hold the parts together.
+    """
+
+    def sized(rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1"), name)
+
+    is_large = F.col("n") > LARGE_BUCKET
+    first = sized(bands.select("content", F.explode("bands").alias("bucket")), "buckets")
+    if not first.where(is_large).limit(1).count():
+        return first
+    other = F.explode(F.array_remove("bands", F.col("bucket"))).alias("other")
+    both = first.where(is_large).join(bands, "content").select("content", "bucket", other)
+    second = sized(both.select("content", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct(), "double-buckets")
+    parts = F.ceil(F.col("n") / LARGE_BUCKET)
+    alike = second.where(is_large).withColumn("nth", F.row_number().over(Window.partitionBy("bucket").orderBy("content")))
+    own = alike.where(F.col("nth") > PIVOTS).select("content", "bucket", F.pmod(F.xxhash64("content"), parts).alias("part"))
+    pivots = alike.where(F.col("nth") <= PIVOTS).select("content", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    third = sized(own.union(pivots).select("content", F.xxhash64("bucket", "part").alias("bucket")), "parts")
+    return first.where(~is_large).union(second.where(~is_large)).union(third)
 
 
 def _candidates(buckets: DataFrame, contents: DataFrame, least: float) -> DataFrame:

@@ -86,8 +86,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-    """The words of a slice. A polynomial over the bytes, so equal words hash alike anywhere."""
+def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, beginning: int | None = None) -> Words:
+    """The words of a slice. A polynomial over the bytes, so equal words hash alike anywhere.
+
+    With ``beginning``, only the first so many bytes of each word count for its hash.
+    """
     n = len(data)
     if len(_POWERS.get("up", ())) <= n:
         size = max(n, SLICE_BYTES)
@@ -105,7 +108,8 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
     start, end = np.flatnonzero(first), np.flatnonzero(last)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[mapped] * _POWERS["up"][:n], out=total[1:])
-    h = mix((total[end] - total[start]) * _POWERS["down"][start])
+    until = end if beginning is None else np.minimum(end, start + beginning)
+    h = mix((total[until] - total[start]) * _POWERS["down"][start])
     return Words(np.searchsorted(offsets, start, "right") - 1, h, start, end)
 
 

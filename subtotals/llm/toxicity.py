@@ -1,7 +1,7 @@
 """Severity of abusive language by cumulative-link ordinal regression.
 
 P(grade > k) = sigmoid(w . x - t_k): one weight per word serves all ordered thresholds
-t_0 < t_1 < ... A text's features are the selected words it holds, each counted once, so a
+t_0 < t_1 < ... A text's features are the selected words and beginnings of words it holds, each counted once, so a
 few abusive sentences in a long text weigh as much as in a short one. The result is the
 expected severity, the sum of P(grade > k).
 
@@ -21,6 +21,7 @@ from subtotals.llm import text_bytes
 from subtotals.llm.sampling import bounded_sample
 
 _WORD = text_bytes.byte_table(lower_case=True)
+BEGINNING = 6
 
 
 def _sigmoid(z):
@@ -55,15 +56,23 @@ class SeverityModel:
         return score(text)
 
 
+def _features(data, offsets) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) of the words of a slice and of their beginnings, which other forms share."""
+    whole = text_bytes.words(data, offsets, _WORD)
+    begun = text_bytes.words(data, offsets, _WORD, BEGINNING)
+    long = whole.end - whole.start > BEGINNING
+    return np.concatenate([whole.text, whole.text[long]]), np.concatenate([whole.hash, ~begun.hash[long]])
+
+
 def _selected(data, offsets, vocabulary):
     """(text, place in the vocabulary) of the distinct vocabulary words of each text."""
-    w = text_bytes.words(data, offsets, _WORD)
-    if not len(vocabulary) or not len(w.hash):
+    text, word = _features(data, offsets)
+    if not len(vocabulary) or not len(word):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    word = text_bytes.short(w.hash)
+    word = text_bytes.short(word)
     place = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
     found = vocabulary[place] == word
-    pairs = np.unique(w.text[found] * len(vocabulary) + place[found])
+    pairs = np.unique(text[found] * len(vocabulary) + place[found])
     return pairs // len(vocabulary), pairs % len(vocabulary)
 
 
@@ -74,8 +83,7 @@ def _telling_words(labelled: DataFrame, max_words: int, min_texts: int) -> np.nd
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             for row, data, offsets in text_bytes.slices(batch.column("text")):
-                w = text_bytes.words(data, offsets, _WORD)
-                text, h, _ = text_bytes.counts_by_text(w.text, w.hash)
+                text, h, _ = text_bytes.counts_by_text(*_features(data, offsets))
                 words, at = np.unique(h, return_inverse=True)
                 n = np.bincount(at, minlength=len(words))
                 hits = np.bincount(at, toxic[row + text], len(words)).astype(np.int64)
@@ -129,7 +137,7 @@ def fit(labelled: DataFrame, *, max_rows: int = 20_000, max_words: int = 2_000,
     return _fit_ordinal(text, place, grade, vocabulary)
 
 
-def _fit_ordinal(text, place, grade, vocabulary, *, steps: int = 400, penalty: float = 2e-4) -> SeverityModel:
+def _fit_ordinal(text, place, grade, vocabulary, *, steps: int = 400, penalty: float = 1e-4) -> SeverityModel:
     """Maximum likelihood with an L2 penalty, by Adam over all rows at once."""
     n, k = max(len(grade), 1), max(int(grade.max(initial=0)), 1)
     theta = np.concatenate([np.zeros(len(vocabulary)), [2.0], np.zeros(k - 1)])  # weights, first threshold, log gaps
