@@ -12,6 +12,7 @@ follow each other.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 
 from subtotals.llm import simple8b, text_bytes
 
-SHARD_IDS = 1 << 20
+SHARD_IDS = 1 << 18
+#: Texts and new pieces encoded at once; they bound a task's memory.
+SLICE_BYTES = 1 << 20
+PIECES = 8192
 SHARDS = "part int, start_in_part long, doc_ids array<long>, n_tokens array<int>, n_ids int, blocks array<int>, words binary, escaped binary"
 
 _ALL = np.arange(256, dtype=np.uint8)
@@ -50,7 +54,7 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts by their pieces, which it remembers (up to ``most``) from batch to batch."""
 
-    def __init__(self, tokenizer_json: str, most: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -65,9 +69,12 @@ class PieceEncoder:
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         if len(self.known) + len(hashes) > self.most:
             self._forget()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+        parts, lengths = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(pieces), PIECES):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[at : at + PIECES], add_special_tokens=False)]
+            lengths += map(len, found)
+            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes, flat = np.array(lengths, np.int64), np.concatenate(parts)
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(sizes) - sizes])
         self.size = np.concatenate([self.size, sizes])
         self.ids = np.concatenate([self.ids, flat])
@@ -127,7 +134,7 @@ def write(documents: DataFrame, path: str, tokenizer_json: str, *, end_id: int =
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
             part = batch.column("part")[0].as_py() if len(batch) else part
-            for row, data, offsets in text_bytes.slices(batch.column("text")):
+            for row, data, offsets in text_bytes.slices(batch.column("text"), SLICE_BYTES):
                 found, size = encoder.encode(data, offsets)
                 with_end = np.insert(found, np.cumsum(size), end_id)
                 doc_ids += keys[row : row + len(size)]
