@@ -22,6 +22,8 @@ from subtotals.llm.sampling import bounded_sample
 
 _WORD = text_bytes.byte_table(lower_case=True)
 BEGINNING = 6
+#: Chi-squared of a word from which its share of toxic texts is no accident among many words.
+SIGNIFICANT = 20.0
 
 
 def _sigmoid(z):
@@ -99,7 +101,8 @@ def _telling_words(labelled: DataFrame, max_words: int, min_texts: int) -> np.nd
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
         .where(F.col("n") >= min_texts)
-        .select("word", (F.pow(F.col("hits") - F.col("n") * rate, 2) / F.col("n")).alias("tells"))
+        .select("word", (F.pow(F.col("hits") - F.col("n") * rate, 2) / (F.col("n") * rate * (1 - rate))).alias("tells"))
+        .where(F.col("tells") >= SIGNIFICANT)
         .orderBy(F.desc("tells"), "word")
         .limit(max_words)
         .collect()
