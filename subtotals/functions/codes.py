@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional '-' followed by decimal digits, nothing else (no '+', spaces or exponent).
-INTEGER_TEXT = r"^-?[0-9]+$"
+# An optional '-' followed by decimal digits, nothing else (no '+', spaces, exponent or final
+# line break, which `$` would let pass).
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def normal_code(code: Column) -> Column:

@@ -33,6 +33,7 @@ def test_normal_code_removes_unicode_space_and_hyphens(spark):
 
 def test_int64_text(spark):
     cases = {
+        "7\n": False,
         "0": True, "-0": True, "42": True, "007": True,
         "9223372036854775807": True, "-9223372036854775808": True,
         "9223372036854775808": False, "-9223372036854775809": False,
