@@ -10,8 +10,10 @@ Two join rules exist:
 Keys compare exactly as stored (Spark string equality is binary) and a null key
 never matches. No join here forces a broadcast: the lookup grows with the data, so
 the planner broadcasts it only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merge joins, with AQE
-splitting the partition of a hot counterparty.
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merge joins. AQE splits
+the partition of a hot counterparty in ``tier_join``. It cannot do so where the
+lookup was aggregated on the join key, so those joins add a salt to the key
+(``join_per_key``).
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from pyspark.sql import functions as F
 
 KEY = "counter_party"
 
+# Parts that the invoices of each counterparty are dealt over when they meet a lookup
+# with one row per counterparty.
+SALTS = 16
+
 
 def usable_tiers(tiers: DataFrame) -> DataFrame:
     """Lookup rows the reports can use: non-null key and non-null tier."""
@@ -57,6 +63,20 @@ def first_match_tiers(tiers: DataFrame, order: str = "line_no") -> DataFrame:
     )
 
 
+def join_per_key(invoices: DataFrame, per_key: DataFrame, how: str, salts: int = SALTS) -> DataFrame:
+    """Join invoices to ``per_key`` (one row per counterparty), hot keys spread out.
+
+    A hash of the whole invoice row deals each counterparty's invoices over
+    ``salts`` parts and every lookup row is repeated once per part, so a
+    counterparty (or the null key) holding a third of all rows is shared by many
+    tasks. The hash depends on the row alone, so a task that runs again sends its
+    rows to the same place.
+    """
+    salt = F.pmod(F.xxhash64(*invoices.columns), F.lit(salts)).cast("int")
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return invoices.withColumn("_salt", salt).join(repeated, [KEY, "_salt"], how)
+
+
 def first_match_join(invoices: DataFrame, tiers: DataFrame, order: str = "line_no") -> DataFrame:
     """Attach to each invoice the first listed tier of its counterparty.
 
@@ -67,7 +87,8 @@ def first_match_join(invoices: DataFrame, tiers: DataFrame, order: str = "line_n
     first = (
         first_match_tiers(tiers, order).where(F.col("tier").isNotNull()).select(KEY, "tier")
     )
-    return invoices.join(first, KEY, "inner").select(*invoices.columns, "tier")
+    keyed = invoices.where(F.col(KEY).isNotNull())
+    return join_per_key(keyed, first, "inner").select(*invoices.columns, "tier")
 
 
 def lookup_key_status(tiers: DataFrame) -> DataFrame:
@@ -87,7 +108,7 @@ def unmatched_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     lookup is reduced to one row per key before the join, so rows never multiply.
     """
     status = lookup_key_status(tiers)
-    joined = invoices.join(status, KEY, "left")
+    joined = join_per_key(invoices, status, "left")
     reason = (
         F.when(F.col(KEY).isNull(), F.lit("null_key"))
         .when(F.col("usable").isNull(), F.lit("no_lookup_row"))

@@ -185,21 +185,23 @@ def approx_value_quantiles_by_status(spark: SparkSession, tables_dir: str) -> Da
 
 
 def sampled_totals_estimate(
-    spark: SparkSession, tables_dir: str, fraction: float = 0.1, min_files_per_draw: int = 20
+    spark: SparkSession, tables_dir: str, fraction: float = 0.1, unit: str = "row"
 ) -> DataFrame:
     """The totals report estimated from a ``fraction`` sample of the invoice feed.
 
-    When the feed is stored in enough files (at least ``min_files_per_draw`` expected
-    in the sample), whole files are sampled and the rest are never read, so the
-    answer costs about ``fraction`` of a full scan; otherwise rows are sampled.
-    Estimates come with standard errors (see ``approx.sampled_totals_estimate``).
+    ``unit="row"`` samples invoice rows. ``unit="file"`` samples whole files and
+    never reads the others, so it costs about ``fraction`` of a full scan; use it on
+    a feed of many files. Estimates come with standard errors (see
+    ``approx.sampled_totals_estimate``).
     """
-    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/ledger_invoices.parquet")
+    if unit not in ("row", "file"):
+        raise ValueError(f"unit must be 'row' or 'file', not {unit!r}")
     tiers = counterparty_tiers(spark, tables_dir)
-    if len(table.inputFiles()) * fraction >= min_files_per_draw:
-        sample = approx.sample_files(table, fraction).select(*INVOICE_COLUMNS, "_unit")
-        return approx.sampled_totals_estimate(sample, tiers, fraction=fraction, unit="_unit")
-    return approx.sampled_totals_estimate(ledger_invoices(spark, tables_dir), tiers, fraction=fraction)
+    if unit == "row":
+        return approx.sampled_totals_estimate(ledger_invoices(spark, tables_dir), tiers, fraction=fraction)
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/ledger_invoices.parquet")
+    sample = approx.sample_files(table, fraction).select(*INVOICE_COLUMNS, "_unit")
+    return approx.sampled_totals_estimate(sample, tiers, fraction=fraction, unit="_unit")
 
 
 def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,3 +85,30 @@ def test_file_sampling_reads_a_fraction_and_estimates_without_bias(spark, tables
     got = {(r.legal_entity, r.counterparty, r.tier): r.arap_value for r in full.collect()}
     want = {(r.legal_entity, r.counterparty, r.tier): r.arap_value for r in exact.collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in got)
+
+
+def test_stated_error_matches_the_scatter_of_the_estimates(spark):
+    # 1,500 made-up entities with the same invoices: their estimates scatter as one
+    # entity's would over as many samples. K1 has two tiers, so its invoices count twice.
+    rows = spark.range(1500 * 40).selectExpr(
+        "id AS invoice_id", "concat('E', id % 1500) AS legal_entity", "'K1' AS counter_party",
+        "1L AS rating", "'ARAP' AS status", "100 + floor(id / 1500) * 10 AS value",
+    )
+    tiers = spark.createDataFrame([("K1", 1, 1), ("K1", 2, 2)], "counter_party string, tier long, line_no long")
+    exact = 2 * sum(100 + 10 * i for i in range(40))
+    est = approx.sampled_totals_estimate(rows, tiers, fraction=0.3).where("grouping_set = 1")
+    scatter, stated, sampled = est.agg(
+        F.sqrt(F.avg((F.col("arap_value") - exact) ** 2)), F.sqrt(F.avg(F.col("arap_stderr") ** 2)), F.sum("sampled_rows")
+    ).collect()[0]
+    assert abs(scatter / stated - 1) < 0.1
+    assert abs(sampled / (1500 * 40 * 0.3) - 1) < 0.05
+
+
+def test_sampling_unit_is_the_callers_choice(spark, tables_small):
+    from subtotals.plans import feed
+
+    for unit, name in (("row", "row"), ("file", "cluster")):
+        est = feed.sampled_totals_estimate(spark, tables_small, fraction=1.0, unit=unit)
+        assert {r.sampling_unit for r in est.select("sampling_unit").distinct().collect()} == {name}
+    with pytest.raises(ValueError):
+        feed.sampled_totals_estimate(spark, tables_small, unit="table")
