@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtotals.schema import INVOICE_COLUMNS
-
 
 def deduplicated_invoices(invoices: DataFrame) -> DataFrame:
     """Each distinct row once, comparing every column (nulls equal, text exact)."""
@@ -65,8 +63,3 @@ def restated_invoices(invoices: DataFrame) -> DataFrame:
         (F.col("last.value") - F.col("first.value")).alias("value_change"),
         (~F.col("first.status").eqNullSafe(F.col("last.status"))).alias("status_changed"),
     )
-
-
-def invoice_columns(df: DataFrame) -> DataFrame:
-    """The invoice columns of ``df`` in feed order."""
-    return df.select(*INVOICE_COLUMNS)

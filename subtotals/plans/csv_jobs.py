@@ -1,28 +1,33 @@
 """Jobs over delivered CSV files: typed records, quarantine, audit, upserts, reports.
 
 ``csv_extracts`` holds one row per delivered file with its whole text. The jobs
-parse every file with ``sources.csv_text`` (JVM-side, one task per file row) and
-build the invoice reports from the good records. Jobs that write files take an
-output folder; their ``(spark, tables_dir)`` forms write under the session's
-checkpoint folder. A rerun replaces the report files in place; the stored upsert
-tables are built fresh for each run.
+parse each file once with ``sources.csv_text`` (in the JVM, by the task that reads
+its row) and store good records beside a quarantine of the bad ones. The reports read
+the stored records. Jobs that write take an output folder; their
+``(spark, tables_dir)`` forms write under the session's checkpoint folder. A rerun
+replaces what the last one shows. The upserts keep a stored table and apply each
+delivered file once.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subtotals.config import checkpoint_root, output_dir, work_dir
 from subtotals.operators import aggregates, grouping
-from subtotals.plans.outputs import write_both_reports
 from subtotals.operators.upsert import latest_per_key
-from subtotals.plans.refresh import quarter_of
+from subtotals.plans.outputs import write_both_reports
+from subtotals.plans.refresh import arrivals_by_quarter
 from subtotals.sources import csv_text
-from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
-from subtotals.sources.report_files import write_report_csv, write_run_table
+from subtotals.sources.csv_text import INVOICE_LAYOUT, LAYOUTS, TIER_LAYOUT
+from subtotals.sources.report_files import write_report_csv
 from subtotals.sources.tables import csv_extracts
+from subtotals.streaming.batch_tables import BatchTables
+from subtotals.streaming.csv_ingest import parsed_once
 from subtotals.streaming.incremental import MergeStore
 
 FILE_ORDER = ("received_at", "extract_id", "record_no")
@@ -43,25 +48,45 @@ def parsed_tiers(files: DataFrame, keep=("extract_id",)) -> DataFrame:
     return csv_text.parse_files(files.where(F.col("kind") == TIER_LAYOUT.kind), TIER_LAYOUT, keep)
 
 
+def store_records(files: DataFrame, out_dir: str, layouts, keep=("extract_id",)) -> dict[str, DataFrame]:
+    """Parse the files of each layout and store their good and bad records.
+
+    The tables ``<kind>`` and ``<kind>_rejects`` under ``out_dir`` become visible
+    together and replace those of an earlier run. Returns them as stored, by name.
+    """
+    spark = files.sparkSession
+    tables = BatchTables(out_dir)
+    found = {}
+    with ExitStack() as stack:
+        for layout in layouts:
+            good, rejected = stack.enter_context(parsed_once(files, layout, keep))
+            found |= {layout.kind: good, f"{layout.kind}_rejects": rejected}
+        tables.replace(spark, found)
+    return {name: tables.read(spark, name, rows.schema) for name, rows in found.items()}
+
+
 def csv_invoice_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good invoice records of all invoice files as typed rows."""
-    parsed = parsed_invoices(csv_extracts(spark, tables_dir))
-    return csv_text.good_records(parsed, INVOICE_LAYOUT)
+    """Store the records of all invoice files; return the table of good, typed ones."""
+    out = output_dir(spark, "csv_invoice_records")
+    return store_records(csv_extracts(spark, tables_dir), out, [INVOICE_LAYOUT])["invoices"]
 
 
 def csv_invoice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bad invoice records with the reason and raw text."""
-    return csv_text.rejected_records(parsed_invoices(csv_extracts(spark, tables_dir)))
+    """Store the records of all invoice files; return the quarantine with reason and raw text."""
+    out = output_dir(spark, "csv_invoice_rejects")
+    return store_records(csv_extracts(spark, tables_dir), out, [INVOICE_LAYOUT])["invoices_rejects"]
 
 
 def csv_tier_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good tier records of all tier files as typed rows."""
-    return csv_text.good_records(parsed_tiers(csv_extracts(spark, tables_dir)), TIER_LAYOUT)
+    """Store the records of all tier files; return the table of good, typed ones."""
+    out = output_dir(spark, "csv_tier_records")
+    return store_records(csv_extracts(spark, tables_dir), out, [TIER_LAYOUT])["tiers"]
 
 
 def csv_tier_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bad tier records with the reason and raw text."""
-    return csv_text.rejected_records(parsed_tiers(csv_extracts(spark, tables_dir)))
+    """Store the records of all tier files; return the quarantine with reason and raw text."""
+    out = output_dir(spark, "csv_tier_rejects")
+    return store_records(csv_extracts(spark, tables_dir), out, [TIER_LAYOUT])["tiers_rejects"]
 
 
 def csv_extract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,28 +94,14 @@ def csv_extract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_text.file_summary(csv_extracts(spark, tables_dir))
 
 
-def parse_once(parsed: DataFrame) -> DataFrame:
-    """Cut the lineage of parsed records, so the quarantine write and the reports that
-    follow read the parsed rows instead of parsing every file again."""
-    checkpoint_root(parsed.sparkSession)
-    return parsed.checkpoint(eager=True)
-
-
 def ingest_files(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse invoice and tier files, write the quarantine table, return the good records.
+    """Store the records of invoice and tier files; return the good ones of each.
 
-    Bad records of both kinds go to a new folder under ``<out_dir>/rejects`` (Parquet,
-    one folder per run) with their file id, position, reason and raw text. The good
-    records are returned lazily, keeping ``received_at`` for file-order rules.
+    Bad records of both kinds stay under ``<out_dir>/records`` with their file id,
+    position, reason and raw text. All keep ``received_at`` for file-order rules.
     """
-    keep = ("extract_id", "received_at")
-    inv = parse_once(parsed_invoices(files, keep))
-    tiers = parse_once(parsed_tiers(files, keep))
-    rejects = csv_text.rejected_records(inv, keep).withColumn("kind", F.lit(INVOICE_LAYOUT.kind)).unionByName(
-        csv_text.rejected_records(tiers, keep).withColumn("kind", F.lit(TIER_LAYOUT.kind))
-    )
-    write_run_table(rejects, f"{out_dir}/rejects")
-    return csv_text.good_records(inv, INVOICE_LAYOUT, keep), csv_text.good_records(tiers, TIER_LAYOUT, keep)
+    stored = store_records(files, f"{out_dir}/records", LAYOUTS.values(), ("extract_id", "received_at"))
+    return stored["invoices"], stored["tiers"]
 
 
 def detail_report_job(files: DataFrame, out_dir: str) -> DataFrame:
@@ -143,96 +154,52 @@ def reports_job(files: DataFrame, out_dir: str, first_match: bool = False) -> Da
     return write_both_reports(aggregates.detail_report(invoices, tiers), out_dir)
 
 
-def _good_keyed(parsed: DataFrame, layout, key: str) -> DataFrame:
-    keep = ("extract_id", "received_at")
-    return csv_text.good_records(parsed, layout, keep).where(F.col(key).isNotNull())
+# The column that keys the stored table of each kind of file.
+UPSERT_KEYS = {INVOICE_LAYOUT.kind: "invoice_id", TIER_LAYOUT.kind: "counter_party"}
 
 
-def current_tier_lookup(files: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The tier lookup maintained from tier files: the latest record per counterparty wins.
+def upsert_store(spark: SparkSession, path: str, kind: str) -> MergeStore:
+    """The stored keyed table that delivered files of ``kind`` are merged into.
 
-    Records apply in file order (received_at, extract_id) then record order; a good
-    record with a non-null key sets the key's tier, null included. ``latest_per_key``
-    keeps the record with the greatest position per key, so applying a file again
-    changes nothing. Bad records go to the quarantine table when ``out_dir`` is given.
+    Per key, the record latest in file order (received_at, extract_id, record_no)
+    wins, whichever step brought it, so the table does not depend on how files are
+    grouped into steps.
     """
-    keep = ("extract_id", "received_at")
-    parsed = parsed_tiers(files, keep)
-    if out_dir is not None:
-        parsed = parse_once(parsed)
-        write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
-    latest = latest_per_key(_good_keyed(parsed, TIER_LAYOUT, "counter_party"), ["counter_party"], file_order())
-    return latest.select("counter_party", "tier", "extract_id", "record_no")
-
-
-def invoice_upsert(files: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Invoice files loaded into a table keyed by invoice_id; later deliveries win."""
-    keep = ("extract_id", "received_at")
-    parsed = parsed_invoices(files, keep)
-    if out_dir is not None:
-        parsed = parse_once(parsed)
-        write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
-    latest = latest_per_key(_good_keyed(parsed, INVOICE_LAYOUT, "invoice_id"), ["invoice_id"], file_order())
-    return latest.select(*INVOICE_LAYOUT.order, "extract_id", "record_no")
-
-
-UPSERT_LAYOUTS = {
-    "invoices": (INVOICE_LAYOUT, "invoice_id"),
-    "tiers": (TIER_LAYOUT, "counter_party"),
-}
-
-
-def upsert_store(spark: SparkSession, path: str, kind: str) -> MergeStore:
-    """The stored keyed table that delivered files of ``kind`` are merged into."""
-    layout, _ = UPSERT_LAYOUTS[kind]
     schema = T.StructType(
         [
-            *[T.StructField(c, T.LongType() if c in layout.integer_columns else T.StringType()) for c in layout.order],
+            *LAYOUTS[kind].fields,
             T.StructField("extract_id", T.LongType()),
             T.StructField("record_no", T.LongType()),
             T.StructField("received_at", T.TimestampType()),
         ]
     )
-    return MergeStore(spark, path, schema)
+    return MergeStore(spark, path, schema, lambda rows: latest_per_key(rows, [UPSERT_KEYS[kind]], file_order()))
 
 
-def merge_files(store: MergeStore, files: DataFrame, kind: str, out_dir: str | None = None) -> DataFrame:
+def merge_files(store: MergeStore, files: DataFrame, kind: str) -> None:
     """Merge the delivered files of ``kind`` not merged yet into ``store``, once each.
 
-    The batch key is the file's ``extract_id``. Good records with a key are
-    upserted: per key, the record latest in file order (received_at, extract_id,
-    record_no) wins, whichever step brought it, so the stored table does not depend
-    on how files are grouped into steps. Bad records of the merged files go to the
-    run's quarantine folder under ``out_dir``.
+    The batch key is the file's ``extract_id``. Good records with a key are upserted.
+    Bad records go to the store's table ``rejects`` under the same commit, so a step
+    that is repeated after a stop quarantines them once.
     """
-    layout, key = UPSERT_LAYOUTS[kind]
     of_kind = files.where(F.col("kind") == kind)
+    with ExitStack() as stack:
 
-    def update(pending: DataFrame) -> DataFrame:
-        chosen = of_kind.join(pending, of_kind["extract_id"].cast("string") == pending["batch_key"], "left_semi")
-        keep = ("extract_id", "received_at")
-        parsed = csv_text.parse_files(chosen, layout, keep)
-        if out_dir is not None:
-            parsed = parse_once(parsed)
-            write_run_table(csv_text.rejected_records(parsed, keep), f"{out_dir}/rejects")
-        return _good_keyed(parsed, layout, key)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new.select(*stored.columns)), [key], file_order())
+        def build(pending: DataFrame) -> dict[str, DataFrame]:
+            chosen = of_kind.join(pending, of_kind["extract_id"].cast("string") == pending["batch_key"], "left_semi")
+            good, rejected = stack.enter_context(parsed_once(chosen, LAYOUTS[kind], ("extract_id", "received_at")))
+            return {"rows": store.fold(good.where(F.col(UPSERT_KEYS[kind]).isNotNull())), "rejects": rejected}
 
-    return store.merge_batches(of_kind.select(F.col("extract_id").alias("batch_key")), update, combine)
+        store.merge_batches(of_kind.select(F.col("extract_id").alias("batch_key")), build)
 
 
-def _apply_by_quarter(spark: SparkSession, files: DataFrame, kind: str, name: str) -> MergeStore:
-    root = work_dir(spark, name)
-    store = upsert_store(spark, f"{root}/table", kind)
-    tagged = files.where(F.col("kind") == kind).withColumn("_quarter", quarter_of(F.col("received_at")))
-    quarters = [r._quarter for r in tagged.select("_quarter").distinct().orderBy("_quarter").collect()]
-    for q in quarters:
-        merge_files(store, tagged.where(F.col("_quarter") == q).drop("_quarter"), kind, root)
-    if quarters:
-        merge_files(store, tagged.where(F.col("_quarter") == quarters[0]).drop("_quarter"), kind, root)
-    return store
+def _merge_delivered(spark: SparkSession, tables_dir: str, kind: str, path: str) -> DataFrame:
+    store = upsert_store(spark, path, kind)
+    files = csv_extracts(spark, tables_dir)
+    for delivered in arrivals_by_quarter(files.where(F.col("kind") == kind)):
+        merge_files(store, delivered, kind)
+    return store.current().select(*LAYOUTS[kind].order, "extract_id", "record_no")
 
 
 def csv_detail_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,23 +219,19 @@ def csv_first_match_reports_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def current_tier_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tier lookup maintained from the delivered tier files of ``tables_dir``.
+def current_tier_lookup(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """The tier lookup maintained from delivered tier files: the latest record per key wins.
 
-    Files merge into a fresh stored lookup in delivery order, one calendar quarter
-    of files per step, each file once; the first quarter is then offered again,
-    which changes nothing.
+    A good record with a non-null counterparty sets its tier, null included. Files
+    merge in delivery order, one calendar quarter per step, each file once. Name a
+    ``store_path`` to keep the table and merge only new files next time.
     """
-    store = _apply_by_quarter(spark, csv_extracts(spark, tables_dir), "tiers", "current_tier_lookup")
-    return store.current().select("counter_party", "tier", "extract_id", "record_no")
+    return _merge_delivered(spark, tables_dir, "tiers", store_path or work_dir(spark, "current_tier_lookup"))
 
 
-def csv_invoice_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoice table loaded from the delivered invoice files of ``tables_dir``.
+def csv_invoice_upsert(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """The invoice table keyed by invoice_id, loaded from delivered files; later ones win.
 
-    Files merge into a fresh stored table keyed by invoice_id in delivery order, one
-    calendar quarter of files per step, each file once; the first quarter is then
-    offered again, which changes nothing.
+    Files merge as in ``current_tier_lookup``.
     """
-    store = _apply_by_quarter(spark, csv_extracts(spark, tables_dir), "invoices", "csv_invoice_upsert")
-    return store.current().select(*INVOICE_LAYOUT.order, "extract_id", "record_no")
+    return _merge_delivered(spark, tables_dir, "invoices", store_path or work_dir(spark, "csv_invoice_upsert"))

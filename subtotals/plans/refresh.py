@@ -1,43 +1,76 @@
-"""Stored tables refreshed batch by batch: the detail report and the CSV upserts."""
+"""Stored tables refreshed from the feed, and the periods such refreshes use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtotals.config import work_dir
 from subtotals.functions.dates import utc_date
+from subtotals.operators.dedup import current_invoices
+from subtotals.schema import LEDGER_INVOICES_SCHEMA
 from subtotals.sources.tables import counterparty_tiers, ledger_invoices
-from subtotals.streaming.incremental import DetailStore
+from subtotals.streaming.incremental import DetailStore, MergeStore
+
+
+def received_date() -> Column:
+    """The UTC date a feed row arrived, as the key of its batch."""
+    return F.coalesce(utc_date(F.col("received_at")).cast("string"), F.lit("unknown"))
 
 
-def quarter_of(ts) -> F.Column:
-    """Calendar quarter number of a timestamp (year * 4 + quarter index), in UTC."""
-    day = utc_date(ts)
-    return F.year(day) * 4 + F.floor((F.month(day) - 1) / 3)
+def arrivals_by_quarter(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df`` per UTC calendar quarter of ``received_at``, oldest first.
+
+    Each part is a filter on a literal time range, which reaches the file scan, so
+    walking through the quarters reads each row group about once. Rows without an
+    arrival time come first.
+    """
+    day = utc_date(F.col("received_at"))
+    first, last, missing = df.agg(F.min(day), F.max(day), F.count_if(F.col("received_at").isNull())).collect()[0]
+    if missing:
+        yield df.where(F.col("received_at").isNull())
+    if first is None:
+        return
+    start = dt.date(first.year, (first.month - 1) // 3 * 3 + 1, 1)
+    while start <= last:
+        end = dt.date(start.year + start.month // 10, (start.month + 2) % 12 + 1, 1)
+        lower, upper = (F.lit(f"{d.isoformat()}T00:00:00Z").cast("timestamp") for d in (start, end))
+        yield df.where((F.col("received_at") >= lower) & (F.col("received_at") < upper))
+        start = end
 
 
 def incremental_detail_merge(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Refresh a stored detail report from the feed, one batch per UTC received date.
 
-    Batches merge in date order. Each merge step folds the pending dates of one
-    calendar quarter, and every date is logged as its own batch. Afterwards the
-    first quarter's batches are offered again, which the log turns into a no-op.
-    Returns the stored table, which equals the detail report over the feed. Only
-    the list of quarters reaches the driver.
+    Batches merge in date order, the pending dates of one calendar quarter per step,
+    and every date is stored as its own batch. With a ``store_path`` kept between
+    runs only new dates are merged; run it on complete days. Returns the stored
+    table, which equals the detail report over the feed.
     """
     store = DetailStore(spark, store_path or work_dir(spark, "incremental_detail_merge"))
-    inv = ledger_invoices(spark, tables_dir).withColumns(
-        {"batch_date": utc_date(F.col("received_at")).cast("string"), "_quarter": quarter_of(F.col("received_at"))}
-    )
     tiers = counterparty_tiers(spark, tables_dir)
-    quarters = [r._quarter for r in inv.select("_quarter").distinct().orderBy("_quarter").collect()]
+    for rows in arrivals_by_quarter(ledger_invoices(spark, tables_dir)):
+        dated = rows.withColumn("batch_date", received_date())
+        store.merge(dated, tiers, "batch_date", dated.select(F.col("batch_date").alias("batch_key")))
+    return store.current()
+
+
+def current_invoice_table(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the feed into a table of one row per invoice: its highest revision.
+
+    The dates not merged yet go in as one step, which keeps the latest revision of
+    each invoice among them. With a ``store_path`` kept between runs only new dates
+    are read and merged; run it on complete days.
+    """
+    path = store_path or work_dir(spark, "current_invoices")
+    store = MergeStore(spark, path, LEDGER_INVOICES_SCHEMA, current_invoices)
+    feed = ledger_invoices(spark, tables_dir)
 
-    def dates_of(q):
-        return inv.where(F.col("_quarter") == q).select(F.col("batch_date").alias("batch_key")).distinct()
+    def build(pending: DataFrame) -> dict[str, DataFrame]:
+        return {"rows": current_invoices(feed.join(pending, received_date() == pending["batch_key"], "left_semi"))}
 
-    for q in quarters:
-        store.merge(inv, tiers, "batch_date", dates_of(q))
-    if quarters:
-        store.merge(inv, tiers, "batch_date", dates_of(quarters[0]))
+    store.merge_batches(feed.select(received_date().alias("batch_key")), build)
     return store.current()

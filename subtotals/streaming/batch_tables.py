@@ -1,0 +1,110 @@
+"""Tables that grow batch by batch, each batch becoming visible exactly once.
+
+A batch may run again after a stop. Each attempt writes its rows to fresh folders,
+``<root>/<table>/<attempt>``, and then publishes one small file,
+``<root>/commits/<name>.json``, that names the attempt. The file is written aside and
+renamed into place, so a commit is there in full or not at all:
+
+- stopped before the rename: the attempt is never read, and the batch runs again;
+- stopped after it: the batch is found committed and is skipped.
+
+Everything a batch writes (rows, quarantined records, the list of delivered files it
+covers) shares that one commit. Readers fold the batches: the highest revision per
+invoice, or the maximum of maxima and the sum of sums. No stored row is rewritten
+when a batch arrives. ``compact`` folds the batches so far into one, which later
+reads use instead. Nothing is deleted, so a running reader keeps its files.
+
+The commits hold one line per batch; that list alone is read on the driver.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import types as T
+
+from subtotals.sources.storage import create_file, move_file, path_exists
+
+_COMMIT_SCHEMA = "attempt string, replaces array<string>"
+
+
+@dataclass(frozen=True)
+class BatchTables:
+    """One or more Parquet tables under ``root`` that share their commits."""
+
+    root: str
+
+    def _commit_file(self, name: str) -> str:
+        return f"{self.root}/commits/{name}.json"
+
+    def commits(self, spark: SparkSession) -> list[Row]:
+        """One row per committed batch: its attempt and the attempts it replaces."""
+        folder = f"{self.root}/commits"
+        if not path_exists(spark, folder):
+            return []
+        return spark.read.schema(_COMMIT_SCHEMA).json(folder).collect()
+
+    def is_committed(self, spark: SparkSession, name: str) -> bool:
+        return path_exists(spark, self._commit_file(name))
+
+    def write_data(self, tables: dict[str, DataFrame]) -> str:
+        """Write the rows of one attempt, not visible yet; return the attempt."""
+        attempt = uuid.uuid4().hex
+        for table, rows in tables.items():
+            rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/{attempt}")
+        return attempt
+
+    def publish(self, spark: SparkSession, name: str, attempt: str, replaces=()) -> None:
+        """Make an attempt visible as the batch ``name``; fails if that batch is committed."""
+        staged = f"{self.root}/_staged/{attempt}.json"
+        create_file(spark, staged, json.dumps({"attempt": attempt, "replaces": list(replaces)}))
+        move_file(spark, staged, self._commit_file(name))
+
+    def write(self, spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> None:
+        """Write and commit the batch ``name`` unless it is committed already."""
+        if not self.is_committed(spark, name):
+            self.publish(spark, name, self.write_data(tables))
+
+    def next_name(self, commits: list[Row]) -> str:
+        """The batch name after ``commits``. Of two writers that saw the same commits
+        one publishes it; the other fails and can start again."""
+        return f"step-{len(commits)}"
+
+    def replace(self, spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+        """Make ``tables`` the whole content, in place of every batch so far."""
+        commits = self.commits(spark)
+        attempt = self.write_data(tables)
+        self.publish(spark, self.next_name(commits), attempt, _live(commits))
+
+    def compact(self, spark: SparkSession, folds: dict[str, tuple[T.StructType, Callable]]) -> None:
+        """Fold the batches committed so far into one.
+
+        ``folds`` gives, for every table, its schema and the function that folds its
+        rows. Batches committed meanwhile are kept beside the folded one. Run one
+        compaction at a time.
+        """
+        commits = self.commits(spark)
+        live = _live(commits)
+        if len(live) < 2:
+            return
+        folded = {t: fold(self._read(spark, t, schema, live)) for t, (schema, fold) in folds.items()}
+        self.publish(spark, self.next_name(commits), self.write_data(folded), live)
+
+    def read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+        """Every committed row of ``table``."""
+        return self._read(spark, table, schema, _live(self.commits(spark)))
+
+    def _read(self, spark, table, schema, attempts) -> DataFrame:
+        if not attempts:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{a}" for a in attempts])
+
+
+def _live(commits: list[Row]) -> list[str]:
+    """Attempts that no later commit replaces."""
+    replaced = {a for c in commits for a in c.replaces or ()}
+    return sorted(c.attempt for c in commits if c.attempt not in replaced)

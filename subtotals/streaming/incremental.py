@@ -1,28 +1,15 @@
 """Stored tables refreshed batch by batch instead of recomputed.
 
-A ``MergeStore`` holds one table and a log of the batches merged into it. A merge
-step takes the pending batches (those not in the log yet), builds their update with
-Spark, folds it into the stored table with a merge function, and writes the
-result as a new version. The merge functions used here are associative and
-idempotent per batch, so several pending batches can fold in one step.
-
-Layout under the store path:
-
-- ``versions/<n>-<token>``: the stored table after step ``n`` (Parquet);
-- ``log/<n>-<token>``: the batch keys that step ``n`` merged, with its version folder.
-
-A step writes its version folder first and its log entry last. Readers follow the
-log only, so a step stopped half-way is invisible and is simply redone. A batch key
-already in the log is never merged again, so re-running a merged batch changes
-nothing. No earlier version is deleted.
-
-``DetailStore`` keeps a detail report (maximum of maxima, sums of sums). The CSV
-jobs use ``MergeStore`` for the keyed upserts of delivered files.
+A ``MergeStore`` keeps what each merged batch adds to a table, and in the same commit
+the keys of those batches. A merge step takes the batches that are not stored yet,
+builds their rows with Spark and appends them; the table is the fold of all stored
+rows. Merging a batch again changes nothing, and a step that stopped half-way leaves
+no trace (see ``batch_tables``). ``DetailStore`` keeps a detail report; the CSV jobs
+use ``MergeStore`` for the keyed upserts of delivered files.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,114 +20,77 @@ from subtotals.config import checkpoint_root
 from subtotals.functions.measures import merged_measures
 from subtotals.operators.aggregates import detail_report
 from subtotals.schema import DETAIL_SCHEMA
+from subtotals.streaming.batch_tables import BatchTables
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_key", T.StringType()),
-        T.StructField("step", T.LongType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
+_KEYS_SCHEMA = T.StructType([T.StructField("batch_key", T.StringType())])
 
 
-def merge_detail(stored: DataFrame, update: DataFrame) -> DataFrame:
-    """Fold one detail report into another: max of maxima, sums of sums, new keys added."""
-    keys = ["legal_entity", "counterparty", "tier"]
-    return stored.unionByName(update).groupBy(*keys).agg(*merged_measures())
+def fold_detail(rows: DataFrame, keys=("legal_entity", "counterparty", "tier")) -> DataFrame:
+    """Fold stored detail rows: maximum of maxima and sum of sums per key."""
+    return rows.groupBy(*keys).agg(*merged_measures())
 
 
 class MergeStore:
-    """A table stored at ``path`` with ``schema`` and a log of the merged batches.
-
-    The log is a Parquet table read by Spark: pending batches are found with an
-    anti join, never by listing every merged key on the driver. Only the latest
-    step number and its version folder are brought back.
-    """
+    """A table under ``path`` that is the ``fold`` of the rows its batches brought."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.tables = BatchTables(path.rstrip("/"))
         self.schema = schema
-
-    def _has_log(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        log_path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/log")
-        return log_path.getFileSystem(conf).exists(log_path)
-
-    def log(self) -> DataFrame:
-        """One row per merged batch: its key, the step that merged it and that step's version."""
-        if not self._has_log():
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
-            f"{self.path}/log"
-        )
+        self.fold = fold
 
     def merged_batches(self) -> DataFrame:
         """Keys of the batches already merged."""
-        return self.log().select("batch_key")
-
-    def _latest(self):
-        top = self.log().orderBy(F.col("step").desc()).select("step", "version").limit(1).collect()
-        return (top[0].step, top[0].version) if top else (0, None)
+        return self.tables.read(self.spark, "batches", _KEYS_SCHEMA)
 
     def current(self) -> DataFrame:
         """The stored table (empty before the first merge)."""
-        return self._version(self._latest()[1])
-
-    def _version(self, version: str | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{version}")
+        return self.fold(self.tables.read(self.spark, "rows", self.schema)).select(*self.schema.fieldNames())
 
     def merge_batches(
-        self,
-        batch_keys: DataFrame,
-        build_update: Callable[[DataFrame], DataFrame],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
+        self, batch_keys: DataFrame, build_tables: Callable[[DataFrame], dict[str, DataFrame]]
+    ) -> None:
         """Merge the batches in ``batch_keys`` (column ``batch_key``) not merged yet.
 
-        ``build_update(pending)`` returns the update of the pending batches (given as
-        a DataFrame of ``batch_key``) and ``combine(stored, update)`` the new stored
-        table. Returns the stored table.
+        ``build_tables(pending)`` gets those keys and returns the new ``rows``, and any
+        further tables to store with them. Merge a batch once it is complete: rows
+        that reach an already merged batch later are not looked for. Of two merges
+        at once, one fails and can be repeated.
         """
+        commits = self.tables.commits(self.spark)
         keys = batch_keys.select(F.col("batch_key").cast("string").alias("batch_key")).distinct()
         checkpoint_root(self.spark)
-        # Fixed once: the update and the log entries must name the same batches.
+        # Fixed once: the rows and the stored keys must come from the same batches.
         pending = keys.join(self.merged_batches(), "batch_key", "left_anti").checkpoint(eager=True)
-        step, latest = self._latest()
         if pending.isEmpty():
-            return self._version(latest)
-        merged = combine(self._version(latest), build_update(pending))
-        version = f"{step + 1}-{uuid.uuid4().hex}"
-        merged.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.path}/versions/{version}"
-        )
-        entries = pending.select("batch_key", F.lit(step + 1).cast("long").alias("step"), F.lit(version).alias("version"))
-        entries.write.mode("errorifexists").parquet(f"{self.path}/log/{version}")
-        return self._version(version)
+            return
+        attempt = self.tables.write_data({**build_tables(pending), "batches": pending})
+        self.tables.publish(self.spark, self.tables.next_name(commits), attempt)
 
 
 class DetailStore(MergeStore):
     """A detail report stored at ``path``, refreshed from batches of invoice rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, DETAIL_SCHEMA)
+        super().__init__(spark, path, DETAIL_SCHEMA, fold_detail)
 
-    def merge(self, invoices: DataFrame, tiers: DataFrame, batch_col: str, batch_keys) -> DataFrame:
-        """Merge the batches ``batch_keys`` of ``invoices`` not merged yet; return the store.
+    def merge(self, invoices: DataFrame, tiers: DataFrame, batch_col: str, batch_keys) -> None:
+        """Merge the batches ``batch_keys`` of ``invoices`` not merged yet.
 
         ``invoices`` carries ``batch_col``; rows of other batches are ignored.
         ``batch_keys`` is a list of keys or a DataFrame with a ``batch_key`` column.
         """
         if not isinstance(batch_keys, DataFrame):
-            batch_keys = self.spark.createDataFrame([(str(k),) for k in batch_keys], "batch_key string")
+            batch_keys = self.spark.createDataFrame([(str(k),) for k in batch_keys], _KEYS_SCHEMA)
+
+        def build(pending):
+            rows = invoices.join(pending, F.col(batch_col).cast("string") == pending["batch_key"], "left_semi")
+            return {"rows": detail_report(rows, tiers)}
 
-        def update(pending):
-            rows = invoices.join(
-                pending, F.col(batch_col).cast("string") == pending["batch_key"], "left_semi"
-            )
-            return detail_report(rows, tiers)
+        self.merge_batches(batch_keys, build)
 
-        return self.merge_batches(batch_keys, update, merge_detail)
+    def compact(self) -> None:
+        """Fold the stored batches into one."""
+        self.tables.compact(
+            self.spark, {"rows": (self.schema, self.fold), "batches": (_KEYS_SCHEMA, DataFrame.distinct)}
+        )

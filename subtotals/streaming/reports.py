@@ -1,225 +1,119 @@
-"""Streaming versions of the reports, the current-invoice upsert and the exceptions feed.
+"""Streaming versions of the reports, the current-invoice table and the exceptions feed.
 
 Each ``start_*`` function takes a streaming DataFrame of invoice rows (for example
 ``spark.readStream.schema(LEDGER_INVOICES_SCHEMA).parquet(landing)``) and the static
-tier lookup, starts a query and returns it. Progress and aggregation state live in
-``checkpoint``, so a stopped query restarted on the same checkpoint resumes where it
-stopped: every row counts once. ``read_*`` functions give the maintained table.
-
-The lookup is joined per micro-batch, either to the arriving rows (a stream-static
-join; the planner broadcasts it only when its measured size allows) or, for the
-detail report, to the batch's updated aggregates. Aggregation state holds one row
-per report key, not per invoice.
+tier lookup, starts a query and returns it. The query turns each micro-batch into
+its part of the result with the same operators as the batch reports and commits that
+part exactly once (see ``batch_tables``); the matching ``read_*`` function folds the
+parts. So a stream keeps no state but its offsets in ``checkpoint``, and no late or
+future-dated row can push another one out. A query stopped at any point resumes
+where it stopped, every row counted once.
+
+Invoices are aggregated before they meet the lookup, so a counterparty holding a
+third of a batch sends one row per task. ``compact`` folds the parts stored so far.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from subtotals.functions.dates import utc_date
-from subtotals.functions.measures import merged_measures, report_measures
 from subtotals.operators import grouping
-from subtotals.operators.joins import KEY, lookup_key_status, usable_tiers
-from subtotals.schema import (
-    DETAIL_SCHEMA,
-    DIMENSIONS,
-    INVOICE_COLUMNS,
-    LEDGER_INVOICES_SCHEMA,
-    MEASURES,
-)
-from subtotals.streaming.changelog import BatchTable, ChangelogTable
-
-DETAIL_KEYS = ("legal_entity", "counterparty", "tier")
-
-
-def _start(df: DataFrame, table: ChangelogTable, checkpoint: str, name: str, trigger: dict | None):
-    writer = (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(table.write_batch)
-        .queryName(name)
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+from subtotals.operators.aggregates import detail_report
+from subtotals.operators.dedup import current_invoices
+from subtotals.operators.joins import unmatched_invoices
+from subtotals.schema import DETAIL_SCHEMA, INVOICE_COLUMNS, LEDGER_INVOICES_SCHEMA
+from subtotals.streaming.batch_tables import BatchTables
+from subtotals.streaming.incremental import fold_detail
 
+UNMATCHED_SCHEMA = T.StructType([*LEDGER_INVOICES_SCHEMA.fields, T.StructField("reason", T.StringType())])
+DAILY_SCHEMA = T.StructType([T.StructField("booking_date", T.DateType()), *DETAIL_SCHEMA.fields])
+_ARRIVALS_SCHEMA = T.StructType([T.StructField("received_through", T.TimestampType())])
 
-def _tiered(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
-    rows = invoices.where(F.col("legal_entity").isNotNull() & F.col(KEY).isNotNull())
-    return rows.join(usable_tiers(tiers), KEY, "inner").withColumnRenamed(KEY, "counterparty")
 
-
-def start_detail_report(
-    invoices: DataFrame, tiers: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+def start_batches(
+    stream: DataFrame,
+    build: Callable[[DataFrame], dict[str, DataFrame]],
+    table_path: str,
+    checkpoint: str,
+    name: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the detail report up to date in the changelog table at ``table_path``.
-
-    The stateful aggregation is by (legal_entity, counter_party) and combines
-    map-side within each micro-batch, so a counterparty holding a third of the rows
-    sends one row per task. Each micro-batch's updated pairs then meet the lookup
-    as an ordinary batch join of aggregated rows and roll up to
-    (legal_entity, counterparty, tier); a pair's state is its whole history, so the
-    rolled-up rows are complete values for their keys.
-    """
-    pairs = invoices.where(F.col("legal_entity").isNotNull() & F.col(KEY).isNotNull()).groupBy(
-        "legal_entity", KEY
-    ).agg(*report_measures())
-    lookup = usable_tiers(tiers)
-    table = ChangelogTable(table_path, DETAIL_KEYS)
+    """Store what ``build`` makes of each micro-batch, once per batch, under ``table_path``."""
+    tables = BatchTables(table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        detail = (
-            batch.join(lookup, KEY, "inner")
-            .groupBy("legal_entity", KEY, "tier")
-            .agg(*merged_measures())
-            .withColumnRenamed(KEY, "counterparty")
-            .select(*DETAIL_KEYS, *MEASURES)
-        )
-        table.write_batch(detail, batch_id)
+        tables.write(batch.sparkSession, f"batch-{batch_id}", build(batch))
 
     return (
-        pairs.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .queryName("detail_report")
+        .queryName(name)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def read_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
-    """The detail report as of the latest processed batch."""
-    return ChangelogTable(table_path, DETAIL_KEYS).current(spark, DETAIL_SCHEMA)
-
-
-_TOTALS_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField("legal_entity", T.StringType()),
-        T.StructField("counterparty", T.StringType()),
-        T.StructField("tier", T.LongType()),
-        T.StructField("_gid", T.LongType()),
-        T.StructField("max_rating", T.LongType()),
-        T.StructField("arap_value", T.LongType()),
-        T.StructField("accr_value", T.LongType()),
-    ]
-)
-_TOTALS_KEYS = ("_gid", "legal_entity", "counterparty", "tier")
-
-
-def start_totals_report(
+def start_detail_report(
     invoices: DataFrame, tiers: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the totals report up to date; the changelog holds raw keys and grouping ids.
+    """Store the detail report of each micro-batch; the totals are read from it too."""
+    return start_batches(
+        invoices, lambda batch: {"rows": detail_report(batch, tiers)}, table_path, checkpoint, "detail_report", trigger
+    )
 
-    Max of maxima and sum of sums equal the max and sums over the joined rows, so
-    the grouping sets aggregate the joined stream directly in one stateful
-    operator. Rows are stored unlabelled, so a real ``Total`` value cannot collide
-    with a subtotal key; ``read_totals_report`` labels them.
-    """
-    raw = grouping.grouping_sets_measures(_tiered(invoices, tiers), measures=report_measures())
-    raw = raw.select(*DIMENSIONS, F.col(grouping.GID).cast("long").alias("_gid"), *MEASURES)
-    return _start(raw, ChangelogTable(table_path, _TOTALS_KEYS), checkpoint, "totals_report", trigger)
+
+def read_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
+    """The detail report as of the latest processed batch."""
+    return fold_detail(BatchTables(table_path).read(spark, "rows", DETAIL_SCHEMA))
 
 
 def read_totals_report(spark: SparkSession, table_path: str) -> DataFrame:
-    """The labelled totals report as of the latest processed batch."""
-    raw = ChangelogTable(table_path, _TOTALS_KEYS).current(spark, _TOTALS_RAW_SCHEMA)
-    return grouping.label_totals(raw).select(*DIMENSIONS, *MEASURES)
+    """The labelled totals report over the detail stored by ``start_detail_report``.
+
+    Maxima of maxima and sums of sums do not depend on how rows were batched, so the
+    parts go straight into the grouping sets.
+    """
+    return grouping.totals_report(BatchTables(table_path).read(spark, "rows", DETAIL_SCHEMA))
 
 
 def start_current_invoices(
     invoices: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert arriving rows into a current-invoice table keyed by invoice_id.
-
-    The state keeps, per invoice, the row of the highest revision seen; a lower
-    revision arriving later or a redelivered copy leaves it unchanged.
-    """
-    latest = invoices.groupBy("invoice_id").agg(
-        F.max_by(F.struct(*INVOICE_COLUMNS), F.col("revision")).alias("_row")
-    ).select("_row.*")
-    return _start(latest, ChangelogTable(table_path, ("invoice_id",)), checkpoint, "current_invoices", trigger)
+    """Store the highest revision of each invoice in a micro-batch."""
+    return start_batches(
+        invoices, lambda batch: {"rows": current_invoices(batch)}, table_path, checkpoint, "current_invoices", trigger
+    )
 
 
 def read_current_invoices(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-invoice table as of the latest processed batch."""
-    return ChangelogTable(table_path, ("invoice_id",)).current(spark, LEDGER_INVOICES_SCHEMA)
+    """One row per invoice: its highest revision as of the latest processed batch.
+
+    A lower revision or a redelivered copy that arrives later changes nothing.
+    """
+    return current_invoices(BatchTables(table_path).read(spark, "rows", LEDGER_INVOICES_SCHEMA))
 
 
 def start_unmatched_invoices(
     invoices: DataFrame, tiers: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append arriving rows that cannot be tiered, with the reason, to an exceptions table.
+    """Append arriving rows that cannot be tiered, with the reason, to an exceptions table."""
 
-    Stateless: each row meets the per-key lookup status (one row per key, so rows
-    never multiply) and the Parquet file sink commits each batch exactly once.
-    """
-    status = lookup_key_status(tiers)
-    reason = (
-        F.when(F.col(KEY).isNull(), F.lit("null_key"))
-        .when(F.col("usable").isNull(), F.lit("no_lookup_row"))
-        .otherwise(F.lit("null_tier"))
-    )
-    rows = (
-        invoices.join(status, KEY, "left")
-        .where(F.col("usable").isNull() | ~F.col("usable"))
-        .select(*INVOICE_COLUMNS, reason.alias("reason"))
-    )
-    writer = (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .queryName("unmatched_invoices")
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start()
+    def build(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"rows": unmatched_invoices(batch.select(*INVOICE_COLUMNS), tiers)}
 
+    return start_batches(invoices, build, table_path, checkpoint, "unmatched_invoices", trigger)
 
-def read_unmatched_invoices(spark: SparkSession, table_path: str) -> DataFrame:
-    """The exceptions table (only committed batches, through the sink's log)."""
-    return spark.read.parquet(table_path)
-
-
-_DAILY_SCHEMA = T.StructType([T.StructField("booking_date", T.DateType()), *DETAIL_SCHEMA.fields])
-_DAILY_KEYS = ("booking_date", *DETAIL_KEYS)
 
-
-def _daily_pairs(invoices: DataFrame, lateness: str) -> DataFrame:
-    on_time = invoices.where(
-        F.col("received_at") <= F.col("booked_at") + F.expr(f"INTERVAL {lateness}")
-    ).withWatermark("booked_at", lateness)
-    return (
-        on_time.where(F.col("legal_entity").isNotNull() & F.col(KEY).isNotNull())
-        .groupBy(F.window("booked_at", "1 day").alias("_day"), "legal_entity", KEY)
-        .agg(*report_measures())
-    )
-
-
-def _tier_daily(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
-    return (
-        pairs.join(lookup, KEY, "inner")
-        .groupBy(utc_date(F.col("_day.start")).alias("booking_date"), "legal_entity", KEY, "tier")
-        .agg(*merged_measures())
-        .withColumnRenamed(KEY, "counterparty")
-        .select("booking_date", *DETAIL_KEYS, *MEASURES)
-    )
-
-
-def _start_daily(pairs, lookup, table, checkpoint, mode, name, trigger):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(_tier_daily(batch, lookup), batch_id)
-
-    return (
-        pairs.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .queryName(name)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def read_unmatched_invoices(spark: SparkSession, table_path: str) -> DataFrame:
+    """The exceptions table as of the latest processed batch."""
+    return BatchTables(table_path).read(spark, "rows", UNMATCHED_SCHEMA)
 
 
 def start_daily_detail_report(
@@ -227,50 +121,56 @@ def start_daily_detail_report(
     tiers: DataFrame,
     table_path: str,
     checkpoint: str,
-    lateness: str = "7 days",
+    lateness_days: int = 7,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Daily detail report by UTC booking date, counting rows at most ``lateness`` late.
-
-    A row counts when ``received_at - booked_at <= lateness``. The watermark on
-    ``booked_at`` trails the latest booking time by the same delay, so a day's
-    state is dropped (the day is final) once no counted row can still reach it;
-    the output table keeps its last value. As in the detail stream, the state is
-    per (day, entity, counterparty) and each batch's updates meet the lookup.
-    ``start_final_days`` writes each day once, when it becomes final.
+    """Detail report by UTC booking date, counting rows at most ``lateness_days`` late.
+
+    A row counts when ``received_at - booked_at`` is at most that delay. This depends
+    on the row alone, so an invoice booked far ahead loses no other row.
     """
-    table = ChangelogTable(table_path, _DAILY_KEYS)
-    return _start_daily(
-        _daily_pairs(invoices, lateness), usable_tiers(tiers), table, checkpoint, "update",
-        "daily_detail_report", trigger,
-    )
+    delay = F.unix_micros("received_at") - F.unix_micros("booked_at")
 
+    def build(batch: DataFrame) -> dict[str, DataFrame]:
+        on_time = batch.where(delay <= F.lit(lateness_days * 86_400_000_000))
+        dated = on_time.withColumn("booking_date", utc_date(F.col("booked_at")))
+        return {
+            "rows": detail_report(dated, tiers, extra_keys=("booking_date",)),
+            "arrivals": batch.agg(F.max("received_at").alias("received_through")),
+        }
 
-def start_final_days(
-    invoices: DataFrame,
-    tiers: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    lateness: str = "7 days",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Append each day of the daily detail report once, when it can no longer change.
+    return start_batches(invoices, build, table_path, checkpoint, "daily_detail_report", trigger)
 
-    Append mode emits a day's rows only after the watermark has passed the end of
-    the day, and each batch is committed once (``BatchTable``). Days still open
-    when the stream stops are not written yet.
-    """
-    return _start_daily(
-        _daily_pairs(invoices, lateness), usable_tiers(tiers), BatchTable(table_path), checkpoint, "append",
-        "final_days", trigger,
-    )
 
+def read_daily_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
+    """The daily detail report as of the latest processed batch, open days included."""
+    rows = BatchTables(table_path).read(spark, "rows", DAILY_SCHEMA)
+    return fold_detail(rows, ("booking_date", "legal_entity", "counterparty", "tier"))
 
-def read_final_days(spark: SparkSession, table_path: str) -> DataFrame:
-    """The days written so far by ``start_final_days``."""
-    return BatchTable(table_path).committed(spark, _DAILY_SCHEMA).drop("batch_id")
 
+def write_final_days(
+    spark: SparkSession, table_path: str, final_path: str, lateness_days: int = 7, stream_ended: bool = False
+) -> None:
+    """Append the days that can no longer change to the table at ``final_path``, once each.
 
-def read_daily_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
-    """The daily detail report as of the latest processed batch."""
-    return ChangelogTable(table_path, _DAILY_KEYS).current(spark, _DAILY_SCHEMA)
+    A day is final when rows received more than ``lateness_days`` after its end have
+    been processed, as rows come in order of arrival. ``stream_ended`` makes every
+    day final. Call it after a run of the daily stream, or on a schedule.
+    """
+    final = BatchTables(final_path)
+    commits = final.commits(spark)
+    written = final.read(spark, "rows", DAILY_SCHEMA).select("booking_date").distinct()
+    days = read_daily_detail_report(spark, table_path)
+    if not stream_ended:
+        arrivals = BatchTables(table_path).read(spark, "arrivals", _ARRIVALS_SCHEMA)
+        through = arrivals.agg(utc_date(F.max("received_through"))).collect()[0][0]
+        if through is None:
+            return
+        days = days.where(F.col("booking_date") < F.lit(through - dt.timedelta(days=lateness_days)))
+    closed = days.join(written, "booking_date", "left_anti")
+    final.publish(spark, final.next_name(commits), final.write_data({"rows": closed}))
+
+
+def read_final_days(spark: SparkSession, final_path: str) -> DataFrame:
+    """The days written so far by ``write_final_days``."""
+    return BatchTables(final_path).read(spark, "rows", DAILY_SCHEMA)

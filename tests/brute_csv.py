@@ -1,55 +1,44 @@
-"""A character-by-character CSV reader, used to check the Spark parser.
+"""Reading CSV files with Python's ``csv`` module, used to check the Spark parser.
 
-It follows the documented rules directly: records end at CR, LF or CRLF outside
-quotes, empty records are skipped, ``""`` inside quotes is a quote, the first record
-is the header and binds columns by name.
+``records`` finds the text of each record; ``csv`` splits it into fields and must find
+the same records in the whole file. An unquoted empty field is null.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 
 INT_TEXT = re.compile(r"-?[0-9]+")
+csv.field_size_limit(10**9)
+
+
+def _rows(text: str) -> list[list[str | None]]:
+    return [r for r in csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL) if r]
 
 
 def records(body: str) -> list[str]:
-    out, cur, in_q = [], [], False
+    out, cur, state = [], "", "start of field"
     for ch in body:
-        if ch == '"':
-            in_q = not in_q
-            cur.append(ch)
-        elif ch in "\r\n" and not in_q:
-            if cur:
-                out.append("".join(cur))
-            cur = []
+        if state != "quoted" and ch in "\r\n":
+            out.append(cur)
+            cur, state = "", "start of field"
+            continue
+        cur += ch
+        if state == "quoted":
+            state = "closed" if ch == '"' else state
+        elif ch == ",":
+            state = "start of field"
         else:
-            cur.append(ch)
-    if cur:
-        out.append("".join(cur))
+            state = "quoted" if ch == '"' and state != "text" else "text"
+    out = [r for r in [*out, cur] if r]
+    assert [fields(r) for r in out] == _rows(body)
     return out
 
 
 def fields(record: str) -> list[str | None]:
-    raw, cur, in_q = [], [], False
-    for ch in record:
-        if ch == '"':
-            in_q = not in_q
-            cur.append(ch)
-        elif ch == "," and not in_q:
-            raw.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    raw.append("".join(cur))
-    out = []
-    for f in raw:
-        if f == "":
-            out.append(None)
-        elif len(f) >= 2 and f[0] == '"' and f[-1] == '"':
-            out.append(f[1:-1].replace('""', '"'))
-        else:
-            out.append(f)
-    return out
+    return _rows(record)[0]
 
 
 def is_int64(text: str | None) -> bool:
@@ -60,7 +49,7 @@ def is_int64(text: str | None) -> bool:
     return -(2**63) <= int(text) < 2**63
 
 
-def parse(body: str, columns, integer_columns):
+def parse(body: str, columns, integer_columns, record_fields=None):
     """Yield (record_no, record, reason, values) for each data record of one file."""
     recs = records(body)
     if not recs:
@@ -74,7 +63,7 @@ def parse(body: str, columns, integer_columns):
             p = pos[c]
             return fs[p] if p is not None and p < len(fs) else None
 
-        if len(fs) != len(header):
+        if len(fs) != (record_fields or len(header)):
             yield no, rec, "field_count", None
         elif not all(is_int64(get(c)) for c in integer_columns):
             yield no, rec, "bad_integer", None

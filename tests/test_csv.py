@@ -20,6 +20,8 @@ from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
 from subtotals.sources.report_files import read_report_csv, write_report_csv
 from subtotals.functions.csv_format import csv_line
+from subtotals.streaming.batch_tables import BatchTables
+from subtotals.streaming.csv_ingest import REJECT_SCHEMA
 
 INV_HEADER = "invoice_id,legal_entity,counter_party,rating,status,value"
 
@@ -41,6 +43,8 @@ MADE_UP_BODIES = [
     ("tiers", "counter_party,tier\rC1,1\rC2,2\r\n"),
     ("tiers", "counter_party,tier\nNA,1\n,2\nC3,x\nC4,\nC5,1,2\n"),
     ("tiers", "tier,counter_party\n1,C1\n"),
+    ("invoices", INV_HEADER + '\n17,5" pipe,"C"1,1,ARAP,1\n18,L,C,"7\n",ARAP,1\n19,a"b","c"d"e,1,ARAP,1\n'),
+    ("tiers", "counter_party,tier,note\nC6,1\nC7,2,x\n"),
 ]
 
 
@@ -55,7 +59,7 @@ def _expected(files):
     for eid, kind, name, _, body in files:
         layout = INVOICE_LAYOUT if kind == "invoices" else TIER_LAYOUT
         n = g = 0
-        for no, rec, reason, vals in brute_csv.parse(body, layout.order, layout.integer_columns):
+        for no, rec, reason, vals in brute_csv.parse(body, layout.order, layout.integer_columns, layout.record_fields):
             n += 1
             if reason is None:
                 g += 1
@@ -118,6 +122,8 @@ def test_parsing_rules(spark, made_up_files):
     assert bad[(7, 2)] == "bad_integer"
     assert bad[(8, 1)] == "field_count" and bad[(8, 2)] == "field_count"
     assert bad[(11, 3)] == "field_count"
+    assert (recs[(16, 1)].legal_entity, recs[(16, 1)].counter_party) == ('5" pipe', "C1")
+    assert bad[(16, 2)] == "bad_integer"
 
 
 def test_tier_parsing(spark, made_up_files):
@@ -126,7 +132,7 @@ def test_tier_parsing(spark, made_up_files):
     assert (14, 1, "NA", 1) in good and (14, 2, None, 2) in good and (14, 4, "C4", None) in good
     assert (15, 1, "C1", 1) in good
     reasons = {(r.extract_id, r.record_no): r.reason for r in csv_text.rejected_records(csv_jobs.parsed_tiers(made_up_files)).collect()}
-    assert reasons == {(14, 3): "bad_integer", (14, 5): "field_count"}
+    assert reasons == {(14, 3): "bad_integer", (14, 5): "field_count", (17, 2): "field_count"}
 
 
 def test_large_file_with_unterminated_quote(spark):
@@ -155,7 +161,7 @@ def test_report_file_round_trip_and_rerun(spark):
         "sum(value where status=ARAP),sum(value where status=ACCR)"
     )
     assert '"x,y","q""z",1,,5,6' in text
-    assert ' pad ,"",2,3,-4,0' in text
+    assert " pad ,,2,3,-4,0" in text
     assert multiset(read_report_csv(spark, path, DETAIL_SCHEMA).collect()) == multiset(read_back)
     write_report_csv(df.limit(1), f"{out}/detail.csv")
     assert sorted(os.listdir(out)) == [".detail.csv.crc", "detail.csv"]
@@ -182,10 +188,12 @@ def test_jobs_agree_with_table_reports(spark, tables_small):
     assert multiset(totals.collect()) == multiset(
         grouping.totals_report(aggregates.detail_report(invoices, tiers)).collect()
     )
-    rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/rejects")
-    assert rejects.count() == csv_text.rejected_records(csv_jobs.parsed_invoices(files)).count() + csv_text.rejected_records(
-        csv_jobs.parsed_tiers(files)
-    ).count()
+    # A second run shows the same quarantine, not twice the records.
+    csv_jobs.detail_report_job(files, out)
+    rejects = BatchTables(f"{out}/records")
+    for kind, parsed in (("invoices", csv_jobs.parsed_invoices(files)), ("tiers", csv_jobs.parsed_tiers(files))):
+        stored = rejects.read(spark, f"{kind}_rejects", REJECT_SCHEMA)
+        assert multiset(stored.collect()) == multiset(csv_text.rejected_records(parsed).collect())
 
 
 def test_first_match_job_takes_first_tier_in_file_order(spark):
@@ -206,8 +214,10 @@ def test_first_match_job_takes_first_tier_in_file_order(spark):
     assert ("detail", 0, None, "C3", "7", 1, 0, 5) in rows
     assert ("totals", 1, None, "Total", "Total", 1, 0, 5) in rows
     assert len([r for r in rows if r[0] == "detail"]) == 2
-    lookup = multiset(csv_jobs.current_tier_lookup(files).collect())
-    assert lookup == multiset([("C1", 9, 3, 1), ("C2", None, 3, 2), ("C3", 7, 2, 4)])
+    store = csv_jobs.upsert_store(spark, f"{out}/lookup", "tiers")
+    csv_jobs.merge_files(store, files, "tiers")
+    lookup = store.current().drop("received_at")
+    assert multiset(lookup.collect()) == multiset([("C1", 9, 3, 1), ("C2", None, 3, 2), ("C3", 7, 2, 4)])
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
@@ -218,34 +228,35 @@ def test_upserts_keep_the_last_good_record_in_file_order(spark, which):
     invoices, tiers = {}, {}
     for eid, kind, _, received, body in sorted(rows, key=lambda r: (r[3], r[0])):
         layout = INVOICE_LAYOUT if kind == "invoices" else TIER_LAYOUT
-        for no, _, reason, vals in brute_csv.parse(body, layout.order, layout.integer_columns):
+        for no, _, reason, vals in brute_csv.parse(body, layout.order, layout.integer_columns, layout.record_fields):
             if reason is not None:
                 continue
             if kind == "invoices" and vals["invoice_id"] is not None:
                 invoices[vals["invoice_id"]] = (*[vals[c] for c in layout.order], eid, no)
             if kind == "tiers" and vals["counter_party"] is not None:
                 tiers[vals["counter_party"]] = (vals["counter_party"], vals["tier"], eid, no)
-    files = csv_jobs.csv_extracts(spark, tables)
-    assert multiset(csv_jobs.invoice_upsert(files).collect()) == multiset(invoices.values())
-    assert multiset(csv_jobs.current_tier_lookup(files).collect()) == multiset(tiers.values())
-    twice = files.unionByName(files.where(F.col("kind") == "tiers"))
-    assert multiset(csv_jobs.current_tier_lookup(twice).collect()) == multiset(tiers.values())
-    assert multiset(csv_jobs.csv_invoice_upsert(spark, tables).collect()) == multiset(invoices.values())
-    assert multiset(csv_jobs.current_tier_lookup_job(spark, tables).collect()) == multiset(tiers.values())
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    for _ in range(2):
+        got = csv_jobs.csv_invoice_upsert(spark, tables, f"{root}/invoices")
+        assert multiset(got.collect()) == multiset(invoices.values())
+        got = csv_jobs.current_tier_lookup(spark, tables, f"{root}/tiers")
+        assert multiset(got.collect()) == multiset(tiers.values())
 
 
 def test_files_merge_once_in_any_grouping(spark, tables_small):
-    files = csv_jobs.csv_extracts(spark, tables_small)
+    files = csv_jobs.csv_extracts(spark, tables_small).where("kind = 'invoices'")
     root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    ids = sorted(r.extract_id for r in files.collect())
+    whole = csv_jobs.upsert_store(spark, f"{root}/whole", "invoices")
+    csv_jobs.merge_files(whole, files, "invoices")
+    # Newest file first, then all files twice: the later deliveries still win.
     store = csv_jobs.upsert_store(spark, f"{root}/table", "invoices")
-    ids = sorted(r.extract_id for r in files.where("kind = 'invoices'").collect())
-    # Newest file first, then all files again: the later deliveries still win.
-    csv_jobs.merge_files(store, files.where(F.col("extract_id") == ids[-1]), "invoices", root)
-    csv_jobs.merge_files(store, files, "invoices", root)
-    csv_jobs.merge_files(store, files, "invoices", root)
-    got = store.current().select(*INVOICE_LAYOUT.order, "extract_id", "record_no")
-    assert multiset(got.collect()) == multiset(csv_jobs.invoice_upsert(files).collect())
+    for some in (files.where(F.col("extract_id") == ids[-1]), files, files):
+        csv_jobs.merge_files(store, some, "invoices")
+    assert multiset(store.current().collect()) == multiset(whole.current().collect())
     assert store.merged_batches().count() == len(ids)
+    rejects = store.tables.read(spark, "rejects", REJECT_SCHEMA)
+    assert multiset(rejects.collect()) == multiset(csv_text.rejected_records(csv_jobs.parsed_invoices(files)).collect())
 
 
 def test_report_folder_for_large_outputs(spark):

@@ -14,7 +14,8 @@ from subtotals.operators import aggregates, dedup, grouping, joins
 from subtotals.schema import CSV_EXTRACTS_SCHEMA, LEDGER_INVOICES_SCHEMA
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT
-from subtotals.streaming import csv_ingest, reports
+from subtotals.streaming import batch_tables, csv_ingest, reports
+from subtotals.streaming.batch_tables import BatchTables
 from subtotals.streaming.incremental import DetailStore
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -90,7 +91,7 @@ def test_stream_detail_report_survives_restart(spark, setup):
 def test_stream_totals_report(spark, setup):
     root, data, tiers = setup
     _run_with_restart(
-        spark, data, root, lambda s: reports.start_totals_report(s, tiers, f"{root}/t", f"{root}/c")
+        spark, data, root, lambda s: reports.start_detail_report(s, tiers, f"{root}/t", f"{root}/c")
     )
     got = reports.read_totals_report(spark, f"{root}/t")
     expected = grouping.totals_report(aggregates.detail_report(data, tiers))
@@ -114,17 +115,31 @@ def test_stream_unmatched_invoices(spark, setup):
     assert multiset(got.collect()) == multiset(joins.unmatched_invoices(data, tiers).collect())
 
 
+def _daily(rows, tiers):
+    on_time = rows.where(F.col("received_at") <= F.col("booked_at") + F.expr("INTERVAL 7 DAYS"))
+    dated = on_time.withColumn("booking_date", F.to_date("booked_at"))
+    return aggregates.detail_report(dated, tiers, extra_keys=("booking_date",))
+
+
 def test_stream_daily_detail_report_drops_rows_over_a_week_late(spark, setup):
     root, data, tiers = setup
     _run_with_restart(
         spark, data, root, lambda s: reports.start_daily_detail_report(s, tiers, f"{root}/t", f"{root}/c")
     )
     got = reports.read_daily_detail_report(spark, f"{root}/t")
-    on_time = data.where(F.col("received_at") <= F.col("booked_at") + F.expr("INTERVAL 7 DAYS"))
-    expected = aggregates.detail_report(
-        on_time.withColumn("booking_date", F.to_date("booked_at")), tiers, extra_keys=("booking_date",)
+    assert multiset(got.collect()) == multiset(_daily(data, tiers).collect())
+
+
+def test_future_dated_invoice_loses_no_other_row(spark, setup):
+    root, data, tiers = setup
+    # Made-up arrival: booked 400 days ahead, received before most other rows.
+    booked = T0 + dt.timedelta(days=400)
+    ahead = spark.createDataFrame([(99, 1, "E1", "K1", 1, "ARAP", 1, booked, T0)], LEDGER_INVOICES_SCHEMA)
+    rows = data.unionByName(ahead)
+    _run_with_restart(
+        spark, rows, root, lambda s: reports.start_daily_detail_report(s, tiers, f"{root}/t", f"{root}/c")
     )
-    assert multiset(got.collect()) == multiset(expected.collect())
+    assert multiset(reports.read_daily_detail_report(spark, f"{root}/t").collect()) == multiset(_daily(rows, tiers).collect())
 
 
 def test_incremental_merge_is_idempotent(spark, setup):
@@ -132,13 +147,14 @@ def test_incremental_merge_is_idempotent(spark, setup):
     store = DetailStore(spark, f"{root}/store")
     batched = data.withColumn("batch", F.to_date("received_at").cast("string"))
     keys = sorted(r.batch for r in batched.select("batch").distinct().collect())
-    for k in keys:
-        store.merge(batched, tiers, "batch", [k])
-    before = multiset(store.current().collect())
-    store.merge(batched, tiers, "batch", keys[:2])
-    assert multiset(store.current().collect()) == before
-    assert before == multiset(aggregates.detail_report(data, tiers).collect())
-    assert {r.batch_key for r in store.merged_batches().collect()} == set(keys)
+    for some in (keys[:1], keys[1:4], keys, keys[:2]):
+        store.merge(batched, tiers, "batch", some)
+    expected = multiset(aggregates.detail_report(data, tiers).collect())
+    assert multiset(store.current().collect()) == expected
+    store.compact()
+    store.merge(batched, tiers, "batch", keys)
+    assert multiset(store.current().collect()) == expected
+    assert multiset(store.merged_batches().collect()) == [(k,) for k in keys]
 
 
 def test_csv_ingest_processes_each_file_once(spark):
@@ -150,7 +166,7 @@ def test_csv_ingest_processes_each_file_once(spark):
         (3, "invoices", "b.csv", T0 + dt.timedelta(days=1), header + "\n3,L,C,1,ACCR,6\n4,L,C\n"),
     ]
     df = spark.createDataFrame(files, CSV_EXTRACTS_SCHEMA)
-    tables = csv_ingest.CsvIngestTables(f"{root}/ingest")
+    tables = f"{root}/ingest"
     landing = f"{root}/landing"
 
     def run():
@@ -171,33 +187,50 @@ def test_csv_ingest_processes_each_file_once(spark):
     )
 
 
-def test_incremental_step_stopped_before_its_log_entry_is_invisible(spark, setup):
-    root, data, tiers = setup
-    store = DetailStore(spark, f"{root}/store")
-    batched = data.withColumn("batch", F.to_date("received_at").cast("string"))
-    keys = sorted(r.batch for r in batched.select("batch").distinct().collect())
-    store.merge(batched, tiers, "batch", keys[:1])
-    before = multiset(store.current().collect())
-    # A step that wrote its version folder but stopped before logging it.
-    aggregates.detail_report(data, tiers).write.parquet(f"{root}/store/versions/2-orphan")
-    assert multiset(store.current().collect()) == before
-    store.merge(batched, tiers, "batch", keys)
-    assert multiset(store.current().collect()) == multiset(aggregates.detail_report(data, tiers).collect())
-
-
-def test_batch_table_ignores_uncommitted_attempts_and_skips_committed_batches(spark):
-    from subtotals.streaming.changelog import BatchTable
-
+@pytest.mark.parametrize("stop", ["before the rows", "before the commit", "before the rename", "after the commit"])
+def test_batch_stopped_anywhere_counts_once(spark, monkeypatch, stop):
     root = f"{checkpoint_root(spark)}/tests/batches-{uuid.uuid4().hex}"
-    table = BatchTable(root)
-    rows = spark.createDataFrame([(1, "a")], "k long, v string")
-    table.write_batch(rows, 0)
-    # A batch re-run after a stop: already committed, so nothing is written again.
-    table.write_batch(rows.union(rows), 0)
-    # An attempt that stopped before its commit.
-    table.write_data(spark.createDataFrame([(2, "b")], "k long, v string"), 1, "stopped")
-    got = table.committed(spark, rows.schema)
-    assert multiset(got.collect()) == [(1, "a", 0)]
+    tables = BatchTables(root)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    batch = {"good": rows.where("k = 1"), "rejects": rows.where("k = 2")}
+
+    class Stopped(Exception):
+        pass
+
+    def fail(*_args, **_kwargs):
+        raise Stopped
+
+    publish = BatchTables.publish
+
+    def publish_then_fail(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        if stop == "before the rename":
+            m.setattr(batch_tables, "move_file", fail)
+        elif stop == "after the commit":
+            m.setattr(BatchTables, "publish", publish_then_fail)
+        else:
+            m.setattr(BatchTables, "write_data" if stop == "before the rows" else "publish", fail)
+        with pytest.raises(Stopped):
+            tables.write(spark, "batch-0", batch)
+    seen = 1 if stop == "after the commit" else 0
+    assert tables.read(spark, "good", rows.schema).count() == seen
+    assert tables.read(spark, "rejects", rows.schema).count() == seen
+    tables.write(spark, "batch-0", batch)
+    assert multiset(tables.read(spark, "good", rows.schema).collect()) == [(1, "a")]
+    assert multiset(tables.read(spark, "rejects", rows.schema).collect()) == [(2, "b")]
+
+
+def test_two_writers_cannot_publish_the_same_batch(spark):
+    tables = BatchTables(f"{checkpoint_root(spark)}/tests/batches-{uuid.uuid4().hex}")
+    rows = spark.range(3)
+    first, second = tables.write_data({"rows": rows}), tables.write_data({"rows": rows})
+    tables.publish(spark, "step-0", first)
+    with pytest.raises(Exception, match="(?i)exist"):
+        tables.publish(spark, "step-0", second)
+    assert tables.read(spark, "rows", rows.schema).count() == 3
 
 
 def test_csv_files_landing_in_a_folder_are_ingested_once(spark):
@@ -213,7 +246,7 @@ def test_csv_files_landing_in_a_folder_are_ingested_once(spark):
         with open(f"{root}/in/{name}", "w", newline="", encoding="utf-8") as fh:
             fh.write(text)
 
-    tables = csv_ingest.CsvIngestTables(f"{root}/ingest")
+    tables = f"{root}/ingest"
 
     def run():
         stream = stream_csv_files(spark, f"{root}/in", "invoices", files_per_batch=1)
@@ -234,19 +267,18 @@ def test_csv_files_landing_in_a_folder_are_ingested_once(spark):
 
 def test_final_days_are_written_once_and_only_when_closed(spark, setup):
     root, data, tiers = setup
-    # Days 0..3 of the made-up arrivals, then a far later booking that closes them.
-    late = spark.createDataFrame(
-        [(99, 1, "E1", "K1", 1, "ARAP", 1, T0 + dt.timedelta(days=20), T0 + dt.timedelta(days=20, hours=1))],
-        LEDGER_INVOICES_SCHEMA,
-    )
-    rows = data.unionByName(late)
-    _run_with_restart(
-        spark, rows, root, lambda s: reports.start_final_days(s, tiers, f"{root}/final", f"{root}/c")
-    )
+
+    def run(rows):
+        _land_in_order(rows, f"{root}/landing", 2)
+        stream = _stream(spark, f"{root}/landing")
+        reports.start_daily_detail_report(stream, tiers, f"{root}/t", f"{root}/c").awaitTermination()
+        reports.write_final_days(spark, f"{root}/t", f"{root}/final")
+        return {r.booking_date for r in reports.read_final_days(spark, f"{root}/final").collect()}
+
+    cut = T0 + dt.timedelta(days=8)
+    assert run(data.where(F.col("received_at") < cut)) == set()
+    # Rows received up to April 10 close the days of early March.
+    assert run(data.where(F.col("received_at") >= cut)) == {dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 11)}
+    reports.write_final_days(spark, f"{root}/t", f"{root}/final", stream_ended=True)
     final = reports.read_final_days(spark, f"{root}/final")
-    on_time = rows.where(F.col("received_at") <= F.col("booked_at") + F.expr("INTERVAL 7 DAYS"))
-    daily = aggregates.detail_report(
-        on_time.withColumn("booking_date", F.to_date("booked_at")), tiers, extra_keys=("booking_date",)
-    )
-    closed = daily.where(F.col("booking_date") < F.lit(dt.date(2025, 3, 14)))
-    assert multiset(final.collect()) == multiset(closed.collect())
+    assert multiset(final.collect()) == multiset(_daily(data, tiers).collect())
