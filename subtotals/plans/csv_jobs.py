@@ -13,19 +13,20 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subtotals.config import checkpoint_root, output_dir, work_dir
 from subtotals.operators import aggregates, grouping
+from subtotals.operators.joins import join_per_key
 from subtotals.operators.upsert import latest_per_key
 from subtotals.plans.outputs import write_both_reports
 from subtotals.plans.refresh import arrivals_by_quarter
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, LAYOUTS, TIER_LAYOUT
 from subtotals.sources.report_files import write_report_csv
-from subtotals.sources.tables import csv_extracts
+from subtotals.sources.tables import csv_extracts, ledger_invoices
 from subtotals.streaming.batch_tables import BatchTables
 from subtotals.streaming.csv_ingest import parsed_once
 from subtotals.streaming.incremental import MergeStore
@@ -235,3 +236,49 @@ def csv_invoice_upsert(spark: SparkSession, tables_dir: str, store_path: str | N
     Files merge as in ``current_tier_lookup``.
     """
     return _merge_delivered(spark, tables_dir, "invoices", store_path or work_dir(spark, "csv_invoice_upsert"))
+
+
+def listed_tiers(files: DataFrame) -> DataFrame:
+    """The tier each tier file gives a counterparty: that of its last good record there."""
+    keep = ("extract_id", "received_at")
+    good = csv_text.good_records(parsed_tiers(files, keep), TIER_LAYOUT, keep)
+    return (
+        good.where(F.col("counter_party").isNotNull())
+        .groupBy("counter_party", *keep)
+        .agg(F.max_by("tier", "record_no").alias("tier"))
+    )
+
+
+def counterparty_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each counterparty's tier over time, with the period in which it was valid.
+
+    A tier file sets the tiers it lists from its ``received_at`` on, until the next
+    file that lists the counterparty (``valid_to``, null while it still holds). The
+    window sorts one row per file and counterparty, so no key grows with the invoices.
+    """
+    order = Window.partitionBy("counter_party").orderBy("received_at", "extract_id")
+    listed = listed_tiers(csv_extracts(spark, tables_dir))
+    return listed.withColumn("valid_to", F.lead("received_at").over(order)).select(
+        "counter_party", "tier", "extract_id", F.col("received_at").alias("valid_from"), "valid_to"
+    )
+
+
+def detail_report_as_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail report with each invoice under the tier valid when it was booked.
+
+    Later tier changes leave past periods as they were. Each counterparty's tiers
+    become one list in order of validity, so an invoice meets one lookup row and
+    picks the last tier not after its booking; the invoices of a hot counterparty are
+    spread over tasks. Invoices booked before the first listing, or under a null
+    tier, drop out.
+    """
+    listed = listed_tiers(csv_extracts(spark, tables_dir))
+    listing = F.struct("received_at", "extract_id", "tier")
+    history = listed.groupBy("counter_party").agg(F.array_sort(F.collect_list(listing)).alias("_history"))
+    invoices = aggregates.keyed_invoices(ledger_invoices(spark, tables_dir))
+    before = F.filter("_history", lambda t: t["received_at"] <= F.col("booked_at"))
+    tiered = join_per_key(invoices, history, "inner").withColumn("tier", F.get(before, F.size(before) - 1)["tier"])
+    report = aggregates.group_measures(
+        tiered.where(F.col("tier").isNotNull()), ["legal_entity", "counter_party", "tier"]
+    )
+    return report.withColumnRenamed("counter_party", "counterparty")

@@ -51,6 +51,30 @@ def detail_report_first_match(spark: SparkSession, tables_dir: str) -> DataFrame
     return aggregates.first_match_detail_report(inv, tiers, rating_floor=0)
 
 
+def report_version_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows on which the detail reports of the two join rules disagree.
+
+    ``all_*`` are the measures with every matching tier, ``first_*`` those with the
+    first listed tier only; ``found_in`` says which report has the row. Review this
+    list before replacing one report by the other. Both reports are tagged and
+    grouped by their key, where a null legal entity is a key like any other.
+    """
+    keys = ["legal_entity", "counterparty", "tier"]
+    versions = {
+        "all": detail_report(spark, tables_dir),
+        "first": detail_report_first_match(spark, tables_dir),
+    }
+    tagged = [df.select(*keys, F.lit(v).alias("_version"), F.struct(*MEASURES).alias("_m")) for v, df in versions.items()]
+    picked = [F.max(F.when(F.col("_version") == v, F.col("_m"))).alias(v) for v in versions]
+    both = tagged[0].unionByName(tagged[1]).groupBy(*keys).agg(*picked)
+    found_in = F.when(F.col("first").isNull(), "all").when(F.col("all").isNull(), "first").otherwise("both")
+    return both.where(~F.col("all").eqNullSafe(F.col("first"))).select(
+        *keys,
+        found_in.alias("found_in"),
+        *[F.col(f"{v}.{m}").alias(f"{v}_{m}") for v in versions for m in MEASURES],
+    )
+
+
 def totals_report_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled subtotals over the first-match detail report."""
     return grouping.totals_report(detail_report_first_match(spark, tables_dir))
@@ -121,13 +145,20 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     def same(c):
         return F.col(c).eqNullSafe(overall(c))
 
-    return (
-        per_set.select(
-            "*",
-            (same("max_rating") & same("arap_value") & same("accr_value")).alias("balanced"),
-        )
-        .where(F.col("grouping_set") < grand)
-        .select("grouping_set", "group_rows", "max_rating", "arap_value", "accr_value", "balanced")
+    checked = per_set.withColumn("balanced", same("max_rating") & same("arap_value") & same("accr_value"))
+    # An empty feed has no groups, but each set still gives its row.
+    every_set = spark.range(1, grand).withColumnRenamed("id", "grouping_set")
+
+    def or_zero(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    return every_set.join(checked, "grouping_set", "left").select(
+        F.col("grouping_set").cast(checked.schema["grouping_set"].dataType).alias("grouping_set"),
+        or_zero("group_rows"),
+        "max_rating",
+        or_zero("arap_value"),
+        or_zero("accr_value"),
+        F.coalesce("balanced", F.lit(True)).alias("balanced"),
     )
 
 
@@ -208,6 +239,20 @@ WHERE f.tier IS NOT NULL
 GROUP BY i.legal_entity, i.counter_party, f.tier
 """
 
+REPORT_VERSION_DIFFERENCES_SQL = f"""
+WITH a AS ({DETAIL_REPORT_SQL}), f AS ({DETAIL_REPORT_FIRST_MATCH_SQL})
+SELECT COALESCE(a.legal_entity, f.legal_entity) AS legal_entity,
+       COALESCE(a.counterparty, f.counterparty) AS counterparty,
+       COALESCE(a.tier, f.tier) AS tier,
+       CASE WHEN f.tier IS NULL THEN 'all' WHEN a.tier IS NULL THEN 'first' ELSE 'both' END AS found_in,
+       a.max_rating AS all_max_rating, a.arap_value AS all_arap_value, a.accr_value AS all_accr_value,
+       f.max_rating AS first_max_rating, f.arap_value AS first_arap_value, f.accr_value AS first_accr_value
+FROM a FULL JOIN f
+  ON a.legal_entity = f.legal_entity AND a.counterparty = f.counterparty AND a.tier = f.tier
+WHERE a.tier IS NULL OR f.tier IS NULL
+   OR (a.max_rating, a.arap_value, a.accr_value) IS DISTINCT FROM (f.max_rating, f.arap_value, f.accr_value)
+"""
+
 TOTALS_REPORT_FIRST_MATCH_SQL = f"""
 WITH d AS ({DETAIL_REPORT_FIRST_MATCH_SQL})
 SELECT CASE WHEN GROUPING(legal_entity) = 1 THEN 'Total' ELSE legal_entity END AS legal_entity,

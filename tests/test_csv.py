@@ -15,7 +15,7 @@ import brute_csv
 from conftest import multiset
 from subtotals.config import checkpoint_root
 from subtotals.plans import csv_jobs
-from subtotals.schema import CSV_EXTRACTS_SCHEMA, DETAIL_SCHEMA
+from subtotals.schema import CSV_EXTRACTS_SCHEMA, DETAIL_SCHEMA, LEDGER_INVOICES_SCHEMA
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
 from subtotals.sources.report_files import read_report_csv, write_report_csv
@@ -259,6 +259,31 @@ def test_files_merge_once_in_any_grouping(spark, tables_small):
     assert multiset(rejects.collect()) == multiset(csv_text.rejected_records(csv_jobs.parsed_invoices(files)).collect())
 
 
+def test_tier_history_and_report_as_booked(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1)
+    day = lambda n: t0 + dt.timedelta(days=n)
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    files = [
+        (1, "tiers", "a.csv", day(10), "counter_party,tier\nC1,1\nC1,2\nC2,5\n,9\nC3,x\n"),
+        (2, "tiers", "b.csv", day(20), "counter_party,tier\nC2,\n"),
+        (3, "tiers", "c.csv", day(30), "counter_party,tier\nC1,3\nC2,5\n"),
+    ]
+    booked = [("C1", 5), ("C1", 10), ("C1", 29), ("C1", 30), ("C2", 19), ("C2", 25), ("C3", 40), (None, 40)]
+    invoices = [(i, 1, "L", cp, i, "ARAP", 10**i, day(n), day(n + 1)) for i, (cp, n) in enumerate(booked)]
+    spark.createDataFrame(files, CSV_EXTRACTS_SCHEMA).write.parquet(f"{root}/csv_extracts.parquet")
+    spark.createDataFrame(invoices, LEDGER_INVOICES_SCHEMA).write.parquet(f"{root}/ledger_invoices.parquet")
+    assert multiset(csv_jobs.counterparty_tier_history(spark, root).collect()) == multiset([
+        ("C1", 2, 1, day(10), day(30)), ("C1", 3, 3, day(30), None),
+        ("C2", 5, 1, day(10), day(20)), ("C2", None, 2, day(20), day(30)), ("C2", 5, 3, day(30), None),
+    ])
+    # The invoice older than the first file and the one under a null tier drop out.
+    assert multiset(csv_jobs.detail_report_as_booked(spark, root).collect()) == [
+        ("L", "C1", 2, 2, 110, 0), ("L", "C1", 3, 3, 1000, 0), ("L", "C2", 5, 4, 10000, 0),
+    ]
+
+
 def test_report_folder_for_large_outputs(spark):
     out = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
     df = spark.range(1000).selectExpr("'L' AS legal_entity", "CAST(id AS STRING) AS counterparty", "id AS tier",

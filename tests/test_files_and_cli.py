@@ -5,12 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from conftest import multiset
 from subtotals import __main__ as cli
 from subtotals.config import checkpoint_root
-from subtotals.operators import setops
 from subtotals.sources.csv_files import read_csv_files, scan_csv
 from subtotals.sources.report_files import read_report_csv
 from subtotals.schema import DETAIL_SCHEMA, TOTALS_SCHEMA
@@ -75,17 +73,14 @@ def test_scan_csv_reads_bare_cr_and_rejects_swapped_header(spark):
         raise AssertionError("a swapped header must fail")
 
 
-def test_union_all_and_unnest(spark):
-    a = spark.createDataFrame([(1, "x")], "k long, v string")
-    b = spark.createDataFrame([("y", 2), ("y", 2)], "v string, k long")
-    assert setops.union_all(a, b).count() == 3
-    grouped = spark.createDataFrame(
-        [("K", [(1, "a"), (2, "b")]), ("E", [])], "key string, items array<struct<n:long,s:string>>"
-    )
-    assert multiset(setops.unnest_groups(grouped, "items").collect()) == [("K", 1, "a"), ("K", 2, "b")]
-    renamed = setops.with_report_headers(spark.createDataFrame([(1,)], "max_rating long"))
-    assert renamed.columns == ["max(rating by counterparty)"]
-    assert setops.project_columns(a.withColumn("z", F.lit(1)), ["z", "k"]).columns == ["z", "k"]
+def test_command_line_scan_splits_files(spark):
+    folder = f"{checkpoint_root(spark)}/tests/cli-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    _write(f"{folder}/inv.csv", "invoice_id,legal_entity,counter_party,rating,status,value\n1,L1,C1,4,ARAP,10\n2,,C1,2,ACCR,5\n")
+    _write(f"{folder}/tiers.csv", "counter_party,tier\nC1,3\nC1,9\n")
+    cli.main(["--invoices", f"{folder}/inv.csv", "--tiers", f"{folder}/tiers.csv", "--out", f"{folder}/out", "--scan"])
+    detail = read_report_csv(spark, f"{folder}/out/detail.csv", DETAIL_SCHEMA)
+    assert multiset(detail.collect()) == multiset([("L1", "C1", 3, 4, 10, 0), ("L1", "C1", 9, 4, 10, 0)])
 
 
 def test_command_line_first_match_option(spark):

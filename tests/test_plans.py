@@ -28,8 +28,10 @@ def test_totals_report_expands_once(spark, tables_small):
 
 
 def test_csv_parsing_stays_in_the_jvm(spark, tables_small):
-    for job in (csv_jobs.csv_invoice_records, csv_jobs.csv_extract_summary):
-        text = plan(job(spark, tables_small))
+    files = csv_jobs.csv_extracts(spark, tables_small)
+    for parsed in (csv_jobs.parsed_invoices(files), csv_jobs.csv_extract_summary(spark, tables_small)):
+        text = plan(parsed)
+        assert text.count("Scan parquet") == 1
         assert "Python" not in text
         assert "regexp_extract_all" in text
 
@@ -45,6 +47,7 @@ LAZY = [
     "approx_counterparties_per_entity", "approx_value_quantiles_by_status", "sampled_totals_estimate",
     "arrival_lateness", "report_coverage", "monthly_totals_report", "lookup_quality_checks",
     "csv_invoice_records", "csv_invoice_rejects", "csv_tier_records", "csv_tier_rejects", "csv_extract_summary",
+    "report_version_differences", "counterparty_tier_history", "detail_report_as_booked",
 ]
 
 
