@@ -3,9 +3,11 @@
 A text is the weighted set of its runs of five words. Improved consistent weighted sampling
 draws elements so that two texts draw the same one with a probability equal to their
 weighted Jaccard similarity. Texts that agree on a band of three draws meet in a bucket. There
-the most similar texts are paired up to a few spanning forests, which link what all pairs
-would, and each pair is verified by the weighted Jaccard similarity of the whole texts.
-Classes are the connected components of the verified pairs.
+the texts most similar by their draws are paired up to a few spanning forests, and each pair
+is verified by the weighted Jaccard similarity of the whole texts. Where a bucket doesn't hang
+together then, the text with the most verified copies is compared with all others, and what is
+still apart with the whole bucket, so classes are the same as if all pairs of a bucket were
+verified. They are the connected components of the verified pairs.
 
 Texts with the same words are one node from the start, so the number of exact copies doesn't
 matter. The words are runs of letters and digits in any case. Texts without words are copies
@@ -34,6 +36,8 @@ LARGE_BUCKET = 5_000
 PIVOTS = 50
 #: Draws only estimate a similarity, so a text is paired with several others.
 FORESTS = 3
+#: Texts that are still apart are compared in blocks of about so many by so many.
+BLOCK = 256
 BROADCAST_ROWS = 500_000
 
 _WORD = text_bytes.byte_table(lower_case=True, word="alphanumeric")
@@ -153,8 +157,8 @@ def near_duplicates(documents: DataFrame, *, similarity: float = 0.8) -> DataFra
     band = [F.xxhash64(F.lit(i), F.substring("draws", i * 4 * ROWS + 1, 4 * ROWS)) for i in range(BANDS)]
     buckets = _split(contents.select("content", F.array(*band).alias("bands")), stored)
     pairs = _candidates(buckets, contents, similarity - 0.2).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _verified(stored(pairs, "pairs"), documents, members, idf, similarity)
-    roots = connected_components(links).select(F.col("node").alias("content"), "root")
+    links = stored(_verified(stored(pairs, "pairs"), documents, members, idf, similarity), "links")
+    roots = _completed(buckets.where("n > 2").select("bucket", "content"), links, documents, members, idf, similarity, stored)
 
     label = F.coalesce("root", "content")
     by_content = members.groupBy("content").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
@@ -205,12 +209,89 @@ def _candidates(buckets: DataFrame, contents: DataFrame, least: float) -> DataFr
     return two.union(more.groupBy("bucket").applyInArrow(forest, "a long, b long"))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def _completed(buckets: DataFrame, links: DataFrame, documents: DataFrame, members: DataFrame, idf: np.ndarray, similarity: float, stored) -> DataFrame:
+    """(content, root) of all texts with a copy, given ``links`` between some of them.
+
+    First the text with the most links in a bucket is compared with all texts outside its
+    component, then all texts outside the largest component with the whole bucket. That
+    leaves no pair of a bucket that could still join two components.
+    """
+    for step in ("hub", "rest"):
+        roots = connected_components(links).select(F.col("node").alias("content"), "root")
+        placed = buckets.join(roots, "content", "left").select("bucket", "content", F.coalesce("root", "content").alias("root"))
+        parts = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+        main = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+        main = stored(main.select("bucket", "main"), f"{step}-buckets")
+        if not main.limit(1).count():
+            return roots
+        apart = stored(placed.join(_small(main), "bucket"), f"{step}-apart")
+        if step == "hub":
+            degree = links.select(F.col("a").alias("content")).union(links.select("b")).groupBy("content").agg(F.count(F.lit(1)).alias("degree"))
+            ranked = apart.join(degree, "content", "left").groupBy("bucket")
+            hub = ranked.agg(F.max_by(F.struct("content", "root"), F.struct(F.coalesce("degree", F.lit(0)), "content")).alias("hub"))
+            few, many = hub.select("bucket", "hub.*"), apart.select("bucket", "content", "root")
+        else:
+            few, many = apart.where("root <> main").select("bucket", "content", "root"), apart.select("bucket", "content", "root")
+        found = _across(stored(few, f"{step}-few"), many, documents, members, idf, similarity)
+        links = links.union(stored(found, f"{step}-links"))
+    return connected_components(links).select(F.col("node").alias("content"), "root")
+
+
+def _across(few: DataFrame, many: DataFrame, documents: DataFrame, members: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Similar pairs (a, b) of a text of ``few`` and one of ``many``, both (bucket, content,
+    root), that share a bucket and have different roots."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
+
+    size = _small(blocks(few, "rows").join(blocks(many, "columns"), "bucket"))
+    own = F.xxhash64(F.lit("block"), "content")
+    left = few.join(size, "bucket").withColumn("row", F.pmod(own, "rows")).withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
+    right = many.join(size, "bucket").withColumn("column", F.pmod(own, "columns")).withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
+    columns = ["bucket", "row", "column", "content", "root"]
+    cells = left.select(*columns, F.lit(True).alias("is_left")).union(right.select(*columns, F.lit(False)))
+    texts = _texts(many.select("content").distinct(), documents, members)
+
+    def compare(cell: pa.Table) -> pa.Table:
+        content, root, is_left = (cell.column(x).to_numpy() for x in ("content", "root", "is_left"))
+        sets = _sets(cell.column("text"), idf)
+        one, others = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        pairs = [np.zeros((0, 2), np.int64)]
+        if len(one) and len(others):
+            weights = np.concatenate([sets[i][1] for i in others])
+            known, place = np.unique(np.concatenate([sets[i][0] for i in others]), return_inverse=True)
+            starts = np.cumsum([0, *(len(sets[i][0]) for i in others[:-1])])
+            total = np.add.reduceat(weights, starts, dtype=np.float64)
+            for i in one[[bool((root[others] != root[i]).any()) for i in one]]:
+                shingle, weight = sets[i]
+                at = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
+                is_known = known[at] == shingle
+                own_weights = np.zeros(len(known), np.float32)
+                own_weights[at[is_known]] = weight[is_known]
+                shared = np.add.reduceat(np.minimum(own_weights[place], weights), starts, dtype=np.float64)
+                alike = shared >= similarity * (total + weight.sum(dtype=np.float64) - shared)
+                found = content[others[alike & (root[others] != root[i])]]
+                pairs.append(np.stack([np.full(len(found), content[i]), found], axis=1))
+        pairs = np.concatenate(pairs)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    found = cells.join(texts, "content").groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _texts(nodes: DataFrame, documents: DataFrame, members: DataFrame) -> DataFrame:
+    """(content, text) of the contents ``nodes``."""
+    shown = members.join(nodes, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    return documents.select("doc_id", "text").join(_small(shown), "doc_id").select("content", "text")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, members: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """The pairs whose whole texts have the weighted Jaccard similarity."""
-    nodes = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    shown = members.join(nodes, "content").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    few = shown.count() <= BROADCAST_ROWS
-    texts = documents.select("doc_id", "text").join(F.broadcast(shown) if few else shown, "doc_id").select("content", "text")
+    texts = _texts(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct(), documents, members)
     with_texts = pairs.join(texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b")
 
     def compare(batches):
