@@ -155,8 +155,8 @@ def near_duplicates(documents: DataFrame, *, similarity: float = 0.8) -> DataFra
     contents = stored(members.groupBy("content").agg(F.first("draws").alias("draws")).where("draws is not null"), "contents")
 
     band = [F.xxhash64(F.lit(i), F.substring("draws", i * 4 * ROWS + 1, 4 * ROWS)) for i in range(BANDS)]
-    buckets = _split(contents.select("content", F.array(*band).alias("bands")), stored)
-    pairs = _candidates(buckets, contents, similarity - 0.2).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    buckets, split = _split(contents.select("content", F.array(*band).alias("bands")), stored)
+    pairs = _candidates(split, contents, similarity - 0.2).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = stored(_verified(stored(pairs, "pairs"), documents, members, idf, similarity), "links")
     roots = _completed(buckets.where("n > 2").select("bucket", "content"), links, documents, members, idf, similarity, stored)
 
@@ -168,8 +168,10 @@ def near_duplicates(documents: DataFrame, *, similarity: float = 0.8) -> DataFra
     return members.select("doc_id", "content").join(by_content, "content").drop("content")
 
 
-def _split(bands: DataFrame, stored) -> DataFrame:
-    """(bucket, content, n) of buckets with two texts or more.
+def _split(bands: DataFrame, stored) -> tuple[DataFrame, DataFrame]:
+    """(content, bucket, n) of buckets with two texts or more: whole ones, and the same with
+    the large ones split. The split only finds most pairs sooner; pairs that it parts are
+    compared when the whole buckets are completed.
 
     Texts of a large bucket meet again where they share another band too, as near copies
     almost surely do. If a bucket is still large then, its texts are much alike: it is cut
@@ -182,7 +184,7 @@ def _split(bands: DataFrame, stored) -> DataFrame:
     is_large = F.col("n") > LARGE_BUCKET
     first = sized(bands.select("content", F.explode("bands").alias("bucket")), "buckets")
     if not first.where(is_large).limit(1).count():
-        return first
+        return first, first
     other = F.explode(F.array_remove("bands", F.col("bucket"))).alias("other")
     both = first.where(is_large).join(bands, "content").select("content", "bucket", other)
     second = sized(both.select("content", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct(), "double-buckets")
@@ -191,7 +193,7 @@ def _split(bands: DataFrame, stored) -> DataFrame:
     own = alike.where(F.col("nth") > PIVOTS).select("content", "bucket", F.pmod(F.xxhash64("content"), parts).alias("part"))
     pivots = alike.where(F.col("nth") <= PIVOTS).select("content", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     third = sized(own.union(pivots).select("content", F.xxhash64("bucket", "part").alias("bucket")), "parts")
-    return first.where(~is_large).union(second.where(~is_large)).union(third)
+    return first, first.where(~is_large).union(second.where(~is_large)).union(third)
 
 
 def _candidates(buckets: DataFrame, contents: DataFrame, least: float) -> DataFrame:
