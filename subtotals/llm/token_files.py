@@ -5,12 +5,14 @@ Simple-8b. A retried task replaces its own files only, as with any Spark output.
 
 A text's ids come from the ``tokenizers`` library. Byte-level BPE never merges across the
 places where its split pattern always cuts, so a task encodes each distinct piece of text
-once and puts the texts together from them. Null texts are empty; equal document ids
+once and puts the texts together from them. An added token, such as <|endoftext|>, stays in
+one piece with the text around it, as it changes how white space is split. Null texts are empty; equal document ids
 follow each other.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -58,6 +60,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        added = [re.escape(x.content.encode()) for x in self.tokenizer.get_added_tokens_decoder().values() if x.content]
+        self.added = re.compile(b"(?:" + b"|".join(sorted(added, key=len, reverse=True)) + rb")\s*") if added else None
         self.most = most
         self._forget()
 
@@ -88,7 +92,10 @@ class PieceEncoder:
         n = len(offsets) - 1
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(n, np.int64)
+        raw = data.tobytes()
         cut = _piece_starts(data)
+        for token in self.added.finditer(raw) if self.added else ():
+            cut[max(token.start() - 1, 0) : token.end() + 1] = False
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         bounds = np.append(np.flatnonzero(cut), len(data))
         pieces = text_bytes.words(data, bounds, _ALL)
@@ -97,7 +104,6 @@ class PieceEncoder:
         if len(self.known) + new.sum() > self.most:
             self._forget()
             new[:] = True
-        raw = data.tobytes()
         spans = zip(pieces.start[one[new]].tolist(), pieces.end[one[new]].tolist(), strict=True)
         self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
         place = self.place[np.searchsorted(self.known, distinct)][which]
