@@ -1,8 +1,9 @@
 """Language of a text by cross-parsing against suffix automata.
 
 For each language a suffix automaton holds every substring of some labelled text. A text
-is cut greedily into phrases, each the longest match in the automaton; the language that
-needs the fewest phrases per byte wins. All automata hold the same amount of text.
+is cut greedily into phrases, each the longest match in the automaton. A phrase costs the
+bits that name a place in the language's sample or a single byte, so samples of different
+sizes compare; the language that needs the fewest bits wins.
 
 Texts are parsed in pieces of a fixed length, all pieces of a batch side by side, so one
 long text costs no more per byte than many short ones.
@@ -68,6 +69,8 @@ class LanguageModel:
         seen = np.unique(np.concatenate(texts)) if texts else np.zeros(0, np.uint8)
         self.symbols = np.zeros(256, np.int32)  # 0: a byte that no sample has
         self.symbols[seen] = np.arange(1, len(seen) + 1)
+        bits = np.log2([256 + len(x) for x in texts])
+        self.cost = bits / bits.max(initial=1)  # of a phrase, 1 in the largest sample
         tables, at = [], 0
         self.roots = np.zeros(len(texts), np.int32)
         for i, x in enumerate(texts):
@@ -79,7 +82,7 @@ class LanguageModel:
         self.moves = np.concatenate(tables) if tables else np.zeros((1, 1), np.int32)
 
     def phrases(self, texts: pa.Array) -> np.ndarray:
-        """Phrases per byte that each text (rows) needs in each language (columns)."""
+        """Phrases per byte that each text (rows) needs in each language (columns), by their cost."""
         out = np.zeros((len(texts), len(self.languages)))
         width = self.moves.shape[1]
         moves = self.moves.ravel()
@@ -105,7 +108,7 @@ class LanguageModel:
                 state[:, :n] = np.maximum(state[:, :n], roots[:, :n])
             for k in range(len(self.languages)):
                 out[row : row + len(sizes), k] = np.bincount(text, count[k], len(sizes)) / np.maximum(sizes, 1)
-        return out
+        return out * self.cost
 
     def predict(self, text: Column) -> Column:
         """Struct of ``lang_pred`` and ``score``. A null text or one without a letter is
@@ -134,21 +137,21 @@ def fit(labelled: DataFrame, *, sample_bytes: int = 60_000, max_texts: int = 100
     """Fit on rows (doc_id, text, lang); null languages and texts are left out.
 
     Each language learns from at most ``max_texts`` of its texts, in the order of a hash of
-    their id, joined and cut at ``sample_bytes`` bytes, or at the size of the smallest
-    language's sample. Texts longer than ``sample_bytes`` aren't learned from.
+    their id, joined and cut at ``sample_bytes`` bytes. The rest of a text longer than a
+    tenth of that is only used if the others don't fill the sample.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("language"), "doc_id"), "doc_id")
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, sample_bytes))
-        .select("doc_id", "lang", "text")
+        labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+        .select("doc_id", "lang", F.substring("text", 1, sample_bytes).alias("text"))
         .withColumn("nth", F.row_number().over(first))
         .where(F.col("nth") <= max_texts)
         .orderBy("lang", "nth")
         .collect()
     )
-    samples: dict[str, bytes] = {}
+    texts: dict[str, list[bytes]] = {}
     for r in rows:
-        if len(samples.get(r.lang, b"")) < sample_bytes:
-            samples[r.lang] = samples.get(r.lang, b"") + r.text.encode() + b" "
-    size = min([sample_bytes, *map(len, samples.values())]) if samples else 0
-    return LanguageModel({k: v[:size] for k, v in samples.items()})
+        texts.setdefault(r.lang, []).append(r.text.encode())
+    share = max(sample_bytes // 10, 1)
+    parts = {k: [*(x[:share] for x in v), *(x[share:] for x in v if len(x) > share)] for k, v in texts.items()}
+    return LanguageModel({k: b" ".join(v)[:sample_bytes] for k, v in parts.items()})
