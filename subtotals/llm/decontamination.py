@@ -4,8 +4,11 @@ The index stores where documents have the words that the benchmark uses: a posti
 word, a document and a position. Of every ``WINDOW`` consecutive words of a benchmark item
 the words rarest in the documents are looked up first. Where their postings, moved by their
 distance in the item, agree, the item may stand in the document; there the postings of all
-its words are intersected. Runs of ``WINDOW`` words or more are exact matches; an item most
-of whose words stand at their place is a near match.
+its words are intersected. Runs of ``WINDOW`` words or more are exact matches.
+
+An item most of whose words stand in a document in order is a near match; words may be
+changed, inserted or left out between them. For these, as many more of the item's rarest
+words are looked up as may be missing, so any near match has enough of them.
 
 Words are lower-case (A-Z only) runs of letters, digits and non-ASCII characters. An item of
 fewer words than a window matches whole. Null texts have no words.
@@ -41,10 +44,36 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def _in_order(candidates: DataFrame, item_words: DataFrame, index: DataFrame, near: float) -> DataFrame:
+    """(document, item) of the ``candidates`` (document, passage, reach, shift as a band) that
+    have ``near`` of the item's words in order, with shifts that differ by ``reach`` at most."""
+    start = F.col("shift") * (F.col("reach") + 1)
+    expected = candidates.withColumn("start", start).join(item_words.select("passage", "item", "size", "place", "word_id"), "passage")
+    moved = F.col("position") - F.col("place") - F.col("start")
+    found = expected.join(index, ["document", "word_id"]).where(moved.between(0, 2 * F.col("reach") + 1))
+    pair = F.struct("place", (-F.col("position")).alias("back"), moved.alias("moved"))
+    groups = found.groupBy("document", "item", "passage", "size", "reach", "start").agg(F.array_sort(F.collect_set(pair)).alias("pairs"), F.count_distinct("place").alias("places"))
+
+    def extended(ends: Column, x: Column) -> Column:
+        """``ends`` has the first position at which a run in order of each length can end."""
+        position = (-x["back"]).cast("long")
+        later = F.filter(ends, lambda e: e >= position)
+        return F.concat(F.filter(ends, lambda e: e < position), F.array(position), F.slice(later, 2, F.greatest(F.size(later), F.lit(1))))
+
+    def longest(first: Column) -> Column:
+        inside = F.filter("pairs", lambda x: x["moved"].between(first, first + F.col("reach")))
+        return F.size(F.aggregate(inside, F.array().cast("array<bigint>"), extended))
+
+    enough = F.col("size") * near
+    most = F.array_max(F.transform(F.sequence(F.lit(0).cast("long"), F.col("reach")), longest))
+    return groups.where(F.col("places") >= enough).where(most >= enough).select("document", "item").distinct()
+
+
 def find(documents: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, near: float = 0.8) -> DataFrame:
     """For each of ``documents`` (doc_id, text): doc_id, n_words, hit_words (those inside an
     exact match), items (ids of matched items, sorted as text) and near_items (ids of items
-    with ``near`` of their words at their place, exact matches among them)."""
+    with ``near`` of their words in order, moved against each other by no more words than may
+    be missing; exact matches among them)."""
     folder = work_dir(documents.sparkSession, "decontamination")
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
 
@@ -68,23 +97,33 @@ def find(documents: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, ne
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("frequency", "place", "word_id")).over(from_here)), 1, RAREST)
     first = terms.withColumn("rarest", rarest).where(F.col("place") <= F.greatest(F.col("size") - window, F.lit(0)))
     anchors = first.select("passage", F.least("size", F.lit(window), F.lit(RAREST)).alias("needed"), F.explode("rarest").alias("term"))
-    anchors = anchors.where("term.frequency > 0").select("passage", "needed", "term.place", "term.word_id").distinct()
-
-    looked_up = index.join(_small(anchors, item_words.count()), "word_id")
-    agreeing = looked_up.groupBy("document", "passage", (F.col("position") - F.col("place")).alias("shift")).agg(F.count_distinct("place").alias("found"), F.first("needed").alias("needed"))
-    places = _stored(agreeing.where("found >= needed").select("document", "passage", "shift"), folder, "places")
-    suspects = places.select("document").distinct()
+    anchors = anchors.where("term.frequency > 0").select("passage", "needed", "term.place", "term.word_id", F.lit(0).cast("long").alias("reach")).distinct()
+    least = F.ceil(F.col("size") * near)
+    ranked = terms.withColumn("reach", F.col("size") - least).withColumn("needed", F.least(least, F.lit(RAREST)).cast("int"))
+    ranked = ranked.withColumn("nth", F.row_number().over(Window.partitionBy("passage").orderBy("frequency", "place")))
+    near_anchors = ranked.where("reach > 0 and nth <= reach + needed and frequency > 0").select(*anchors.columns)
+
+    # shifts of a near match differ by up to its reach, so they meet in one of two overlapping bands
+    looked_up = index.join(_small(anchors.union(near_anchors), item_words.count()), "word_id").withColumn("shift", (F.col("position") - F.col("place")).cast("long"))
+    band = F.floor(F.col("shift") / (F.col("reach") + 1))
+    looked_up = looked_up.withColumn("shift", F.explode(F.when(F.col("reach") > 0, F.array(band - 1, band)).otherwise(F.array("shift"))))
+    agreeing = looked_up.groupBy("document", "passage", "reach", "shift").agg(F.count_distinct("place").alias("found"), F.first("needed").alias("needed"))
+    candidates = _stored(agreeing.where("found >= needed").select("document", "passage", "reach", "shift"), folder, "places")
+    places = candidates.where("reach = 0").drop("reach")
+    suspects = candidates.select("document").distinct()
     near_by = index.join(_small(suspects, suspects.count()), "document")
     expected = places.join(item_words.select("passage", "item", "size", "place", "word_id"), "passage").withColumn("position", F.col("shift") + F.col("place"))
     matched = expected.join(near_by, ["document", "position", "word_id"]).distinct()  # copies of a document have the same postings
 
     placed = Window.partitionBy("document", "item", "passage", "shift")
-    runs = matched.withColumn("run", F.col("place") - F.row_number().over(placed.orderBy("place"))).withColumn("found", F.count(F.lit(1)).over(placed))
+    runs = matched.withColumn("run", F.col("place") - F.row_number().over(placed.orderBy("place")))
     run = Window.partitionBy("document", "item", "passage", "shift", "run")
-    judged = runs.withColumn("exact", F.count(F.lit(1)).over(run) >= F.least(F.col("size"), F.lit(window))).where(F.col("exact") | (F.col("found") >= F.col("size") * near))
-    by_document = judged.groupBy("document").agg(
-        F.count_distinct(F.when(F.col("exact"), F.col("position"))).alias("hit_words"),
-        F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
+    judged = runs.withColumn("exact", F.count(F.lit(1)).over(run) >= F.least(F.col("size"), F.lit(window))).where("exact")
+    similar = _in_order(candidates.where("reach > 0"), item_words, near_by, near)
+    both = judged.select("document", "item", "position").union(similar.select("document", "item", F.lit(None).cast("int")))
+    by_document = both.groupBy("document").agg(
+        F.count_distinct("position").alias("hit_words"),
+        F.array_sort(F.collect_set(F.when(F.col("position").isNotNull(), F.col("item")))).alias("items"),
         F.array_sort(F.collect_set("item")).alias("near_items"),
     )
     none = F.array().cast("array<string>")
