@@ -7,8 +7,8 @@ opened next, until enough leaves are visited. How many that is follows from a ca
 some queries the true neighbours are found by comparing them with every vector, and the
 number of leaves is widened until the wanted share of these neighbours would be reached.
 
-Equal vectors are compared once, whatever their number, and large leaves are split into
-blocks, so one task never holds a whole leaf. Vectors that are null, zero, of another
+Of equal vectors only the few that a query can return are compared, and large leaves are split
+into blocks, so one task never holds a whole leaf. Equal scores rank by the smaller id. Vectors that are null, zero, of another
 dimension than most or that hold null or non-finite components take no part.
 """
 
@@ -27,8 +27,8 @@ from subtotals.config import work_dir
 from subtotals.llm.sampling import bounded_sample
 
 BLOCK = 4096
-SALTS = 16
-_FOUND = "array<struct<distance: double, ids: array<bigint>>>"
+#: Results that a task holds at most before it passes them on.
+TASK_RESULTS = 2_000_000
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -81,14 +81,16 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
-def fit_tree(vectors: np.ndarray, *, branches: int = 12, leaf_size: int = 128, rounds: int = 8, seed: int = 7) -> Tree:
+def fit_tree(vectors: np.ndarray, *, branches: int = 12, depth: int = 2, leaf_size: int = 64, rounds: int = 8, seed: int = 7) -> Tree:
+    """Split into ``branches`` at each of ``depth`` levels. The number of leaves doesn't grow
+    with the vectors, so neither does the number of leaves that a query has to visit."""
     rng = np.random.default_rng(seed)
     children: list[list[int]] = [[]]
     centres = [vectors.mean(axis=0) if len(vectors) else np.zeros(vectors.shape[1])]
-    todo = [(0, vectors)]
+    todo = [(0, vectors, depth)]
     while todo:
-        node, own = todo.pop()
-        if len(own) <= leaf_size:
+        node, own, levels = todo.pop()
+        if not levels or len(own) <= leaf_size:
             continue
         means = own[rng.choice(len(own), branches, replace=False)]
         for _ in range(rounds):
@@ -101,22 +103,45 @@ def fit_tree(vectors: np.ndarray, *, branches: int = 12, leaf_size: int = 128, r
             continue  # all alike
         for mean, part in zip(means, parts, strict=True):
             children[node].append(len(children))
-            todo.append((len(children), part))
+            todo.append((len(children), part, levels - 1))
             children.append([])
             centres.append(mean)
     return Tree(children, np.array(centres))
 
 
-def _best(scores: np.ndarray, ids: list, k: int) -> list[list[dict]]:
-    """For each row of scores its ``k`` largest, ties to the smallest id."""
-    out = []
-    for row in scores:
-        near = np.arange(len(row))
-        if len(row) > k:
-            near = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k])
-        found = sorted((-row[i], ids[i]) for i in near.tolist())[:k]
-        out.append([{"distance": d, "ids": x} for d, x in found])
-    return out
+class Best:
+    """The ``k`` largest scores of each query so far, ties to the smallest id."""
+
+    def __init__(self, k: int):
+        self.k = k
+        self.query = np.zeros(0, np.int64)
+        self.id, self.score = self.query, np.zeros(0)
+
+    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        query, ids, score = (np.concatenate(x) for x in ((self.query, query), (self.id, ids), (self.score, score)))
+        order = np.lexsort((ids, -score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        first = np.ones(len(query), bool)
+        first[1:] = query[1:] != query[:-1]
+        place = np.arange(len(query)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+        kept = place < self.k
+        self.query, self.id, self.score = query[kept], ids[kept], score[kept]
+
+    def batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.query), pa.array(self.id), pa.array(self.score)], ["query_id", "vec_id", "score"])
+
+
+def _top(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of ``queries``, id, score) of each query's ``k`` largest inner products and all
+    that tie with the last of them.
+
+    The last digits of a matrix product depend on a vector's place in the matrix, so the scores
+    of the chosen ones are summed again. Equal vectors then have equal scores.
+    """
+    scores = queries @ vectors.T
+    least = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else np.full((len(queries), 1), -np.inf)
+    row, column = np.nonzero(scores >= least - 1e-12 * np.abs(least))
+    return row, ids[column], (queries[row] * vectors[column]).sum(axis=1)
 
 
 def usable(embedding: Column) -> Column:
@@ -139,9 +164,9 @@ def search(vectors: DataFrame, is_query: Column, *, k: int = 20, recall: float =
 
     # Of equal vectors the k + 1 with the smallest ids are all that any query can return.
     nth = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    distinct = good.select("vec_id", "embedding").withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    candidates = good.select("vec_id", "embedding").withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
 
-    sample = _matrix(bounded_sample(distinct.withColumn("id", F.col("ids")[0]), "id", sample_rows).select("embedding").toArrow().column(0)) if common else np.zeros((0, 1))
+    sample = _matrix(bounded_sample(candidates, "vec_id", sample_rows).select("embedding").toArrow().column(0)) if common else np.zeros((0, 1))
     tree = fit_tree(sample)
 
     def assign(batches):
@@ -150,51 +175,72 @@ def search(vectors: DataFrame, is_query: Column, *, k: int = 20, recall: float =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf.astype(np.int32))], [*batch.schema.names, "leaf"])
 
     folder = work_dir(spark, "vector-search")
-    distinct.mapInArrow(assign, "embedding array<float>, ids array<bigint>, leaf int").write.parquet(f"{folder}/leaves")
-    leaves = spark.read.schema("embedding array<float>, ids array<bigint>, leaf int").parquet(f"{folder}/leaves")
-    queries = good.where("is_query").groupBy("embedding").agg(F.min("vec_id").alias("query"))
+    in_leaves = "vec_id bigint, embedding array<float>, leaf int"
+    candidates.mapInArrow(assign, in_leaves).write.parquet(f"{folder}/leaves")
+    leaves = spark.read.schema(in_leaves).parquet(f"{folder}/leaves")
+    queries = good.where("is_query").select("vec_id", "embedding")
     n_queries = queries.count()
     visits = _calibrate(leaves, queries, tree, k, recall, sample_queries)
 
-    row_blocks = {r.leaf: -(-r["count"] // BLOCK) for r in leaves.groupBy("leaf").count().collect()}  # one for each leaf
-    query_blocks = -(-n_queries * visits // (tree.leaves * BLOCK))
+    # A leaf is compared in blocks of vectors and parts of queries, about BLOCK of each.
+    blocks = {r.leaf: -(-r["count"] // BLOCK) for r in leaves.groupBy("leaf").count().collect()}  # one for each leaf
+    parts = max(1, -(-n_queries * visits // (tree.leaves * BLOCK)))
 
     def walk(batches):
+        """Queries by the leaves they visit: one row for each leaf, block and some queries."""
         for batch in batches:
-            found = tree.visit(_matrix(batch.column("embedding")), visits) if len(batch) else []
-            blocks = [[[leaf, b] for leaf in x for b in range(row_blocks.get(leaf, 0))] for x in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.list_(pa.list_(pa.int32())))], [*batch.schema.names, "bins"])
-
-    asked = queries.repartition("query").mapInArrow(walk, "embedding array<float>, query bigint, bins array<array<int>>")
-    asked = asked.select("embedding", "query", F.pmod(F.xxhash64("query"), F.lit(query_blocks or 1)).alias("part"), F.explode("bins").alias("bin"))
-    blocks = F.create_map(*[F.lit(x) for pair in row_blocks.items() for x in pair])[F.col("leaf")] if row_blocks else F.lit(1)
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((query_blocks or 1) - 1).cast("long")))
-    held = leaves.withColumn("block", F.pmod(F.xxhash64("embedding"), blocks).cast("int")).withColumn("part", every_part)
+            for at in range(0, len(batch), BLOCK):
+                some = batch.slice(at, BLOCK)
+                ids, vectors = some.column("vec_id").to_numpy(), _matrix(some.column("embedding"))
+                found = tree.visit(vectors, visits)
+                leaf = np.concatenate(found)
+                query = np.repeat(np.arange(len(ids)), [len(x) for x in found])
+                part = int(ids[0] % parts)
+                rows = []
+                for x in np.unique(leaf).tolist():
+                    asked = query[leaf == x]
+                    packed = (ids[asked].astype("<i8").tobytes(), vectors[asked].astype("<f4").tobytes())
+                    rows += [(x, b, part, *packed) for b in range(blocks.get(x, 0))]
+                columns = list(zip(*rows, strict=True)) or [[]] * 5
+                kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["leaf", "block", "part", "queries", "vectors"])
+
+    asked = queries.repartition(F.xxhash64("vec_id")).mapInArrow(walk, "leaf int, block int, part int, queries binary, vectors binary")
+    n_blocks = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("leaf")] if blocks else F.lit(1)
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    held = leaves.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")).withColumn("part", every_part)
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not len(asked) or not len(held):
-            return pa.table({"query": pa.array([], pa.int64()), "found": pa.array([], found_type)})
-        scores = _matrix(asked.column("embedding")) @ _matrix(held.column("embedding")).T
-        return pa.table({"query": asked.column("query"), "found": pa.array(_best(scores, held.column("ids").to_pylist(), k + 1), found_type)})
-
-    found_type = pa.list_(pa.struct([("distance", pa.float64()), ("ids", pa.list_(pa.int64()))]))
-    keys = [F.col("leaf"), F.col("block"), F.col("part")]
-    pairs = asked.select("embedding", "query", F.col("bin")[0].alias("leaf"), F.col("bin")[1].alias("block"), "part").groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, f"query bigint, found {_FOUND}")
-    nearest = pairs.groupBy("query").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1).alias("found"))
-    each = F.flatten(F.transform("found", lambda f: F.transform(f["ids"], lambda i: F.struct(f["distance"], i)))).cast("array<struct<distance: double, vec_id: bigint>>")
-    nearest = nearest.select("query", F.slice(F.sort_array(each), 1, k + 1).alias("found"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-
-    # Every query with its vector's result; salted, as many queries may have one vector.
-    first = queries.select("embedding", "query", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    asking = good.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(SALTS)).cast("int").alias("salt"))
-    known = asking.join(first, ["embedding", "salt"]).select("query_id", "query", "salt").join(nearest, ["query", "salt"])
-    others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
-    return known.select("query_id", F.posexplode(others).alias("place", "near")).select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.distance")).alias("score"))
+        best = Best(k + 1)
+        if len(held):
+            ids, vectors = held.column("vec_id").to_numpy(), _matrix(held.column("embedding"))
+            for some, matrix in zip(asked.column("queries"), asked.column("vectors"), strict=True):
+                query = np.frombuffer(some.as_py(), "<i8")
+                row, near, score = _top(np.frombuffer(matrix.as_py(), "<f4").reshape(len(query), -1).astype(np.float64), vectors, ids, k + 1)
+                best.add(query[row], near, score)
+        return pa.Table.from_batches([best.batch()])
+
+    def narrow(batches):
+        """Only the best of a task's results leave it."""
+        best = Best(k + 1)
+        for batch in batches:
+            best.add(*(batch.column(c).to_numpy() for c in ("query_id", "vec_id", "score")))
+            if len(best.query) > TASK_RESULTS:
+                yield best.batch()
+                best = Best(k + 1)
+        yield best.batch()
+
+    result = "query_id bigint, vec_id bigint, score double"
+    keys = ("leaf", "block", "part")
+    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, result).mapInArrow(narrow, result)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = found.where("query_id <> vec_id").withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _calibrate(leaves: DataFrame, queries: DataFrame, tree: Tree, k: int, recall: float, sample_queries: int) -> int:
     """Leaves to visit so that ``recall`` of the true neighbours of some queries is found."""
-    rows = bounded_sample(queries, "query", sample_queries).toArrow()
+    rows = bounded_sample(queries, "vec_id", sample_queries).toArrow()
     if not len(rows):
         return 1
     asked = _matrix(rows.column("embedding"))
