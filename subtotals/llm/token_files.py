@@ -25,7 +25,7 @@ from subtotals.llm import simple8b, text_bytes
 
 SHARD_IDS = 1 << 18
 #: Texts and new pieces encoded at once; they bound a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 PIECES = 8192
 SHARDS = "part int, start_in_part long, doc_ids array<long>, n_tokens array<int>, n_ids int, blocks array<int>, words binary, escaped binary"
 
@@ -94,6 +94,8 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), np.zeros(n, np.int64)
         raw = data.tobytes()
         cut = _piece_starts(data)
+        ends = offsets[1:] - 1
+        cut[ends[ends >= 0]] = False  # what follows a text's last byte is another text
         for token in self.added.finditer(raw) if self.added else ():
             cut[max(token.start() - 1, 0) : token.end() + 1] = False
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
