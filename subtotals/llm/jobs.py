@@ -8,7 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtotals.config import work_dir
-from subtotals.llm import decontamination, language, language_model, mixing, near_duplicates, quality, secret_scan, token_files, toxicity, vector_search
+from subtotals.llm import (
+    decontamination,
+    filter_audit,
+    language,
+    language_model,
+    mixing,
+    near_duplicates,
+    phrase_fingerprints,
+    quality,
+    ranked_search,
+    secret_scan,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from subtotals.llm.sampling import bounded_sample, fold
 
 
@@ -123,3 +137,18 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document. One in ten documents is held out from learning."""
     scored = language_model.score(_table(spark, tables_dir, "documents"), fold("doc_id", 10) != 0)
     return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best, out of all."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order of the filters."""
+    return filter_audit.audit(filter_audit.failures(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrase fingerprint of every document, compared with an edited text and with the next document."""
+    return phrase_fingerprints.compare(_table(spark, tables_dir, "documents"))
