@@ -13,7 +13,8 @@ other empty texts and unlike the rest.
 from __future__ import annotations
 
 import hashlib
-from zlib import crc32
+from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,59 +30,62 @@ DRAWS = 128
 RANGE_ROWS = 2_000
 MOST_RANGES = 50_000
 
-_FACTORS = np.random.default_rng(13).integers(1, 1 << 62, DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_NOTHING = np.full(DRAWS, ~np.uint64(0))
+_FACTORS = np.random.default_rng(13).integers(0, 1 << 31, (DRAWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_NOTHING = np.full(DRAWS, 0xFFFFFFFF, np.uint32)
 _PHRASES_AT_ONCE = 4096
 _RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
+#: Where a phrase begins; phrases are multiples of 256, so that a byte can be added.
+START = 1 << 8
+_SPREAD = 0x9E3779B97F4A7C15
+_BITS = (1 << 62) - 256
 
-def parse(data: bytes, known: set[bytes], at: int, until: int) -> tuple[list[bytes], int]:
-    """New phrases of ``data`` from ``at`` on that end at ``until`` or before, and where the next
-    phrase begins. ``known`` has the phrases before and takes in the new ones."""
-    phrases = []
-    n = len(data)
-    while at < until:
-        end = at + 1
-        phrase = data[at:end]
-        while phrase in known and end < n:
-            end += 1
-            phrase = data[at:end]
-        if end > until:
-            break
-        known.add(phrase)
-        phrases.append(phrase)
-        at = end
-    return phrases, at
-
-
-def least_hashes(phrases: list[bytes]) -> np.ndarray:
+
+def parse(data: bytes, phrases: dict[int, int], phrase: int = START) -> int:
+    """Parse on: add the new phrases of ``data`` to ``phrases`` and return the unfinished one.
+
+    A phrase is a hash of its bytes. ``phrases`` leads from a phrase plus a byte to the longer
+    phrase, in the order in which they were found.
+    """
+    known = phrases.get
+    for byte in data:
+        longer = phrase + byte
+        phrase = known(longer)
+        if phrase is None:
+            phrases[longer] = longer * _SPREAD & _BITS
+            phrase = START
+    return phrase
+
+
+def least_hashes(phrases: Iterable[int]) -> np.ndarray:
     """The least hash of the phrases under each hash function."""
     out = _NOTHING
-    h = np.fromiter(map(crc32, phrases), np.uint64, len(phrases))
-    h = (h + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(29)
+    h = (np.fromiter(phrases, np.uint64) >> np.uint64(30)).astype(np.uint32)
     for i in range(0, len(h), _PHRASES_AT_ONCE):
-        out = np.minimum(out, (h[i : i + _PHRASES_AT_ONCE, None] * _FACTORS).min(axis=0))
+        out = np.minimum(out, (h[i : i + _PHRASES_AT_ONCE] * _FACTORS).min(axis=1))
     return out
 
 
 def text_signature(text: str) -> np.ndarray:
     """The signature of one text."""
-    data = text.encode()
-    return least_hashes(parse(data, set(), 0, len(data))[0])
+    phrases: dict[int, int] = {}
+    parse(text.encode(), phrases)
+    return least_hashes(phrases.values())
 
 
 def edited_signatures(text: str, kept: int, edited: str) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of a text and of an edited one that has its first ``kept`` characters.
 
-    Both parses agree up to the first phrase that reaches beyond these, so that part is done once.
+    These characters are parsed once for both.
     """
-    data, other = text.encode(), edited.encode()
-    known: set[bytes] = set()
-    phrases, at = parse(data, known, 0, len(text[:kept].encode()))
-    both = least_hashes(phrases)
-    rest = parse(other, known.copy(), at, len(other))[0]
-    return np.minimum(both, least_hashes(parse(data, known, at, len(data))[0])), np.minimum(both, least_hashes(rest))
+    phrases: dict[int, int] = {}
+    unfinished = parse(text[:kept].encode(), phrases)
+    other, common = phrases.copy(), len(phrases)
+    both = least_hashes(phrases.values())
+    parse(text[kept:].encode(), phrases, unfinished)
+    parse(edited[kept:].encode(), other, unfinished)
+    own, changed = (least_hashes(islice(x.values(), common, None)) for x in (phrases, other))
+    return np.minimum(both, own), np.minimum(both, changed)
 
 
 def fingerprint(signature: np.ndarray) -> str:
@@ -89,12 +93,12 @@ def fingerprint(signature: np.ndarray) -> str:
 
 
 def _places(signature: np.ndarray) -> np.ndarray:
-    return (signature >> np.uint64(24)).astype(np.uint8)
+    return (signature >> np.uint32(8)).astype(np.uint8)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common phrases of two signatures, 0 to 1."""
-    if (a is not b) and bool((a == _NOTHING).all()) != bool((b == _NOTHING).all()):
+    if bool((a == _NOTHING).all()) != bool((b == _NOTHING).all()):
         return 0.0
     equal = float((_places(a) == _places(b)).mean())
     return max(0.0, (equal - 1 / 256) / (1 - 1 / 256))

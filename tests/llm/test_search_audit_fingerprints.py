@@ -146,10 +146,24 @@ def test_fingerprints_follow_the_order_of_ids(documents, texts, monkeypatch):
     assert len(found) == len(texts) and len(set(prints.values())) == len(prints)
 
 
+def phrases_by_hand(text: str) -> set[str]:
+    found, at = set(), 0
+    while at < len(text):
+        end = at + 1
+        while text[at:end] in found and end < len(text):
+            end += 1
+        found.add(text[at:end])
+        at = end
+    return found
+
+
 def test_likeness_estimates_the_share_of_common_phrases():
     for seed in range(6):
         a, b = prose(seed, 800), prose(seed, 400) + prose(seed + 50, 400)
-        sets = [set(phrase_fingerprints.parse(t.encode(), set(), 0, len(t))[0]) for t in (a, b)]
+        sets = [phrases_by_hand(t) for t in (a, b)]
+        parsed: dict = {}
+        phrase_fingerprints.parse(a.encode(), parsed)
+        assert len(set(parsed.values())) == len(sets[0])
         true = len(sets[0] & sets[1]) / len(sets[0] | sets[1])
         assert phrase_fingerprints.likeness(*map(phrase_fingerprints.text_signature, (a, b))) == pytest.approx(true, abs=0.16)
 
