@@ -1,12 +1,11 @@
 """Command line: build the detail and totals reports from CSV files.
 
-    python -m subtotals --invoices invoices/ --tiers tiers/ --out reports/ [--first-match | --scan]
+    python -m subtotals --invoices invoices/ --tiers tiers/ --out reports/ [--first-match]
 
-Reads every invoice and tier file under the given paths (any line ending, header
+Reads every invoice and tier file under the given paths (any size, any line ending, header
 bound by name), quarantines bad records under ``<out>/records`` and writes
-``<out>/detail.csv`` and ``<out>/totals.csv`` with the report headers. ``--scan`` is for
-files too large for one task: Spark splits them, their columns must be in the usual
-order and a malformed record stops the job. Submit it with ``spark-submit -m subtotals ...`` or run it with a local master.
+``<out>/detail.csv`` and ``<out>/totals.csv`` with the report headers. Submit it with
+``spark-submit -m subtotals ...`` or run it with a local master.
 """
 
 from __future__ import annotations
@@ -14,14 +13,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 from subtotals.config import recommended_conf
-from subtotals.operators.aggregates import detail_report
-from subtotals.plans.csv_jobs import reports_job
-from subtotals.plans.outputs import write_both_reports
-from subtotals.sources.csv_files import read_csv_files, scan_csv
-from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
+from subtotals.plans.csv_jobs import path_reports_job
 
 
 def main(argv=None) -> None:
@@ -29,9 +23,7 @@ def main(argv=None) -> None:
     parser.add_argument("--invoices", required=True, help="invoice CSV file or folder")
     parser.add_argument("--tiers", required=True, help="tier CSV file or folder")
     parser.add_argument("--out", required=True, help="output folder for the report files")
-    rule = parser.add_mutually_exclusive_group()
-    rule.add_argument("--first-match", action="store_true", help="first listed tier, ratings floored at 0")
-    rule.add_argument("--scan", action="store_true", help="split large, well-formed files over tasks")
+    parser.add_argument("--first-match", action="store_true", help="first listed tier, ratings floored at 0")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     parser.add_argument(
         "--checkpoint-dir", default=None, help="shared folder for lineage cuts (default <out>/_checkpoints)"
@@ -48,17 +40,7 @@ def main(argv=None) -> None:
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir or f"{args.out.rstrip('/')}/_checkpoints")
     out = args.out.rstrip("/")
-    if args.scan:
-        invoices, tiers = (
-            scan_csv(spark, path, T.StructType(layout.fields))
-            for path, layout in ((args.invoices, INVOICE_LAYOUT), (args.tiers, TIER_LAYOUT))
-        )
-        rows = write_both_reports(detail_report(invoices, tiers), out)
-    else:
-        files = read_csv_files(spark, args.invoices, "invoices").unionByName(
-            read_csv_files(spark, args.tiers, "tiers")
-        )
-        rows = reports_job(files, out, first_match=args.first_match)
+    rows = path_reports_job(spark, args.invoices, args.tiers, out, args.first_match)
     print(f"wrote {rows.count()} report rows to {args.out}")
     if existing is None:
         spark.stop()

@@ -5,7 +5,7 @@ parse each file once with ``sources.csv_text`` (in the JVM, by the task that rea
 its row) and store good records beside a quarantine of the bad ones. The reports read
 the stored records. Jobs that write take an output folder; their
 ``(spark, tables_dir)`` forms write under the session's checkpoint folder. A rerun
-replaces what the last one shows. The upserts keep a stored table and apply each
+replaces the output of the last one. The upserts keep a stored table and apply each
 delivered file once.
 """
 
@@ -22,14 +22,13 @@ from subtotals.operators import aggregates, grouping
 from subtotals.operators.joins import join_per_key
 from subtotals.operators.upsert import latest_per_key
 from subtotals.plans.outputs import write_both_reports
-from subtotals.plans.refresh import arrivals_by_quarter
 from subtotals.sources import csv_text
-from subtotals.sources.csv_text import INVOICE_LAYOUT, LAYOUTS, TIER_LAYOUT
+from subtotals.sources.csv_text import INVOICE_LAYOUT, LAYOUTS, TIER_PAIRS_LAYOUT
+from subtotals.sources.large_csv import split_csv_files
 from subtotals.sources.report_files import write_report_csv
+from subtotals.sources.stored import merge_deliveries
 from subtotals.sources.tables import csv_extracts, ledger_invoices
-from subtotals.streaming.batch_tables import BatchTables
 from subtotals.streaming.csv_ingest import parsed_once
-from subtotals.streaming.incremental import MergeStore
 
 FILE_ORDER = ("received_at", "extract_id", "record_no")
 
@@ -46,24 +45,23 @@ def parsed_invoices(files: DataFrame, keep=("extract_id",)) -> DataFrame:
 
 def parsed_tiers(files: DataFrame, keep=("extract_id",)) -> DataFrame:
     """Every record of the tier files, validated."""
-    return csv_text.parse_files(files.where(F.col("kind") == TIER_LAYOUT.kind), TIER_LAYOUT, keep)
+    return csv_text.parse_files(files.where(F.col("kind") == TIER_PAIRS_LAYOUT.kind), TIER_PAIRS_LAYOUT, keep)
 
 
 def store_records(files: DataFrame, out_dir: str, layouts, keep=("extract_id",)) -> dict[str, DataFrame]:
     """Parse the files of each layout and store their good and bad records.
 
-    The tables ``<kind>`` and ``<kind>_rejects`` under ``out_dir`` become visible
-    together and replace those of an earlier run. Returns them as stored, by name.
+    Writes the tables ``<kind>`` and ``<kind>_rejects`` under ``out_dir``, in place of those
+    of an earlier run. Returns them as stored, by name.
     """
     spark = files.sparkSession
-    tables = BatchTables(out_dir)
-    found = {}
-    with ExitStack() as stack:
-        for layout in layouts:
-            good, rejected = stack.enter_context(parsed_once(files, layout, keep))
-            found |= {layout.kind: good, f"{layout.kind}_rejects": rejected}
-        tables.replace(spark, found)
-    return {name: tables.read(spark, name, rows.schema) for name, rows in found.items()}
+    stored = {}
+    for layout in layouts:
+        with parsed_once(files, layout, keep) as (good, rejected):
+            for name, rows in ((layout.kind, good), (f"{layout.kind}_rejects", rejected)):
+                rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+                stored[name] = spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}")
+    return stored
 
 
 def csv_invoice_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,13 +79,13 @@ def csv_invoice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_tier_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the records of all tier files; return the table of good, typed ones."""
     out = output_dir(spark, "csv_tier_records")
-    return store_records(csv_extracts(spark, tables_dir), out, [TIER_LAYOUT])["tiers"]
+    return store_records(csv_extracts(spark, tables_dir), out, [TIER_PAIRS_LAYOUT])["tiers"]
 
 
 def csv_tier_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the records of all tier files; return the quarantine with reason and raw text."""
     out = output_dir(spark, "csv_tier_rejects")
-    return store_records(csv_extracts(spark, tables_dir), out, [TIER_LAYOUT])["tiers_rejects"]
+    return store_records(csv_extracts(spark, tables_dir), out, [TIER_PAIRS_LAYOUT])["tiers_rejects"]
 
 
 def csv_extract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +99,7 @@ def ingest_files(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     Bad records of both kinds stay under ``<out_dir>/records`` with their file id,
     position, reason and raw text. All keep ``received_at`` for file-order rules.
     """
-    stored = store_records(files, f"{out_dir}/records", LAYOUTS.values(), ("extract_id", "received_at"))
+    stored = store_records(files, f"{out_dir}/records", [INVOICE_LAYOUT, TIER_PAIRS_LAYOUT], ("extract_id", "received_at"))
     return stored["invoices"], stored["tiers"]
 
 
@@ -155,52 +153,52 @@ def reports_job(files: DataFrame, out_dir: str, first_match: bool = False) -> Da
     return write_both_reports(aggregates.detail_report(invoices, tiers), out_dir)
 
 
-# The column that keys the stored table of each kind of file.
-UPSERT_KEYS = {INVOICE_LAYOUT.kind: "invoice_id", TIER_LAYOUT.kind: "counter_party"}
+def path_reports_job(
+    spark: SparkSession, invoice_path: str, tier_path: str, out_dir: str, first_match: bool = False
+) -> DataFrame:
+    """Both reports from an invoice CSV and a tier CSV of any size, named by path.
 
+    A path may name a file, a folder or a pattern. Large files are split between tasks, also
+    when quoted fields hold line breaks. See ``reports_job`` for the rules and the output.
+    """
+    invoices = split_csv_files(spark, invoice_path, INVOICE_LAYOUT.kind)
+    tiers = split_csv_files(spark, tier_path, TIER_PAIRS_LAYOUT.kind)
+    return reports_job(invoices.unionByName(tiers), out_dir, first_match)
 
-def upsert_store(spark: SparkSession, path: str, kind: str) -> MergeStore:
-    """The stored keyed table that delivered files of ``kind`` are merged into.
 
-    Per key, the record latest in file order (received_at, extract_id, record_no)
-    wins, whichever step brought it, so the table does not depend on how files are
-    grouped into steps.
-    """
-    schema = T.StructType(
-        [
-            *LAYOUTS[kind].fields,
-            T.StructField("extract_id", T.LongType()),
-            T.StructField("record_no", T.LongType()),
-            T.StructField("received_at", T.TimestampType()),
-        ]
-    )
-    return MergeStore(spark, path, schema, lambda rows: latest_per_key(rows, [UPSERT_KEYS[kind]], file_order()))
+# The column that keys the stored table of each kind of file.
+UPSERT_KEYS = {"invoices": "invoice_id", "tiers": "counter_party"}
 
 
-def merge_files(store: MergeStore, files: DataFrame, kind: str) -> None:
-    """Merge the delivered files of ``kind`` not merged yet into ``store``, once each.
+def merge_files(files: DataFrame, kind: str, path: str) -> DataFrame:
+    """Merge the delivered files of ``kind`` into the keyed table at ``path``; return the table.
 
-    The batch key is the file's ``extract_id``. Good records with a key are upserted.
-    Bad records go to the store's table ``rejects`` under the same commit, so a step
-    that is repeated after a stop quarantines them once.
+    Per key, the good record latest in file order (received_at, extract_id, record_no)
+    wins, so the table does not depend on how files are grouped into runs. Files
+    delivered since the last run are merged in one step. Their bad records go to
+    ``<path>/rejects``, each step to its own folder.
     """
-    of_kind = files.where(F.col("kind") == kind)
+    layout, key = LAYOUTS[kind], UPSERT_KEYS[kind]
+    position = [
+        T.StructField("extract_id", T.LongType()),
+        T.StructField("record_no", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+    schema = T.StructType([*layout.fields, *position])
     with ExitStack() as stack:
 
-        def build(pending: DataFrame) -> dict[str, DataFrame]:
-            chosen = of_kind.join(pending, of_kind["extract_id"].cast("string") == pending["batch_key"], "left_semi")
-            good, rejected = stack.enter_context(parsed_once(chosen, LAYOUTS[kind], ("extract_id", "received_at")))
-            return {"rows": store.fold(good.where(F.col(UPSERT_KEYS[kind]).isNotNull())), "rejects": rejected}
+        def build(new: DataFrame, version: int) -> DataFrame:
+            good, rejected = stack.enter_context(parsed_once(new, layout, ("extract_id", "received_at")))
+            rejected.write.mode("overwrite").parquet(f"{path}/rejects/step={version}")
+            return good.where(F.col(key).isNotNull()).select(*schema.fieldNames())
 
-        store.merge_batches(of_kind.select(F.col("extract_id").alias("batch_key")), build)
+        of_kind = files.where(F.col("kind") == kind)
+        return merge_deliveries(of_kind, path, schema, build, lambda rows: latest_per_key(rows, [key], file_order()))
 
 
 def _merge_delivered(spark: SparkSession, tables_dir: str, kind: str, path: str) -> DataFrame:
-    store = upsert_store(spark, path, kind)
-    files = csv_extracts(spark, tables_dir)
-    for delivered in arrivals_by_quarter(files.where(F.col("kind") == kind)):
-        merge_files(store, delivered, kind)
-    return store.current().select(*LAYOUTS[kind].order, "extract_id", "record_no")
+    merged = merge_files(csv_extracts(spark, tables_dir), kind, path)
+    return merged.select(*LAYOUTS[kind].order, "extract_id", "record_no")
 
 
 def csv_detail_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,8 +221,7 @@ def csv_first_match_reports_job(spark: SparkSession, tables_dir: str) -> DataFra
 def current_tier_lookup(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """The tier lookup maintained from delivered tier files: the latest record per key wins.
 
-    A good record with a non-null counterparty sets its tier, null included. Files
-    merge in delivery order, one calendar quarter per step, each file once. Name a
+    A good record with a non-null counterparty sets its tier, null included. Name a
     ``store_path`` to keep the table and merge only new files next time.
     """
     return _merge_delivered(spark, tables_dir, "tiers", store_path or work_dir(spark, "current_tier_lookup"))
@@ -241,7 +238,7 @@ def csv_invoice_upsert(spark: SparkSession, tables_dir: str, store_path: str | N
 def listed_tiers(files: DataFrame) -> DataFrame:
     """The tier each tier file gives a counterparty: that of its last good record there."""
     keep = ("extract_id", "received_at")
-    good = csv_text.good_records(parsed_tiers(files, keep), TIER_LAYOUT, keep)
+    good = csv_text.good_records(parsed_tiers(files, keep), TIER_PAIRS_LAYOUT, keep)
     return (
         good.where(F.col("counter_party").isNotNull())
         .groupBy("counter_party", *keep)

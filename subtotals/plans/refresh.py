@@ -1,76 +1,57 @@
-"""Stored tables refreshed from the feed, and the periods such refreshes use."""
+"""Stored tables refreshed from the feed by what arrived since the last run."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subtotals.config import work_dir
 from subtotals.functions.dates import utc_date
+from subtotals.operators.aggregates import detail_report, reaggregate
 from subtotals.operators.dedup import current_invoices
-from subtotals.schema import LEDGER_INVOICES_SCHEMA
+from subtotals.schema import DETAIL_SCHEMA, DIMENSIONS, LEDGER_INVOICES_SCHEMA
+from subtotals.sources.stored import merge_deliveries, partition_values, read_stored, write_partitions
 from subtotals.sources.tables import counterparty_tiers, ledger_invoices
-from subtotals.streaming.incremental import DetailStore, MergeStore
-
 
-def received_date() -> Column:
-    """The UTC date a feed row arrived, as the key of its batch."""
-    return F.coalesce(utc_date(F.col("received_at")).cast("string"), F.lit("unknown"))
+RECEIVED_DATE = T.StructField("received_date", T.DateType())
 
 
-def arrivals_by_quarter(df: DataFrame) -> Iterator[DataFrame]:
-    """The rows of ``df`` per UTC calendar quarter of ``received_at``, oldest first.
+def merge_days(invoices: DataFrame, tiers: DataFrame, path: str) -> None:
+    """Add the detail report of each UTC received date that the table at ``path`` lacks.
 
-    Each part is a filter on a literal time range, which reaches the file scan, so
-    walking through the quarters reads each row group about once. Rows without an
-    arrival time come first.
+    A date is a partition of the table, written whole, so merging it again changes
+    nothing. All missing dates take one pass over the feed. Run it on complete days: rows
+    that reach a merged date later are not looked for.
     """
-    day = utc_date(F.col("received_at"))
-    first, last, missing = df.agg(F.min(day), F.max(day), F.count_if(F.col("received_at").isNull())).collect()[0]
-    if missing:
-        yield df.where(F.col("received_at").isNull())
-    if first is None:
-        return
-    start = dt.date(first.year, (first.month - 1) // 3 * 3 + 1, 1)
-    while start <= last:
-        end = dt.date(start.year + start.month // 10, (start.month + 2) % 12 + 1, 1)
-        lower, upper = (F.lit(f"{d.isoformat()}T00:00:00Z").cast("timestamp") for d in (start, end))
-        yield df.where((F.col("received_at") >= lower) & (F.col("received_at") < upper))
-        start = end
+    merged = partition_values(invoices.sparkSession, path, RECEIVED_DATE)
+    dated = invoices.withColumn("received_date", utc_date(F.col("received_at")))
+    missing = dated.where(F.col("received_date").isNull() | ~F.col("received_date").isin(merged))
+    write_partitions(detail_report(missing, tiers, extra_keys=("received_date",)), path, "received_date")
+
+
+def merged_detail_report(spark: SparkSession, path: str) -> DataFrame:
+    """The detail report over all merged dates: maximum of maxima and sum of sums."""
+    return reaggregate(read_stored(spark, path, DETAIL_SCHEMA), DIMENSIONS)
 
 
 def incremental_detail_merge(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Refresh a stored detail report from the feed, one batch per UTC received date.
 
-    Batches merge in date order, the pending dates of one calendar quarter per step,
-    and every date is stored as its own batch. With a ``store_path`` kept between
-    runs only new dates are merged; run it on complete days. Returns the stored
+    With a ``store_path`` kept between runs only new dates are merged. Returns the stored
     table, which equals the detail report over the feed.
     """
-    store = DetailStore(spark, store_path or work_dir(spark, "incremental_detail_merge"))
-    tiers = counterparty_tiers(spark, tables_dir)
-    for rows in arrivals_by_quarter(ledger_invoices(spark, tables_dir)):
-        dated = rows.withColumn("batch_date", received_date())
-        store.merge(dated, tiers, "batch_date", dated.select(F.col("batch_date").alias("batch_key")))
-    return store.current()
+    path = store_path or work_dir(spark, "incremental_detail_merge")
+    merge_days(ledger_invoices(spark, tables_dir), counterparty_tiers(spark, tables_dir), path)
+    return merged_detail_report(spark, path)
 
 
 def current_invoice_table(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge the feed into a table of one row per invoice: its highest revision.
 
-    The dates not merged yet go in as one step, which keeps the latest revision of
-    each invoice among them. With a ``store_path`` kept between runs only new dates
-    are read and merged; run it on complete days.
+    With a ``store_path`` kept between runs only rows received since the last one are
+    merged into the stored table.
     """
     path = store_path or work_dir(spark, "current_invoices")
-    store = MergeStore(spark, path, LEDGER_INVOICES_SCHEMA, current_invoices)
     feed = ledger_invoices(spark, tables_dir)
-
-    def build(pending: DataFrame) -> dict[str, DataFrame]:
-        return {"rows": current_invoices(feed.join(pending, received_date() == pending["batch_key"], "left_semi"))}
-
-    store.merge_batches(feed.select(received_date().alias("batch_key")), build)
-    return store.current()
+    return merge_deliveries(feed, path, LEDGER_INVOICES_SCHEMA, lambda new, _: new, current_invoices)

@@ -1,22 +1,15 @@
 """Reading invoice and tier CSV files from a folder.
 
-Two readers:
-
-- ``read_csv_files`` reads each file whole (one row per file, like
-  ``csv_extracts``) so the records can be parsed with the library's own rules
-  (``sources.csv_text``): any line ending, header bound by name, bad records
-  quarantined instead of failing the job. Files are spread over tasks; one file
-  must fit in a task's memory.
-- ``scan_csv`` uses Spark's splittable CSV reader with a fixed schema for large,
-  well-formed files with a known column order: the header is checked against the
-  schema and any malformed record fails the job.
+Each file is read whole (one row per file, like ``csv_extracts``), so the records can be
+parsed with the library's own rules (``sources.csv_text``): any line ending, header bound by
+name, bad records quarantined instead of failing the job. One file must fit in a task's
+memory; ``sources.large_csv`` gives the same rows for larger ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _as_extracts(raw: DataFrame, kind: str) -> DataFrame:
@@ -49,27 +42,3 @@ def stream_csv_files(spark: SparkSession, path: str, kind: str, files_per_batch:
     """
     raw = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, wholetext=True)
     return _as_extracts(raw, kind)
-
-
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Splittable scan of CSV files with a header, whose columns follow ``schema``.
-
-    ``enforceSchema=False`` compares each file's header with the schema and fails on
-    swapped or renamed columns; ``FAILFAST`` fails on a malformed record. Only empty
-    fields are null (``NA`` stays text). ``lineSep`` is left unset so CR, LF and CRLF
-    records all split.
-    """
-    return (
-        spark.read.schema(schema)
-        .options(
-            header="true",
-            enforceSchema="false",
-            mode="FAILFAST",
-            quote='"',
-            escape='"',
-            nullValue="",
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-        )
-        .csv(path)
-    )

@@ -10,11 +10,10 @@ Rules (RFC 4180 quoting, any line ending; the same reading as Python's ``csv``):
 - a quote opens a quoted part only at the start of a field. The part may hold commas,
   line breaks and ``""`` for a quote; text between its end and the next comma is kept.
   A quote anywhere else is ordinary text (``5" pipe``);
-- a field with no characters at all is null; ``""`` is the empty string; ``NA`` is
-  ordinary text; spaces are kept;
+- an empty field is null, quoted or not; ``NA`` is ordinary text; spaces are kept;
 - the first record is the header and binds columns by name, in any order;
 - a record is bad with reason ``field_count`` when its field count differs from the
-  header's (from two in tier files), else ``bad_integer`` when an integer field is
+  header's (or from the layout's ``record_fields``), else ``bad_integer`` when an integer field is
   neither null nor an optional '-' followed by digits within signed 64-bit range.
 
 An unterminated quote runs to the end of the file, as in other CSV readers. The
@@ -27,7 +26,7 @@ few partitions hold many large files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,9 +78,11 @@ TIER_LAYOUT = CsvLayout(
     kind="tiers",
     integer_columns=("tier",),
     order=("counter_party", "tier"),
-    record_fields=2,
 )
 
+# Tier files of which each record must have two fields, whatever the header says.
+TIER_PAIRS_LAYOUT = replace(TIER_LAYOUT, record_fields=2)
+
 LAYOUTS = {INVOICE_LAYOUT.kind: INVOICE_LAYOUT, TIER_LAYOUT.kind: TIER_LAYOUT}
 
 
@@ -111,7 +112,7 @@ def raw_fields(record: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The value of one raw field: null when empty, unquoted when quoted, else as is."""
     inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    quoted = F.concat(inside, F.regexp_extract(field, QUOTED_FIELD, 2))
+    quoted = F.nullif(F.concat(inside, F.regexp_extract(field, QUOTED_FIELD, 2)), F.lit(""))
     return (
         F.when(F.length(field) == 0, F.lit(None).cast("string")).when(field.startswith('"'), quoted).otherwise(field)
     )

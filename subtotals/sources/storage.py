@@ -18,14 +18,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(found)
 
 
-def create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new text file; fails if it exists."""
-    target, fs, _ = _path(spark, path)
-    out = fs.create(target, False)
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark wrote to the end."""
+    found, fs, _ = _path(spark, path)
+    if not fs.exists(found):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(found) if s.isDirectory()]
+    return [f.getName() for f in folders if path_exists(spark, f"{f.toString()}/_SUCCESS")]
+
+
+def read_beginning(spark: SparkSession, path: str, size: int = 1 << 16) -> bytes:
+    """The first bytes of a file, ``size`` at most."""
+    found, fs, _ = _path(spark, path)
+    stream = fs.open(found)
     try:
-        out.write(bytearray(text, "utf-8"))
+        return bytes(stream.readNBytes(size))
     finally:
-        out.close()
+        stream.close()
 
 
 def move_file(spark: SparkSession, source: str, target: str, overwrite: bool = False) -> None:

@@ -3,37 +3,39 @@
 Each ``start_*`` function takes a streaming DataFrame of invoice rows (for example
 ``spark.readStream.schema(LEDGER_INVOICES_SCHEMA).parquet(landing)``) and the static
 tier lookup, starts a query and returns it. The query turns each micro-batch into
-its part of the result with the same operators as the batch reports and commits that
-part exactly once (see ``batch_tables``); the matching ``read_*`` function folds the
-parts. So a stream keeps no state but its offsets in ``checkpoint``, and no late or
-future-dated row can push another one out. A query stopped at any point resumes
+its part of the result with the same operators as the batch reports and writes that
+part to the batch's own folder (see ``sources.stored``); the matching ``read_*`` function
+folds the parts. So a stream keeps no state but its offsets in ``checkpoint``, and no late
+or future-dated row can push another one out. A query stopped at any point resumes
 where it stopped, every row counted once.
 
 Invoices are aggregated before they meet the lookup, so a counterparty holding a
-third of a batch sends one row per task. ``compact`` folds the parts stored so far.
+third of a batch sends one row per task.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from subtotals.functions.dates import utc_date
+from subtotals.functions.dates import utc_date, utc_month
 from subtotals.operators import grouping
-from subtotals.operators.aggregates import detail_report
+from subtotals.operators.aggregates import detail_report, reaggregate
 from subtotals.operators.dedup import current_invoices
 from subtotals.operators.joins import unmatched_invoices
-from subtotals.schema import DETAIL_SCHEMA, INVOICE_COLUMNS, LEDGER_INVOICES_SCHEMA
-from subtotals.streaming.batch_tables import BatchTables
-from subtotals.streaming.incremental import fold_detail
+from subtotals.schema import DETAIL_SCHEMA, DIMENSIONS, INVOICE_COLUMNS, LEDGER_INVOICES_SCHEMA, MEASURES, TOTALS_SCHEMA
+from subtotals.sources.stored import partition_values, read_stored, write_batch, write_partitions
 
 UNMATCHED_SCHEMA = T.StructType([*LEDGER_INVOICES_SCHEMA.fields, T.StructField("reason", T.StringType())])
 DAILY_SCHEMA = T.StructType([T.StructField("booking_date", T.DateType()), *DETAIL_SCHEMA.fields])
+MONTHLY_SCHEMA = T.StructType([T.StructField("booking_month", T.DateType()), *DETAIL_SCHEMA.fields])
+MONTHLY_TOTALS_SCHEMA = T.StructType(
+    [T.StructField("booking_month", T.DateType()), T.StructField("grouping_set", T.IntegerType()), *TOTALS_SCHEMA.fields]
+)
 _ARRIVALS_SCHEMA = T.StructType([T.StructField("received_through", T.TimestampType())])
 
 
@@ -44,12 +46,18 @@ def start_batches(
     checkpoint: str,
     name: str,
     trigger: dict | None = None,
+    after: Callable[[SparkSession], None] | None = None,
 ) -> StreamingQuery:
-    """Store what ``build`` makes of each micro-batch, once per batch, under ``table_path``."""
-    tables = BatchTables(table_path)
+    """Store the tables that ``build`` makes of each micro-batch, once per batch, under ``table_path``.
+
+    ``after`` runs when a batch is stored, and again if the batch is repeated.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write(batch.sparkSession, f"batch-{batch_id}", build(batch))
+        for table, rows in build(batch).items():
+            write_batch(rows, f"{table_path}/{table}", batch_id)
+        if after:
+            after(batch.sparkSession)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -71,7 +79,7 @@ def start_detail_report(
 
 def read_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
     """The detail report as of the latest processed batch."""
-    return fold_detail(BatchTables(table_path).read(spark, "rows", DETAIL_SCHEMA))
+    return reaggregate(read_stored(spark, f"{table_path}/rows", DETAIL_SCHEMA), DIMENSIONS)
 
 
 def read_totals_report(spark: SparkSession, table_path: str) -> DataFrame:
@@ -80,7 +88,7 @@ def read_totals_report(spark: SparkSession, table_path: str) -> DataFrame:
     Maxima of maxima and sums of sums do not depend on how rows were batched, so the
     parts go straight into the grouping sets.
     """
-    return grouping.totals_report(BatchTables(table_path).read(spark, "rows", DETAIL_SCHEMA))
+    return grouping.totals_report(read_stored(spark, f"{table_path}/rows", DETAIL_SCHEMA))
 
 
 def start_current_invoices(
@@ -97,7 +105,7 @@ def read_current_invoices(spark: SparkSession, table_path: str) -> DataFrame:
 
     A lower revision or a redelivered copy that arrives later changes nothing.
     """
-    return current_invoices(BatchTables(table_path).read(spark, "rows", LEDGER_INVOICES_SCHEMA))
+    return current_invoices(read_stored(spark, f"{table_path}/rows", LEDGER_INVOICES_SCHEMA))
 
 
 def start_unmatched_invoices(
@@ -113,7 +121,7 @@ def start_unmatched_invoices(
 
 def read_unmatched_invoices(spark: SparkSession, table_path: str) -> DataFrame:
     """The exceptions table as of the latest processed batch."""
-    return BatchTables(table_path).read(spark, "rows", UNMATCHED_SCHEMA)
+    return read_stored(spark, f"{table_path}/rows", UNMATCHED_SCHEMA)
 
 
 def start_daily_detail_report(
@@ -144,33 +152,98 @@ def start_daily_detail_report(
 
 def read_daily_detail_report(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily detail report as of the latest processed batch, open days included."""
-    rows = BatchTables(table_path).read(spark, "rows", DAILY_SCHEMA)
-    return fold_detail(rows, ("booking_date", "legal_entity", "counterparty", "tier"))
+    rows = read_stored(spark, f"{table_path}/rows", DAILY_SCHEMA)
+    return reaggregate(rows, ["booking_date", *DIMENSIONS])
+
+
+def _received_through(spark: SparkSession, table_path: str) -> int | None:
+    """When the latest row so far arrived, in microseconds."""
+    arrivals = read_stored(spark, f"{table_path}/arrivals", _ARRIVALS_SCHEMA)
+    return arrivals.agg(F.max(F.unix_micros("received_through"))).first()[0]
 
 
 def write_final_days(
     spark: SparkSession, table_path: str, final_path: str, lateness_days: int = 7, stream_ended: bool = False
 ) -> None:
-    """Append the days that can no longer change to the table at ``final_path``, once each.
+    """Write the days that can no longer change to the table at ``final_path``, once each.
 
     A day is final when rows received more than ``lateness_days`` after its end have
     been processed, as rows come in order of arrival. ``stream_ended`` makes every
     day final. Call it after a run of the daily stream, or on a schedule.
     """
-    final = BatchTables(final_path)
-    commits = final.commits(spark)
-    written = final.read(spark, "rows", DAILY_SCHEMA).select("booking_date").distinct()
-    days = read_daily_detail_report(spark, table_path)
+    written = partition_values(spark, final_path, DAILY_SCHEMA["booking_date"])
+    days = read_daily_detail_report(spark, table_path).where(~F.col("booking_date").isin(written))
     if not stream_ended:
-        arrivals = BatchTables(table_path).read(spark, "arrivals", _ARRIVALS_SCHEMA)
-        through = arrivals.agg(utc_date(F.max("received_through"))).collect()[0][0]
+        through = _received_through(spark, table_path)
         if through is None:
             return
-        days = days.where(F.col("booking_date") < F.lit(through - dt.timedelta(days=lateness_days)))
-    closed = days.join(written, "booking_date", "left_anti")
-    final.publish(spark, final.next_name(commits), final.write_data({"rows": closed}))
+        arrived = utc_date(F.timestamp_micros(F.lit(through)))
+        days = days.where(F.col("booking_date") < F.date_sub(arrived, lateness_days))
+    write_partitions(days, final_path, "booking_date")
 
 
 def read_final_days(spark: SparkSession, final_path: str) -> DataFrame:
     """The days written so far by ``write_final_days``."""
-    return BatchTables(final_path).read(spark, "rows", DAILY_SCHEMA)
+    return read_stored(spark, final_path, DAILY_SCHEMA)
+
+
+def _closing_time(month: Column, lateness_days: int) -> Column:
+    """The instant (in microseconds) from which rows of a booking month are too late."""
+    return F.unix_date(F.add_months(month, 1) + F.lit(lateness_days)).cast("long") * F.lit(86_400_000_000)
+
+
+def start_monthly_totals(
+    invoices: DataFrame,
+    tiers: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    lateness_days: int = 7,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Totals report of each UTC booking month, final once late rows can't change it.
+
+    A month closes ``lateness_days`` after its end. Rows of it that are received from then on
+    are dropped, whatever batch they come in; all others count. Once a row received at or
+    after that instant has been processed, the month's totals are written to the table
+    ``final``, and its details aren't read again. Invoices booked ahead close no month, as only
+    arrival times count.
+    """
+    month = utc_month(F.col("booked_at"))
+    in_time = F.unix_micros("received_at") < _closing_time(month, lateness_days)
+
+    def build(batch: DataFrame) -> dict[str, DataFrame]:
+        dated = batch.where(in_time).withColumn("booking_month", month)
+        return {
+            "rows": detail_report(dated, tiers, extra_keys=("booking_month",)),
+            "arrivals": batch.agg(F.max("received_at").alias("received_through")),
+        }
+
+    def close(spark: SparkSession) -> None:
+        through = _received_through(spark, table_path)
+        if through is None:
+            return
+        closed = _closing_time(F.col("booking_month"), lateness_days) <= F.lit(through)
+        final = _open_months(spark, table_path).where(closed)
+        if not final.isEmpty():
+            write_partitions(_monthly_totals(final), f"{table_path}/final", "booking_month")
+
+    return start_batches(invoices, build, table_path, checkpoint, "monthly_totals", trigger, close)
+
+
+def _open_months(spark: SparkSession, table_path: str) -> DataFrame:
+    """Detail rows of the months that aren't final."""
+    written = partition_values(spark, f"{table_path}/final", MONTHLY_SCHEMA["booking_month"])
+    rows = read_stored(spark, f"{table_path}/rows", MONTHLY_SCHEMA)
+    return rows.where(~F.col("booking_month").isin(written))
+
+
+def _monthly_totals(detail: DataFrame) -> DataFrame:
+    totals = grouping.totals_report(detail, with_set=True, keep=("booking_month",))
+    return totals.select("booking_month", "grouping_set", *DIMENSIONS, *MEASURES)
+
+
+def read_monthly_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The totals of every booking month as of the latest processed batch, with ``final``."""
+    closed = read_stored(spark, f"{table_path}/final", MONTHLY_TOTALS_SCHEMA)
+    still_open = _monthly_totals(_open_months(spark, table_path))
+    return closed.withColumn("final", F.lit(True)).unionByName(still_open.withColumn("final", F.lit(False)))

@@ -1,7 +1,7 @@
 """Reading CSV files with Python's ``csv`` module, used to check the Spark parser.
 
 ``records`` finds the text of each record; ``csv`` splits it into fields and must find
-the same records in the whole file. An unquoted empty field is null.
+the same records in the whole file. An empty field is null.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ csv.field_size_limit(10**9)
 
 
 def _rows(text: str) -> list[list[str | None]]:
-    return [r for r in csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL) if r]
+    return [[f or None for f in r] for r in csv.reader(io.StringIO(text, newline="")) if r]
 
 
 def records(body: str) -> list[str]:

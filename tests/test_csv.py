@@ -17,10 +17,9 @@ from subtotals.config import checkpoint_root
 from subtotals.plans import csv_jobs
 from subtotals.schema import CSV_EXTRACTS_SCHEMA, DETAIL_SCHEMA, LEDGER_INVOICES_SCHEMA
 from subtotals.sources import csv_text
-from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT
+from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT, TIER_PAIRS_LAYOUT
 from subtotals.sources.report_files import read_report_csv, write_report_csv
 from subtotals.functions.csv_format import csv_line
-from subtotals.streaming.batch_tables import BatchTables
 from subtotals.streaming.csv_ingest import REJECT_SCHEMA
 
 INV_HEADER = "invoice_id,legal_entity,counter_party,rating,status,value"
@@ -57,15 +56,14 @@ def made_up_files(spark):
 def _expected(files):
     good, bad, summary = [], [], []
     for eid, kind, name, _, body in files:
-        layout = INVOICE_LAYOUT if kind == "invoices" else TIER_LAYOUT
-        n = g = 0
+        layout = INVOICE_LAYOUT if kind == "invoices" else TIER_PAIRS_LAYOUT
         for no, rec, reason, vals in brute_csv.parse(body, layout.order, layout.integer_columns, layout.record_fields):
-            n += 1
             if reason is None:
-                g += 1
                 good.append((kind, eid, no, *[vals[c] for c in layout.order]))
             else:
                 bad.append((kind, eid, no, reason, rec))
+        by_header = [reason for _, _, reason, _ in brute_csv.parse(body, layout.order, layout.integer_columns)]
+        n, g = len(by_header), by_header.count(None)
         recs = brute_csv.records(body)
         header = brute_csv.fields(recs[0]) if recs else []
         summary.append((eid, kind, name, n, g, n - g, sorted(h or "" for h in header) == sorted(layout.order)))
@@ -115,7 +113,7 @@ def test_parsing_rules(spark, made_up_files):
     assert recs[(7, 1)].value == 9223372036854775807
     assert recs[(8, 3)].rating == 0 and recs[(8, 3)].value == -5
     assert (recs[(9, 1)].legal_entity, recs[(9, 1)].counter_party, recs[(9, 1)].value) == ("L9", "C9", 30)
-    assert recs[(11, 1)].value == 15 and recs[(11, 2)].legal_entity == ""
+    assert recs[(11, 1)].value == 15 and recs[(11, 2)].legal_entity is None
     bad = {(r.extract_id, r.record_no): r.reason for r in csv_text.rejected_records(csv_jobs.parsed_invoices(made_up_files)).collect()}
     assert bad[(5, 3)] == "bad_integer"
     assert bad[(6, 1)] == "bad_integer" and bad[(6, 2)] == "bad_integer" and bad[(6, 3)] == "bad_integer"
@@ -188,11 +186,10 @@ def test_jobs_agree_with_table_reports(spark, tables_small):
     assert multiset(totals.collect()) == multiset(
         grouping.totals_report(aggregates.detail_report(invoices, tiers)).collect()
     )
-    # A second run shows the same quarantine, not twice the records.
+    # A second run leaves the same quarantine, not twice the records.
     csv_jobs.detail_report_job(files, out)
-    rejects = BatchTables(f"{out}/records")
     for kind, parsed in (("invoices", csv_jobs.parsed_invoices(files)), ("tiers", csv_jobs.parsed_tiers(files))):
-        stored = rejects.read(spark, f"{kind}_rejects", REJECT_SCHEMA)
+        stored = spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/records/{kind}_rejects")
         assert multiset(stored.collect()) == multiset(csv_text.rejected_records(parsed).collect())
 
 
@@ -214,9 +211,7 @@ def test_first_match_job_takes_first_tier_in_file_order(spark):
     assert ("detail", 0, None, "C3", "7", 1, 0, 5) in rows
     assert ("totals", 1, None, "Total", "Total", 1, 0, 5) in rows
     assert len([r for r in rows if r[0] == "detail"]) == 2
-    store = csv_jobs.upsert_store(spark, f"{out}/lookup", "tiers")
-    csv_jobs.merge_files(store, files, "tiers")
-    lookup = store.current().drop("received_at")
+    lookup = csv_jobs.merge_files(files, "tiers", f"{out}/lookup").drop("received_at")
     assert multiset(lookup.collect()) == multiset([("C1", 9, 3, 1), ("C2", None, 3, 2), ("C3", 7, 2, 4)])
 
 
@@ -243,22 +238,30 @@ def test_upserts_keep_the_last_good_record_in_file_order(spark, which):
         assert multiset(got.collect()) == multiset(tiers.values())
 
 
-def test_files_merge_once_in_any_grouping(spark, tables_small):
+def test_files_merge_once_whatever_the_runs(spark, tables_small):
     files = csv_jobs.csv_extracts(spark, tables_small).where("kind = 'invoices'")
     root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
-    ids = sorted(r.extract_id for r in files.collect())
-    whole = csv_jobs.upsert_store(spark, f"{root}/whole", "invoices")
-    csv_jobs.merge_files(whole, files, "invoices")
-    # Newest file first, then all files twice: the later deliveries still win.
-    store = csv_jobs.upsert_store(spark, f"{root}/table", "invoices")
-    for some in (files.where(F.col("extract_id") == ids[-1]), files, files):
-        csv_jobs.merge_files(store, some, "invoices")
-    assert multiset(store.current().collect()) == multiset(whole.current().collect())
-    assert store.merged_batches().count() == len(ids)
-    rejects = store.tables.read(spark, "rejects", REJECT_SCHEMA)
+    whole = csv_jobs.merge_files(files, "invoices", f"{root}/whole")
+    times = sorted(r.received_at for r in files.select("received_at").distinct().collect())
+    for some in (files.where(F.col("received_at") <= times[0]), files, files):
+        table = csv_jobs.merge_files(some, "invoices", f"{root}/table")
+    assert multiset(table.collect()) == multiset(whole.collect())
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{root}/table/rejects").select(*REJECT_SCHEMA.fieldNames())
     assert multiset(rejects.collect()) == multiset(csv_text.rejected_records(csv_jobs.parsed_invoices(files)).collect())
 
 
+def test_field_count_of_tier_files_with_three_columns(spark):
+    """The lookup and the summary count fields by the header, the tier records ask for two."""
+    import datetime as dt
+
+    body = "counter_party,tier,note\nC1,1,made up\nC2,2\n"
+    files = spark.createDataFrame([(1, "tiers", "t.csv", dt.datetime(2025, 1, 1), body)], CSV_EXTRACTS_SCHEMA)
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    assert [r.counter_party for r in csv_jobs.merge_files(files, "tiers", root).collect()] == ["C1"]
+    assert csv_text.file_summary(files).select("good_records", "bad_records", "header_ok").collect() == [(1, 1, False)]
+    assert [r.counter_party for r in csv_text.good_records(csv_jobs.parsed_tiers(files), TIER_PAIRS_LAYOUT).collect()] == ["C2"]
+
+
 def test_tier_history_and_report_as_booked(spark):
     import datetime as dt
 

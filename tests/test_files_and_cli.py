@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import uuid
 
-
+import pytest
 from conftest import multiset
 from subtotals import __main__ as cli
 from subtotals.config import checkpoint_root
-from subtotals.sources.csv_files import read_csv_files, scan_csv
-from subtotals.sources.report_files import read_report_csv
+from subtotals.plans import csv_jobs
+from subtotals.sources import csv_text
+from subtotals.sources.csv_files import read_csv_files
+from subtotals.sources.csv_text import INVOICE_LAYOUT
+from subtotals.sources.large_csv import split_csv_files
+from subtotals.sources.report_files import read_report_csv, write_report_csv
 from subtotals.schema import DETAIL_SCHEMA, TOTALS_SCHEMA
 from test_samples import SAMPLE_DETAIL, SAMPLE_INVOICES, SAMPLE_TIERS, SAMPLE_TOTALS
 
@@ -48,39 +52,60 @@ def test_read_csv_files_one_row_per_file(spark):
     assert row.kind == "tiers" and row.file_name == "dataset2.csv" and row.body.startswith("counter_party,tier\r")
 
 
-def test_scan_csv_reads_bare_cr_and_rejects_swapped_header(spark):
-    # The files below are made up for the test, including the malformed ones.
-    folder = f"{checkpoint_root(spark)}/tests/scan-{uuid.uuid4().hex}"
-    os.makedirs(folder)
-    _write(f"{folder}/ok.csv", "counter_party,tier\rC1,1\rC2,2\r\n")
-    _write(f"{folder}/na.csv", "counter_party,tier\nNA,1\n,2\n")
-    schema = "counter_party string, tier long"
-    assert multiset(scan_csv(spark, f"{folder}/ok.csv", schema).collect()) == [("C1", 1), ("C2", 2)]
-    assert multiset(scan_csv(spark, f"{folder}/na.csv", schema).collect()) == multiset([("NA", 1), (None, 2)])
-    _write(f"{folder}/bad.csv", "counter_party,tier\nC3,x\n")
-    try:
-        scan_csv(spark, f"{folder}/bad.csv", schema).collect()
-    except Exception:
-        pass
-    else:
-        raise AssertionError("a bad number must fail")
-    _write(f"{folder}/swapped.csv", "tier,counter_party\n1,C1\n")
+HEADER = "invoice_id,legal_entity,counter_party,rating,status,value"
+# Made-up records: quoted line breaks, commas and quotes, text with a quote inside, empty records.
+RECORDS = ["1,L1,C1,4,ARAP,10", '2,"a~b, ""c""~",C1,2,ACCR,5', "", '3,"~~~~~~~~~~~~~~~~~~~~~~~~~",5" pipe,1,OPEN,7', '4,"""~""",C,x,"A~",1', "5,é,漢字,1,ARAP,1"]
+
+
+def _with_parts_of(spark, size, run):
+    """Run with files split into parts of ``size`` bytes."""
+    settings = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": 0}
+    before = {k: spark.conf.get(k) for k in settings}
     try:
-        scan_csv(spark, f"{folder}/swapped.csv", schema).collect()
-    except Exception as exc:
-        assert "tier" in str(exc) or "header" in str(exc).lower()
-    else:
-        raise AssertionError("a swapped header must fail")
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        return run()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
-def test_command_line_scan_splits_files(spark):
-    folder = f"{checkpoint_root(spark)}/tests/cli-{uuid.uuid4().hex}"
+def test_split_files_equal_whole_files_wherever_they_are_cut(spark):
+    folder = f"{checkpoint_root(spark)}/tests/split-{uuid.uuid4().hex}"
     os.makedirs(folder)
-    _write(f"{folder}/inv.csv", "invoice_id,legal_entity,counter_party,rating,status,value\n1,L1,C1,4,ARAP,10\n2,,C1,2,ACCR,5\n")
-    _write(f"{folder}/tiers.csv", "counter_party,tier\nC1,3\nC1,9\n")
-    cli.main(["--invoices", f"{folder}/inv.csv", "--tiers", f"{folder}/tiers.csv", "--out", f"{folder}/out", "--scan"])
-    detail = read_report_csv(spark, f"{folder}/out/detail.csv", DETAIL_SCHEMA)
-    assert multiset(detail.collect()) == multiset([("L1", "C1", 3, 4, 10, 0), ("L1", "C1", 9, 4, 10, 0)])
+    for name, newline, inside in (("a.csv", "\r", "\n"), ("b.csv", "\n", "\r\n"), ("c.csv", "\r\n", "\r")):
+        _write(f"{folder}/{name}", newline.join([HEADER, *(r.replace("~", inside) for r in RECORDS)]) + newline)
+
+    def parsed(files):
+        keep = ("file_name",)
+        rows = csv_text.parse_files(files, INVOICE_LAYOUT, keep).select(*keep, "record", "reason", *INVOICE_LAYOUT.order)
+        return multiset(rows.collect())
+
+    expected = parsed(read_csv_files(spark, folder, "invoices"))
+    assert len(expected) == 15
+    for size in (5, 16, 31, 100):
+        assert _with_parts_of(spark, size, lambda: parsed(split_csv_files(spark, folder, "invoices"))) == expected, size
+
+
+def test_split_files_keep_the_order_of_records(spark):
+    folder = f"{checkpoint_root(spark)}/tests/split-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    _write(f"{folder}/t.csv", "counter_party,tier\r" + "\r".join(f"C{i},{i}" for i in range(500)) + "\r\n")
+
+    def rows():
+        files = split_csv_files(spark, f"{folder}/t.csv", "tiers")
+        return csv_jobs.parsed_tiers(files).orderBy("extract_id", "record_no").collect()
+
+    found = _with_parts_of(spark, 500, rows)
+    assert [r.tier for r in found] == list(range(500)) and len({r.extract_id for r in found}) > 5
+
+
+def test_report_text_is_quoted_only_when_needed(spark):
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}.csv"
+    rows = spark.createDataFrame([("#x", 1), ("a,b", 2), ("", 3), (None, 4)], "legal_entity string, n long").repartition(1)
+    write_report_csv(rows, path)
+    with open(path.removeprefix("file:"), encoding="utf-8") as file:
+        assert sorted(file.read().splitlines()) == sorted(["legal_entity,n", "#x,1", '"a,b",2', ",3", ",4"])
 
 
 def test_command_line_first_match_option(spark):

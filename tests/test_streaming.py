@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from conftest import multiset
 from subtotals.config import checkpoint_root
 from subtotals.operators import aggregates, dedup, grouping, joins
+from subtotals.plans import refresh
 from subtotals.schema import CSV_EXTRACTS_SCHEMA, LEDGER_INVOICES_SCHEMA
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT
-from subtotals.streaming import batch_tables, csv_ingest, reports
-from subtotals.streaming.batch_tables import BatchTables
-from subtotals.streaming.incremental import DetailStore
+from subtotals.sources.stored import latest_version, merge_deliveries, partition_values
+from subtotals.streaming import csv_ingest, reports
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
@@ -142,19 +142,60 @@ def test_future_dated_invoice_loses_no_other_row(spark, setup):
     assert multiset(reports.read_daily_detail_report(spark, f"{root}/t").collect()) == multiset(_daily(rows, tiers).collect())
 
 
-def test_incremental_merge_is_idempotent(spark, setup):
+def test_merged_days_count_once(spark, setup):
     root, data, tiers = setup
-    store = DetailStore(spark, f"{root}/store")
-    batched = data.withColumn("batch", F.to_date("received_at").cast("string"))
-    keys = sorted(r.batch for r in batched.select("batch").distinct().collect())
-    for some in (keys[:1], keys[1:4], keys, keys[:2]):
-        store.merge(batched, tiers, "batch", some)
+    path, cut = f"{root}/store", dt.datetime(2025, 3, 6)
+    for some in (data.where(F.col("received_at") < cut), data, data):
+        refresh.merge_days(some, tiers, path)
     expected = multiset(aggregates.detail_report(data, tiers).collect())
-    assert multiset(store.current().collect()) == expected
-    store.compact()
-    store.merge(batched, tiers, "batch", keys)
-    assert multiset(store.current().collect()) == expected
-    assert multiset(store.merged_batches().collect()) == [(k,) for k in keys]
+    assert multiset(refresh.merged_detail_report(spark, path).collect()) == expected
+    usable = {r[0] for r in data.where("legal_entity is not null and counter_party in ('K1', 'K2')").select(F.to_date("received_at")).collect()}
+    assert set(partition_values(spark, path, refresh.RECEIVED_DATE)) == usable
+
+
+def test_merged_deliveries_replace_older_versions(spark, setup):
+    root, data, _ = setup
+    path, cut = f"{root}/invoices", dt.datetime(2025, 3, 6)
+
+    def merge(rows):
+        return merge_deliveries(rows, path, LEDGER_INVOICES_SCHEMA, lambda new, _: new, dedup.current_invoices)
+
+    assert merge(data.limit(0)).count() == 0 and latest_version(spark, path) is None
+    assert multiset(merge(data.where(F.col("received_at") < cut)).collect()) == multiset(
+        dedup.current_invoices(data.where(F.col("received_at") < cut)).collect()
+    )
+    # A version that was not written to the end is not read, and is written again.
+    data.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/through=9999999999999999")
+    for _ in range(2):
+        assert multiset(merge(data).collect()) == multiset(dedup.current_invoices(data).collect())
+
+
+def test_monthly_totals_close_by_arrival(spark, setup):
+    root, data, tiers = setup
+    # Made-up arrivals: one booked far ahead, one a moment before March closes, one at that moment.
+    closes = dt.datetime(2025, 4, 8)
+    more = [
+        (20, 1, "E1", "K1", 1, "ARAP", 1, T0 + dt.timedelta(days=400), T0),
+        (21, 1, "E1", "K1", 9, "ARAP", 1000, T0, closes - dt.timedelta(microseconds=1)),
+        (22, 1, "E1", "K1", 9, "ARAP", 7000, T0, closes),
+    ]
+    rows = data.unionByName(spark.createDataFrame(more, LEDGER_INVOICES_SCHEMA))
+    seen = []
+
+    def start(stream):
+        query = reports.start_monthly_totals(stream, tiers, f"{root}/t", f"{root}/c")
+        query.awaitTermination()
+        seen.append({r.booking_month for r in reports.read_monthly_totals(spark, f"{root}/t").where("final").collect()})
+        return query
+
+    _run_with_restart(spark, rows, root, start)
+    march = dt.date(2025, 3, 1)
+    assert seen == [set(), {march}, {march}]
+    counted = rows.where((F.month("booked_at") != 3) | (F.col("received_at") < closes)).withColumn("booking_month", F.trunc("booked_at", "month"))
+    detail = aggregates.detail_report(counted, tiers, extra_keys=("booking_month",))
+    expected = grouping.totals_report(detail, with_set=True, keep=("booking_month",)).withColumn("final", F.col("booking_month") == march)
+    got = reports.read_monthly_totals(spark, f"{root}/t").select(*expected.columns)
+    assert multiset(got.collect()) == multiset(expected.collect())
 
 
 def test_csv_ingest_processes_each_file_once(spark):
@@ -187,50 +228,28 @@ def test_csv_ingest_processes_each_file_once(spark):
     )
 
 
-@pytest.mark.parametrize("stop", ["before the rows", "before the commit", "before the rename", "after the commit"])
-def test_batch_stopped_anywhere_counts_once(spark, monkeypatch, stop):
-    root = f"{checkpoint_root(spark)}/tests/batches-{uuid.uuid4().hex}"
-    tables = BatchTables(root)
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    batch = {"good": rows.where("k = 1"), "rejects": rows.where("k = 2")}
-
-    class Stopped(Exception):
-        pass
-
-    def fail(*_args, **_kwargs):
-        raise Stopped
-
-    publish = BatchTables.publish
-
-    def publish_then_fail(*args, **kwargs):
-        publish(*args, **kwargs)
-        raise Stopped
-
-    with monkeypatch.context() as m:
-        if stop == "before the rename":
-            m.setattr(batch_tables, "move_file", fail)
-        elif stop == "after the commit":
-            m.setattr(BatchTables, "publish", publish_then_fail)
-        else:
-            m.setattr(BatchTables, "write_data" if stop == "before the rows" else "publish", fail)
-        with pytest.raises(Stopped):
-            tables.write(spark, "batch-0", batch)
-    seen = 1 if stop == "after the commit" else 0
-    assert tables.read(spark, "good", rows.schema).count() == seen
-    assert tables.read(spark, "rejects", rows.schema).count() == seen
-    tables.write(spark, "batch-0", batch)
-    assert multiset(tables.read(spark, "good", rows.schema).collect()) == [(1, "a")]
-    assert multiset(tables.read(spark, "rejects", rows.schema).collect()) == [(2, "b")]
-
-
-def test_two_writers_cannot_publish_the_same_batch(spark):
-    tables = BatchTables(f"{checkpoint_root(spark)}/tests/batches-{uuid.uuid4().hex}")
-    rows = spark.range(3)
-    first, second = tables.write_data({"rows": rows}), tables.write_data({"rows": rows})
-    tables.publish(spark, "step-0", first)
-    with pytest.raises(Exception, match="(?i)exist"):
-        tables.publish(spark, "step-0", second)
-    assert tables.read(spark, "rows", rows.schema).count() == 3
+def test_repeated_batch_counts_once(spark, setup, monkeypatch):
+    """A stream that stops after writing a batch, before its checkpoint knows, runs it again."""
+    root, data, tiers = setup
+    _land_in_order(data, f"{root}/landing", 2)
+    write, stops = reports.write_batch, [1]
+
+    def write_then_stop(*args):
+        write(*args)
+        if stops:
+            stops.pop()
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(reports, "write_batch", write_then_stop)
+
+    def run():
+        reports.start_detail_report(_stream(spark, f"{root}/landing"), tiers, f"{root}/t", f"{root}/c").awaitTermination()
+
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    got = reports.read_detail_report(spark, f"{root}/t")
+    assert multiset(got.collect()) == multiset(aggregates.detail_report(data, tiers).collect())
 
 
 def test_csv_files_landing_in_a_folder_are_ingested_once(spark):
