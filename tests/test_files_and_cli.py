@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-import pytest
 from conftest import multiset
 from subtotals import __main__ as cli
 from subtotals.config import checkpoint_root
