@@ -23,9 +23,10 @@ from subtotals.sources.storage import finished_folders, path_exists
 _VERSION = "through="
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write the rows of one micro-batch, in place of an earlier try."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
+    """Write the rows of one micro-batch, in place of an earlier try; by ``partition``, if given."""
+    writer = (rows.hint("rebalance", partition) if partition else rows).write.mode("overwrite")
+    (writer.partitionBy(partition) if partition else writer).parquet(f"{path}/batch_id={batch_id}")
 
 
 def write_partitions(rows: DataFrame, path: str, column: str) -> None:

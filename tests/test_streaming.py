@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -16,7 +17,7 @@ from subtotals.schema import CSV_EXTRACTS_SCHEMA, LEDGER_INVOICES_SCHEMA
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT
 from subtotals.sources.stored import latest_version, merge_deliveries, partition_values
-from subtotals.streaming import csv_ingest, reports
+from subtotals.streaming import csv_ingest, current_report, reports
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
@@ -198,6 +199,32 @@ def test_monthly_totals_close_by_arrival(spark, setup):
     assert multiset(got.collect()) == multiset(expected.collect())
 
 
+@pytest.mark.parametrize("batches", [2, 7])
+def test_current_detail_report_takes_back_older_revisions(spark, setup, batches):
+    root, _, tiers = setup
+    r = random.Random(batches)
+    versions = {
+        (i, rev): _row(i, rev, r.choice(["E1", "E2", None]), r.choice(["K1", "K2", "K3", None]), r.choice([None, -2, 3, 9]), r.choice(["ARAP", "ACCR", "OPEN", None]), r.choice([None, -5, 10, 400]), 0, 1)
+        for i in range(60)
+        for rev in range(1, r.randint(2, 5))
+    }
+    # Only restated invoices here: a row that loses its last one, and a maximum that falls.
+    versions |= {(100, 1): _row(100, 1, "E9", "K1", 5, "ARAP", 1, 0, 1), (100, 2): _row(100, 2, "E8", "K1", 5, "ARAP", 1, 0, 1)}
+    versions |= {(101, 1): _row(101, 1, "E8", "K1", 99, "ARAP", 1, 0, 1), (101, 2): _row(101, 2, "E8", "K1", 1, "ACCR", 1, 0, 1)}
+    rows = [*versions.values(), *r.choices(list(versions.values()), k=40)]
+    r.shuffle(rows)  # lower revisions and copies arrive after higher ones too
+    rows += [versions[100, 1], versions[101, 1]]
+    size = -(-len(rows) // batches)
+    for at in range(0, len(rows), size):
+        part = spark.createDataFrame(rows[at : at + size], LEDGER_INVOICES_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = _stream(spark, f"{root}/landing")
+        current_report.start_current_detail_report(stream, tiers, f"{root}/t", f"{root}/c", range_bits=4).awaitTermination()
+        got = current_report.read_current_detail_report(spark, f"{root}/t")
+        so_far = spark.createDataFrame(rows[: at + size], LEDGER_INVOICES_SCHEMA)
+        assert multiset(got.collect()) == multiset(aggregates.detail_report(dedup.current_invoices(so_far), tiers).collect())
+
+
 def test_csv_ingest_processes_each_file_once(spark):
     root = f"{checkpoint_root(spark)}/tests/ingest-{uuid.uuid4().hex}"
     header = "invoice_id,legal_entity,counter_party,rating,status,value"
