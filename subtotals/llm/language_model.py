@@ -8,6 +8,7 @@ the counts for this; the final counts are of all training texts.
 No task holds the counts of the corpus. Documents are dealt out to units. A unit sends each
 of its distinct n-grams once, with its own count, to the bucket that owns the n-gram's hash;
 the bucket adds up and answers with the totals. So a frequent word costs one entry a unit.
+A unit sends nothing to buckets that own none of its n-grams. Totals have 64 bits.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case; an end of text counts as a
 word. Null texts are empty: they hold the end only. Pairs of words are told apart by 48 bits.
@@ -63,25 +64,34 @@ def _bucket(h: np.ndarray, bits: int, buckets: int) -> np.ndarray:
     return ((h >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """Differences, all first bytes before all second ones: most of the upper ones are zero."""
-    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes before all second ones: most of the upper ones are zero."""
+    return np.ascontiguousarray(numbers.astype(np.uint64)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _pack_ascending(numbers: np.ndarray) -> bytes:
+    return _pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def _unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
 def _requests(unit: pa.Table, buckets: int) -> pa.Table:
     g = _grams(unit.column("text"))
     learned = unit.column("is_training").to_numpy()[g.text]
-    columns = {"unit": [unit.column("unit")[0].as_py()] * buckets, "bucket": list(range(buckets))}
-    for name, h, bits in (("words", g.word, 64), ("pairs", g.pair, 48)):
-        distinct, which = np.unique(h, return_inverse=True)
+    grams = {name: np.unique(h, return_inverse=True) for name, h in (("words", g.word), ("pairs", g.pair))}
+    owners = {name: _bucket(grams[name][0], bits, buckets) for name, bits in (("words", 64), ("pairs", 48))}
+    used = np.union1d(*owners.values())
+    columns = {"unit": np.full(len(used), unit.column("unit")[0].as_py()), "bucket": used}
+    for name, (distinct, which) in grams.items():
         count = np.bincount(which, learned, len(distinct)).astype(np.uint32)
-        cuts = np.searchsorted(_bucket(distinct, bits, buckets), np.arange(buckets + 1))
-        parts = list(zip(cuts[:-1], cuts[1:], strict=True))
-        columns[name] = [_pack(distinct[a:b]) for a, b in parts]
+        parts = list(zip(*(np.searchsorted(owners[name], used, side) for side in ("left", "right")), strict=True))
+        columns[name] = [_pack_ascending(distinct[a:b]) for a, b in parts]
         columns[f"{name}_n"] = [count[a:b].tobytes() for a, b in parts]
     return pa.table(columns, pa.schema([("unit", pa.int64()), ("bucket", pa.int64()), *[(x, pa.binary()) for x in ("words", "words_n", "pairs", "pairs_n")]]))
 
@@ -93,7 +103,7 @@ def _answers(bucket: pa.Table) -> pa.Table:
     out = {"unit": units, "bucket": bucket.column("bucket").to_numpy()}
     sums = np.zeros(0)
     for name in ("pairs", "words"):
-        hashes = [_unpack(x) for x in bucket.column(name).to_pylist()]
+        hashes = [_unpack_ascending(x) for x in bucket.column(name).to_pylist()]
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in bucket.column(f"{name}_n").to_pylist()])
         sizes = np.array([len(x) for x in hashes])
         distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -101,8 +111,8 @@ def _answers(bucket: pa.Table) -> pa.Table:
         kept = np.bincount(which, counts * np.repeat(units >= 0, sizes), len(distinct))
         cuts = np.concatenate([[0], np.cumsum(sizes)])
         parts = [which[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        out[name] = [sums[x].astype(np.uint32).tobytes() for x in parts]
-        out[f"kept_{name}"] = [kept[x].astype(np.uint32).tobytes() if u < 0 else None for u, x in zip(units, parts, strict=True)]
+        out[name] = [_pack(sums[x]) for x in parts]
+        out[f"kept_{name}"] = [_pack(kept[x]) if u < 0 else None for u, x in zip(units, parts, strict=True)]
     first = np.arange(len(units)) == 0
     out |= {"tokens": np.where(first, int(sums.sum()), 0), "vocabulary": np.where(first, int((sums > 0).sum()), 0)}
     return pa.table({x.split()[0]: pa.array(out[x.split()[0]], pa.binary() if "binary" in x else pa.int64()) for x in _ANSWERS.split(", ")})
@@ -114,7 +124,7 @@ def _totals(g: Grams, answers: pa.Table, kept: str = "") -> tuple[np.ndarray, np
     found = {}
     for name, h in (("words", g.word), ("pairs", g.pair)):
         distinct, which = np.unique(h, return_inverse=True)
-        counts = np.frombuffer(b"".join(answers.column(kept + name).to_pylist()), np.uint32)
+        counts = np.concatenate([_unpack(x) for x in answers.column(kept + name).to_pylist()])
         found[name] = counts[which].astype(np.float64)
         if name == "words":
             before = counts[np.searchsorted(distinct, g.before)].astype(np.float64)
