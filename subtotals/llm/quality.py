@@ -1,11 +1,12 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
 A text becomes a vector of TF-IDF weights of its terms, projected on the leading singular
-vectors of the labelled texts' matrix. Terms are the shapes of its tokens and of
-neighbouring tokens ("Aa," or "AA!"), which tell prose from menus, shouting and debris in
-any language. Each text is compared with every labelled vector (a bounded table that goes
+vectors of the labelled texts' matrix. Its terms are its words, and the shapes of its tokens
+and of neighbouring tokens ("Aa," or "AA!"), which tell prose from menus, shouting and debris
+in any language. Words and shapes have a fixed share of a text's weight each, so many
+different words can't drown the shapes. Each text is compared with every labelled vector (a bounded table that goes
 to every task) by exact cosine, in blocks, and the most similar ones vote for their label
-with their similarity.
+with their similarity. Of labelled texts that are equally near at the last place any may vote.
 
 Null and empty texts have no terms; their score is the share of good labels.
 """
@@ -22,9 +23,15 @@ from pyspark.sql import functions as F
 from subtotals.llm import text_bytes
 from subtotals.llm.sampling import bounded_sample
 
-TERMS = 2048
+SHAPES = 2048
+WORDS = 2048
+TERMS = SHAPES + WORDS
+#: Share of a text's squared weight that its words have; its shapes have the rest.
+WORD_SHARE = 0.3
 BLOCK = 512
 
+_LETTERS = text_bytes.byte_table(lower_case=True)
+
 _SHAPE = text_bytes.byte_table(lower_case=False, word="visible")
 _SHAPE[97:123] = ord("a")
 _SHAPE[0x80:] = ord("a")
@@ -33,7 +40,10 @@ _SHAPE[48:58] = ord("0")
 
 
 def term_counts(texts: pa.Array):
-    """Yield (first row, matrix [text, hashed term] of counts) for slices of the column."""
+    """Yield (first row, matrix [text, hashed term] of counts) for slices of the column.
+
+    The first ``SHAPES`` terms are shapes, the others words.
+    """
     for row, data, offsets in text_bytes.slices(texts):
         shape = _SHAPE[data]
         keep = np.ones(len(shape), bool)
@@ -43,8 +53,10 @@ def term_counts(texts: pa.Array):
         w = text_bytes.words(data[keep], ends, _SHAPE)
         pair = text_bytes.mix(w.hash[:-1] * np.uint64(3) + w.hash[1:])
         same = w.text[:-1] == w.text[1:]
-        text = np.concatenate([w.text, w.text[:-1][same]])
-        term = (np.concatenate([w.hash, pair[same]]) % np.uint64(TERMS)).astype(np.int64)
+        plain = text_bytes.words(data, offsets, _LETTERS)
+        text = np.concatenate([w.text, w.text[:-1][same], plain.text])
+        shapes = np.concatenate([w.hash, pair[same]]) % np.uint64(SHAPES)
+        term = np.concatenate([shapes, plain.hash % np.uint64(WORDS) + np.uint64(SHAPES)]).astype(np.int64)
         n = len(offsets) - 1
         for at in range(0, n, BLOCK):
             inside = (text >= at) & (text < at + BLOCK) if n > BLOCK else slice(None)
@@ -52,6 +64,27 @@ def term_counts(texts: pa.Array):
             yield row + at, np.bincount((text[inside] - at) * TERMS + term[inside], minlength=size * TERMS).reshape(size, TERMS)
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+def term_weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights [text, term]; shapes and words have their shares of each text."""
+    weights = (np.log1p(counts) * idf).astype(np.float32)
+    weights[:, :SHAPES] = _unit(weights[:, :SHAPES]) * np.float32((1 - WORD_SHARE) ** 0.5)
+    weights[:, SHAPES:] = _unit(weights[:, SHAPES:]) * np.float32(WORD_SHARE**0.5)
+    return weights
+
+
+def leading_axes(rows: np.ndarray, dimensions: int, *, rounds: int = 12) -> np.ndarray:
+    """The leading right singular vectors of ``rows`` as columns, by subspace iteration."""
+    axes = np.random.default_rng(7).normal(size=(rows.shape[1], dimensions + 16)).astype(np.float32)
+    for _ in range(rounds):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return np.ascontiguousarray((axes @ turn.T)[:, :dimensions])
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``idf`` by term, ``axes`` [term, dimension], unit ``vectors`` of labelled texts and their ``labels``."""
@@ -63,9 +96,7 @@ class QualityModel:
     neighbours: int
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        weights = (np.log1p(counts) * self.idf).astype(np.float32)
-        vectors = weights @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        return _unit(term_weights(counts, self.idf) @ self.axes)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         out = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
@@ -128,11 +159,8 @@ def fit(documents: DataFrame, labelled: DataFrame, *, max_rows: int = 4_000, dim
     terms, counts = (rows.column(x).combine_chunks() for x in ("terms", "counts"))
     dense = np.zeros((len(labels), TERMS), np.float32)
     text = np.repeat(np.arange(len(labels)), terms.value_lengths().to_numpy())
-    dense[text, terms.flatten().to_numpy()] = np.log1p(counts.flatten().to_numpy())
-    dense *= idf
-    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
-    _, axes = np.linalg.eigh(dense.T @ dense)  # right singular vectors, ascending
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions]).astype(np.float32)
-    vectors = dense @ axes
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    dense[text, terms.flatten().to_numpy()] = counts.flatten().to_numpy()
+    dense = term_weights(dense, idf)
+    axes = leading_axes(dense, dimensions)
+    vectors = _unit(dense @ axes)
     return QualityModel(idf, axes, vectors, labels, neighbours)
