@@ -9,6 +9,8 @@ months.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,31 +56,35 @@ FROM sums
 """
 
 
-def position_changes(invoices: DataFrame) -> DataFrame:
-    """Signed changes of the position: (month, legal_entity, counter_party, status, value, rows, is_new).
+def position_changes(
+    invoices: DataFrame, period: str = "month", start: Callable[[Column], Column] = utc_month, columns=("status", "value")
+) -> DataFrame:
+    """Signed changes of the position: (``period``, legal_entity, counter_party, ``columns``, rows, is_new).
+
+    ``start`` gives the first day of the period that a time of arrival falls in.
 
     ``rows`` is 1 for a version that becomes the latest of its invoice and -1 for the one it
-    replaces. Of several versions in a month only the highest counts. A lower revision that
-    arrives later changes nothing, nor does a redelivered copy. ``is_new`` marks the first month
+    replaces. Of several versions in a period only the highest counts. A lower revision that
+    arrives later changes nothing, nor does a redelivered copy. ``is_new`` marks the first period
     of an invoice.
     """
-    version = F.struct("revision", "legal_entity", KEY, "status", "value")
-    dated = invoices.withColumn("month", utc_month(F.col("received_at"))).repartition("invoice_id")
-    monthly = dated.groupBy("invoice_id", "month").agg(F.max_by(version, "revision").alias("version"))
+    version = F.struct("revision", "legal_entity", KEY, *columns)
+    dated = invoices.withColumn(period, start(F.col("received_at"))).repartition("invoice_id")
+    by_period = dated.groupBy("invoice_id", period).agg(F.max_by(version, "revision").alias("version"))
     # An invoice has a few rows here, so no window grows with the feed.
-    by_month = Window.partitionBy("invoice_id").orderBy("month")
-    highest = F.max("version.revision").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
-    latest = monthly.withColumn("before", highest).where("before is null or version.revision > before")
-    followed = latest.withColumn("replaced", F.lag("version").over(by_month))
+    in_order = Window.partitionBy("invoice_id").orderBy(period)
+    highest = F.max("version.revision").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    latest = by_period.withColumn("before", highest).where("before is null or version.revision > before")
+    followed = latest.withColumn("replaced", F.lag("version").over(in_order))
 
     def change(version: Column, rows: int, is_new: Column) -> Column:
         return F.struct(version.alias("version"), F.lit(rows).alias("rows"), is_new.alias("is_new"))
 
     first = F.col("replaced").isNull()
     both = F.array(change(F.col("version"), 1, first), change(F.col("replaced"), -1, F.lit(False)))
-    changes = followed.select("month", F.explode(both).alias("change")).where("change.version is not null")
-    fields = [F.col(f"change.version.{c}").alias(c) for c in ("legal_entity", KEY, "status", "value")]
-    return changes.select("month", *fields, "change.rows", "change.is_new")
+    changes = followed.select(period, F.explode(both).alias("change")).where("change.version is not null")
+    fields = [F.col(f"change.version.{c}").alias(c) for c in ("legal_entity", KEY, *columns)]
+    return changes.select(period, *fields, "change.rows", "change.is_new")
 
 
 def rollforward(invoices: DataFrame, tiers: DataFrame) -> DataFrame:

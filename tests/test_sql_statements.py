@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, multiset, sql_rows
-from subtotals.plans import feed, reports, rollforward, statements
+from subtotals.plans import feed, history, reports, rollforward, statements
 
 PAIRS = [
     (module, name)
-    for module in (reports, feed, rollforward, statements)
+    for module in (reports, feed, history, rollforward, statements)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[: -len("_SQL")].lower())
 ]
