@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from subtotals.config import checkpoint_root, output_dir, work_dir
 from subtotals.operators import aggregates, grouping
-from subtotals.operators.joins import join_per_key
+from subtotals.operators.joins import first_match_tiers, join_per_key
 from subtotals.operators.upsert import latest_per_key
 from subtotals.plans.outputs import write_both_reports
 from subtotals.sources import csv_text
@@ -27,7 +27,7 @@ from subtotals.sources.csv_text import INVOICE_LAYOUT, LAYOUTS, TIER_PAIRS_LAYOU
 from subtotals.sources.large_csv import split_csv_files
 from subtotals.sources.report_files import write_report_csv
 from subtotals.sources.stored import merge_deliveries
-from subtotals.sources.tables import csv_extracts, ledger_invoices
+from subtotals.sources.tables import counterparty_tiers, csv_extracts, ledger_invoices
 from subtotals.streaming.csv_ingest import parsed_once
 
 FILE_ORDER = ("received_at", "extract_id", "record_no")
@@ -279,3 +279,33 @@ def detail_report_as_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
         tiered.where(F.col("tier").isNotNull()), ["legal_entity", "counter_party", "tier"]
     )
     return report.withColumnRenamed("counter_party", "counterparty")
+
+
+def value_by_tier_change(invoices: DataFrame, tiers: DataFrame, listed: DataFrame) -> DataFrame:
+    """Counterparties with invoices and their value by tier before and after ``listed`` applies.
+
+    ``old_tier`` is the first listed one of the lookup, ``new_tier`` that of the last file that
+    lists the counterparty, or the old one if none does. Null is no tier; counterparties
+    without either are left out. Invoices are added up by counterparty before any join.
+    """
+    old = first_match_tiers(tiers).select("counter_party", F.col("tier").alias("old_tier"))
+    last = F.max_by(F.struct("tier"), F.struct("received_at", "extract_id"))
+    new = listed.groupBy("counter_party").agg(last.alias("listing"))
+    new_tier = F.when(F.col("listing").isNull(), F.col("old_tier")).otherwise(F.col("listing.tier"))
+    changes = old.join(new, "counter_party", "full").select("counter_party", "old_tier", new_tier.alias("new_tier"))
+    totals = aggregates.group_measures(invoices.where(F.col("counter_party").isNotNull()), ["counter_party"])
+    return (
+        totals.join(changes.where("old_tier is not null or new_tier is not null"), "counter_party")
+        .groupBy("old_tier", "new_tier")
+        .agg(
+            F.count(F.lit(1)).alias("counterparties"),
+            F.sum("arap_value").alias("arap_value"),
+            F.sum("accr_value").alias("accr_value"),
+        )
+    )
+
+
+def tier_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much value the delivered tier files would move between tiers, before they are applied."""
+    listed = listed_tiers(csv_extracts(spark, tables_dir))
+    return value_by_tier_change(ledger_invoices(spark, tables_dir), counterparty_tiers(spark, tables_dir), listed)
