@@ -7,7 +7,6 @@ holds a tenth of all invoices contributes one row per task to any shuffle.
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,44 +26,32 @@ def _rule_rows(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
 def invoice_quality_checks(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """Rows of the feed breaking each input rule; all ten rules, 0 when none break it.
 
-    The feed is scanned once and grouped once by all columns (``copies``: each
-    distinct row with its count ``n``, combined map-side). Every rule is then an
-    aggregate over ``copies``, whose exchange Spark reuses across the branches:
-    row rules sum ``n`` where the row breaks them, ``repeated_row`` sums ``n - 1``,
-    ``unmatched`` compares per-counterparty counts with the lookup key status, and
-    ``superseded`` counts rows below their invoice's highest revision (all copies
-    of the other revisions).
+    Rules that look at one row are counted where the feed is read, per counterparty, so that
+    only one row per task and counterparty is shuffled; the lookup then tells which
+    counterparties are ``unmatched``. Rows that share ``invoice_id`` and ``revision`` are
+    copies of one another, so ``repeated_row`` and ``superseded`` (all copies of revisions
+    below the invoice's highest) need these two columns only.
     """
-    copies = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("n"))
-
-    def rows_where(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
-
-    row_rules = _rule_rows(
-        copies,
-        {
-            "null_legal_entity": rows_where(F.col("legal_entity").isNull()),
-            "null_counter_party": rows_where(F.col(KEY).isNull()),
-            "null_rating": rows_where(F.col("rating").isNull()),
-            "null_status": rows_where(F.col("status").isNull()),
-            "null_value": rows_where(F.col("value").isNull()),
-            "negative_rating": rows_where(F.col("rating") < 0),
-            "other_status": rows_where(
-                F.col("status").isNotNull() & ~F.col("status").isin(*REPORT_STATUSES)
-            ),
-            "repeated_row": F.sum(F.col("n") - 1),
-        },
-    )
-    per_key = copies.groupBy(KEY).agg(F.sum("n").alias("n"))
+    rules = {
+        "null_legal_entity": F.col("legal_entity").isNull(),
+        "null_counter_party": F.col(KEY).isNull(),
+        "null_rating": F.col("rating").isNull(),
+        "null_status": F.col("status").isNull(),
+        "null_value": F.col("value").isNull(),
+        "negative_rating": F.col("rating") < 0,
+        "other_status": ~F.col("status").isin(*REPORT_STATUSES),
+    }
+    per_key = invoices.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(c).alias(r) for r, c in rules.items()])
     keyed = per_key.join(lookup_key_status(tiers), KEY, "left")
-    unmatched = _rule_rows(keyed, {"unmatched": rows_where(~F.coalesce(F.col("usable"), F.lit(False)))})
-    # Rows sharing (invoice_id, revision) are copies of one another, so ``copies``
-    # already holds one row per revision with its number of copies.
+    is_unmatched = ~F.coalesce(F.col("usable"), F.lit(False))
+    row_rules = _rule_rows(keyed, {**{r: F.sum(r) for r in rules}, "unmatched": F.sum(F.when(is_unmatched, F.col("n")))})
+
+    copies = invoices.groupBy("invoice_id", "revision").agg(F.count(F.lit(1)).alias("n"))
     per_invoice = copies.groupBy("invoice_id").agg(
-        (F.sum("n") - F.max_by("n", "revision")).alias("below_latest")
+        F.sum(F.col("n") - 1).alias("repeated"), (F.sum("n") - F.max_by("n", "revision")).alias("below_latest")
     )
-    superseded = _rule_rows(per_invoice, {"superseded": F.sum("below_latest")})
-    return reduce(DataFrame.unionByName, [row_rules, unmatched, superseded])
+    delivered = _rule_rows(per_invoice, {"repeated_row": F.sum("repeated"), "superseded": F.sum("below_latest")})
+    return row_rules.unionByName(delivered)
 
 
 def lookup_quality_checks(tiers: DataFrame, invoices: DataFrame) -> DataFrame:

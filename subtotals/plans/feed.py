@@ -127,29 +127,31 @@ def totals_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How counting every delivered row instead of current invoices changes the detail.
 
-    Both versions are aggregated to (legal_entity, counterparty) before they meet,
-    so the full outer join compares aggregated rows only. A pair whose two sums
-    agree cannot differ at any tier, so it is dropped before the lookup join; the
-    rest is spread over the pair's lookup rows exactly as the detail report would.
+    The excess is the value of superseded revisions and extra copies, so one pass over the
+    feed finds it: rows are grouped by revision with their number of copies, the latest
+    revision of each invoice gives up one copy, and only what is left is added up per
+    (legal_entity, counterparty) and spread over the lookup rows, as the detail report
+    would. Pairs whose two sums agree are dropped before the lookup join.
     """
     inv, tiers = _inputs(spark, tables_dir)
-    keys = ["legal_entity", joins.KEY]
-    sums = [F.col("arap_value"), F.col("accr_value")]
-
-    def pair_sums(rows):
-        rows = rows.where(F.col("legal_entity").isNotNull() & F.col(joins.KEY).isNotNull())
-        return aggregates.group_measures(rows, keys).select(*keys, *sums)
-
-    every = pair_sums(inv).alias("a")
-    current = pair_sums(dedup.current_invoices(inv.select(*REPORT_INPUT_COLUMNS))).alias("b")
-    both = every.join(current, keys, "full")
-
-    def excess(c):
-        return F.coalesce(F.col(f"a.{c}"), F.lit(0)) - F.coalesce(F.col(f"b.{c}"), F.lit(0))
-
-    diff = both.select(
-        *keys, excess("arap_value").alias("arap_excess"), excess("accr_value").alias("accr_excess")
-    ).where((F.col("arap_excess") != 0) | (F.col("accr_excess") != 0))
+    columns = [c for c in REPORT_INPUT_COLUMNS if c not in ("invoice_id", "revision")]
+    copies = inv.groupBy("invoice_id", "revision").agg(
+        F.first(F.struct(*columns)).alias("row"), F.count(F.lit(1)).alias("copies")
+    )
+    # Revisions of an invoice are few.
+    by_invoice = copies.groupBy("invoice_id").agg(
+        F.max("revision").alias("latest"), F.collect_list(F.struct("revision", "copies", "row")).alias("found")
+    )
+    extra = F.col("found.copies") - F.when(F.col("found.revision") == F.col("latest"), 1).otherwise(0)
+    surplus = (
+        by_invoice.select("latest", F.explode("found").alias("found"))
+        .select("found.row.*", extra.alias("extra"))
+        .where((F.col("extra") > 0) & F.col("legal_entity").isNotNull() & F.col(joins.KEY).isNotNull())
+        .withColumn("value", F.col("value") * F.col("extra"))
+    )
+    excess = [F.col("arap_value").alias("arap_excess"), F.col("accr_value").alias("accr_excess")]
+    pairs = aggregates.group_measures(surplus, ["legal_entity", joins.KEY])
+    diff = pairs.select("legal_entity", joins.KEY, *excess).where("arap_excess <> 0 or accr_excess <> 0")
     spread = diff.join(joins.usable_tiers(tiers), joins.KEY, "inner")
     return (
         spread.groupBy("legal_entity", joins.KEY, "tier")
