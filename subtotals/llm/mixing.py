@@ -59,25 +59,28 @@ def source_rates(documents: DataFrame, weights: dict[str | None, float] | None =
     return weighted.select("source", "n", (F.col("weight") / F.lit(float(total.weights or 1)) * F.lit(float(size)) / F.col("n")).alias("rate"))
 
 
-def mix(documents: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
-    """All columns of ``documents`` and ``copy_no`` (from 1), in random order.
+def mix(documents: DataFrame, rates: DataFrame, *, seed: int = 0, copy_column: str | None = "copy_no") -> DataFrame:
+    """All columns of ``documents`` and ``copy_column`` (from 1), in random order.
 
     Rows with equal ids and texts appear equally often. Documents whose source has no rate
-    (a weight of 0) don't appear.
+    (a weight of 0) don't appear. A column of ``documents`` named ``copy_column`` is replaced;
+    None leaves the copy number out. All other names are free.
     """
     parts = F.greatest(F.ceil(F.col("rate") / MEAN), F.lit(1))
-    table = rates.select(F.col("source").alias("_source"), parts.cast("int").alias("_parts"), _cumulative(F.col("rate") / parts).alias("_cumulative"))
+    table = rates.select(F.col("source").alias("named"), parts.cast("int").alias("parts"), _cumulative(F.col("rate") / parts).alias("cumulative"))
     if rates.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES:
         table = F.broadcast(table)
-    joined = documents.join(table, documents["source"].eqNullSafe(F.col("_source")), "left")
+    rows = documents.select(F.struct("*").alias("document"))
+    joined = rows.join(table, F.col("document.source").eqNullSafe(F.col("named")))
     seeded = F.lit(f"copies {seed}")
 
     def drawn(part: Column) -> Column:
-        u = _uniform(seeded, documents["doc_id"], part)
-        return F.size(F.filter("_cumulative", lambda p: p <= u))
-
-    times = F.aggregate(F.sequence(F.lit(1), F.coalesce("_parts", F.lit(1))), F.lit(0), lambda a, part: a + drawn(part))
-    copies = joined.where(F.col("_source").isNotNull() | documents["source"].isNull()).withColumn("_times", times).where("_times > 0")
-    copies = copies.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("copy_no"))
-    order = F.xxhash64(F.lit(f"order {seed}"), "doc_id", "copy_no")
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+        u = _uniform(seeded, F.col("document.doc_id"), part)
+        return F.size(F.filter("cumulative", lambda p: p <= u))
+
+    times = F.aggregate(F.sequence(F.lit(1), "parts"), F.lit(0), lambda a, part: a + drawn(part))
+    copies = joined.withColumn("times", times).where("times > 0").select("document", F.explode(F.sequence(F.lit(1), "times")).alias("copy"))
+    order = F.xxhash64(F.lit(f"order {seed}"), "document.doc_id", "copy")
+    shuffled = copies.withColumn("order", order).repartition("order").sortWithinPartitions("order")
+    kept = [F.col("document")[c].alias(c) for c in documents.columns if c != copy_column]
+    return shuffled.select(*kept, *([F.col("copy").alias(copy_column)] if copy_column else []))

@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from subtotals.config import work_dir
 from subtotals.llm import text_bytes
@@ -175,11 +174,13 @@ def _split(bands: DataFrame, stored) -> tuple[DataFrame, DataFrame]:
 
     Texts of a large bucket meet again where they share another band too, as near copies
     almost surely do. If a bucket is still large then, its texts are much alike: it is cut
-    into parts, and the same ``PIVOTS`` texts stand in each and hold the parts together.
+    into parts, and the same texts, about ``PIVOTS``, stand in each and hold the parts together.
+    No task needs all texts of a bucket.
     """
 
     def sized(rows: DataFrame, name: str) -> DataFrame:
-        return stored(rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1"), name)
+        sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return stored(rows.join(stored(sizes, f"{name}-sizes"), "bucket").select("content", "bucket", "n"), name)
 
     is_large = F.col("n") > LARGE_BUCKET
     first = sized(bands.select("content", F.explode("bands").alias("bucket")), "buckets")
@@ -189,9 +190,10 @@ def _split(bands: DataFrame, stored) -> tuple[DataFrame, DataFrame]:
     both = first.where(is_large).join(bands, "content").select("content", "bucket", other)
     second = sized(both.select("content", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct(), "double-buckets")
     parts = F.ceil(F.col("n") / LARGE_BUCKET)
-    alike = second.where(is_large).withColumn("nth", F.row_number().over(Window.partitionBy("bucket").orderBy("content")))
-    own = alike.where(F.col("nth") > PIVOTS).select("content", "bucket", F.pmod(F.xxhash64("content"), parts).alias("part"))
-    pivots = alike.where(F.col("nth") <= PIVOTS).select("content", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    alike = second.where(is_large)
+    is_pivot = F.pmod(F.xxhash64(F.lit("pivot"), "content"), F.ceil(F.col("n") / PIVOTS)) == 0
+    own = alike.where(~is_pivot).select("content", "bucket", F.pmod(F.xxhash64("content"), parts).alias("part"))
+    pivots = alike.where(is_pivot).select("content", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     third = sized(own.union(pivots).select("content", F.xxhash64("bucket", "part").alias("bucket")), "parts")
     return first, first.where(~is_large).union(second.where(~is_large)).union(third)
 
