@@ -18,9 +18,9 @@ BROADCAST_ROWS = 500_000
 
 def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't among ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("_dropped")).distinct()
+    ids = ids.select("doc_id").distinct()
     few = ids.count() <= BROADCAST_ROWS
-    return documents.join(F.broadcast(ids) if few else ids, documents["doc_id"] == F.col("_dropped"), "left_anti")
+    return documents.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """A mix in which small sources weigh more than their share; documents may repeat."""
-    return mixing.mix(documents, mixing.source_rates(documents)).select(*documents.columns)
+    return mixing.mix(documents, mixing.source_rates(documents), copy_column=None)
 
 
 def write_tokens(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
