@@ -51,3 +51,16 @@ def test_salted_joins_keep_copies_and_every_reason(no_broadcast):
     assert multiset(joins.unmatched_invoices(invoices, tiers).collect()) == [
         (2, "GONE", "null_tier"), (3, None, "null_key"), (4, "UNKNOWN", "no_lookup_row"),
     ]
+
+
+@pytest.mark.parametrize("join", [joins.unmatched_invoices])
+def test_repeated_lookup_is_not_broadcast_by_the_size_of_the_plain_one(no_broadcast, join):
+    spark = no_broadcast
+    text = F.col("id").cast("string")
+    invoices = spark.range(10_000).select(F.col("id").alias("invoice_id"), text.alias("counter_party"))
+    tiers = spark.range(10_000).select(text.alias("counter_party"), F.col("id").alias("tier"), F.col("id").alias("line_no"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")  # the lookup has less, 16 copies of it have more
+    joined = join(invoices, tiers)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert joined.count() == (10_000 if join is joins.first_match_join else 0)
