@@ -53,7 +53,7 @@ def test_salted_joins_keep_copies_and_every_reason(no_broadcast):
     ]
 
 
-@pytest.mark.parametrize("join", [joins.unmatched_invoices])
+@pytest.mark.parametrize("join", [joins.unmatched_invoices, joins.first_match_join])
 def test_repeated_lookup_is_not_broadcast_by_the_size_of_the_plain_one(no_broadcast, join):
     spark = no_broadcast
     text = F.col("id").cast("string")
