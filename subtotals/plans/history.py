@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subtotals.config import checkpoint_root, work_dir
 from subtotals.functions.dates import utc_date
 from subtotals.operators.aggregates import keyed_invoices
-from subtotals.operators.joins import KEY, usable_tiers
+from subtotals.operators.joins import KEY, tier_lines
 from subtotals.plans.rollforward import position_changes
 from subtotals.schema import ACCR, ARAP, MEASURES
 from subtotals.sources.tables import counterparty_tiers, ledger_invoices
@@ -85,8 +85,7 @@ def report_history(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     same = state.eqNullSafe(F.lag(state).over(of_account))
     changed = states.withColumn("same", same).where("not same")
     runs = changed.withColumn("valid_to", F.lead("day").over(of_account)).where("rows > 0")
-    lines = usable_tiers(tiers).groupBy(KEY, "tier").agg(F.count(F.lit(1)).alias("lines"))
-    return runs.join(lines, KEY).select(
+    return runs.join(tier_lines(tiers), KEY).select(
         "legal_entity",
         F.col(KEY).alias("counterparty"),
         "tier",

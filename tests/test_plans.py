@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from subtotals.functions.dates import utc_date
+from subtotals.operators.aggregates import detail_report
 from subtotals.plans import csv_jobs, feed, reports
 
 
@@ -27,6 +30,22 @@ def test_totals_report_expands_once(spark, tables_small):
     assert "Python" not in text
 
 
+def test_groups_by_month_are_added_up_once(spark, tables_small):
+    text = plan(reports.monthly_detail_report(spark, tables_small))
+    assert text.count("HashAggregate(keys=[booking_month") == 2  # in part, then whole
+
+
+def test_monthly_totals_add_the_detail_up_once(spark, tables_small):
+    text = plan(reports.monthly_totals_report(spark, tables_small))
+    assert text.count("HashAggregate(keys=[booking_month") == 4  # the detail, then its totals
+
+
+def test_groups_by_arrival_are_added_up_once(spark, tables_small):
+    invoices = feed.ledger_invoices(spark, tables_small).withColumn("received_date", utc_date(F.col("received_at")))
+    text = plan(detail_report(invoices, feed.counterparty_tiers(spark, tables_small), extra_keys=("received_date",)))
+    assert text.count("HashAggregate(keys=[received_date") == 2
+
+
 def test_csv_parsing_stays_in_the_jvm(spark, tables_small):
     files = csv_jobs.csv_extracts(spark, tables_small)
     for parsed in (csv_jobs.parsed_invoices(files), csv_jobs.csv_extract_summary(spark, tables_small)):
