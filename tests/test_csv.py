@@ -18,7 +18,7 @@ from subtotals.plans import csv_jobs
 from subtotals.schema import CSV_EXTRACTS_SCHEMA, DETAIL_SCHEMA, LEDGER_INVOICES_SCHEMA
 from subtotals.sources import csv_text
 from subtotals.sources.csv_text import INVOICE_LAYOUT, TIER_LAYOUT, TIER_PAIRS_LAYOUT
-from subtotals.sources.report_files import read_report_csv, write_report_csv
+from subtotals.sources.report_files import compact_copy, read_report_csv, write_report_csv
 from subtotals.functions.csv_format import csv_line
 from subtotals.streaming.csv_ingest import REJECT_SCHEMA
 
@@ -166,6 +166,17 @@ def test_report_file_round_trip_and_rerun(spark):
     assert read_report_csv(spark, path, DETAIL_SCHEMA).count() == 1
 
 
+def test_the_writer_of_a_report_file_reads_a_small_copy(spark):
+    out = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    account = "concat('LE', id % 40) AS legal_entity", "concat('CP00', 1000000 + hash(id) % 9000) AS counterparty"
+    df = spark.range(200_000).selectExpr(*account, "id % 8 AS tier", "id % 9 AS max_rating", "id % 1000 AS arap_value", "0L AS accr_value")
+    copy = compact_copy(df.repartition(4), f"{out}/rows")
+    assert copy.exceptAll(df).isEmpty() and copy.count() == 200_000
+    written = write_report_csv(df, f"{out}/detail.csv")
+    size = sum(os.path.getsize(f"{out}/rows/{f}") for f in os.listdir(f"{out}/rows"))
+    assert size < os.path.getsize(written) / 4
+
+
 def test_empty_input_gives_header_only_file(spark):
     out = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
     path = write_report_csv(spark.createDataFrame([], DETAIL_SCHEMA), f"{out}/detail.csv")
