@@ -24,8 +24,11 @@ _VERSION = "through="
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, partition: str | None = None) -> None:
-    """Write the rows of one micro-batch, in place of an earlier try; by ``partition``, if given."""
-    writer = (rows.hint("rebalance", partition) if partition else rows).write.mode("overwrite")
+    """Write the rows of one micro-batch, in place of an earlier try; by ``partition``, if given.
+
+    Each task writes its own rows, so ``partition`` should have few values in a task.
+    """
+    writer = rows.write.mode("overwrite")
     (writer.partitionBy(partition) if partition else writer).parquet(f"{path}/batch_id={batch_id}")
 
 

@@ -12,14 +12,13 @@ Ids rise with time, so most of the stored invoices aren't read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from subtotals.functions.measures import status_value
 from subtotals.operators.aggregates import keyed_invoices
-from subtotals.operators.dedup import current_invoices
 from subtotals.operators.joins import KEY, usable_tiers
 from subtotals.schema import ACCR, ARAP, DETAIL_SCHEMA, DIMENSIONS, LEDGER_INVOICES_SCHEMA, MEASURES
 from subtotals.sources.stored import partition_values, read_stored, write_batch
@@ -38,18 +37,17 @@ def signed_changes(before: DataFrame, arrived: DataFrame) -> DataFrame:
     """What ``arrived`` invoices change per legal entity, counterparty and rating.
 
     ``before`` holds earlier revisions of the same invoices, if any. A revision that
-    isn't higher than these changes nothing.
+    isn't higher than these changes nothing. Most invoices have one row, so nothing is
+    merged before the shuffle, and each invoice's rows are sorted once.
     """
-    row = F.struct(*_COLUMNS)
     known = before.select(*_COLUMNS, F.lit(True).alias("known"))
-    rows = known.unionByName(arrived.select(*_COLUMNS, F.lit(False).alias("known")))
-    versions = rows.groupBy("invoice_id").agg(
-        F.max_by(row, F.when(F.col("known"), F.col("revision"))).alias("old"),
-        F.max_by(row, F.col("revision")).alias("new"),
-    )
-    replaced = versions.where(F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision")))
-    both = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
-    signed = replaced.select(F.inline(both)).where("row is not null").select("sign", "row.*")
+    rows = known.unionByName(arrived.select(*_COLUMNS, F.lit(False).alias("known"))).where("revision is not null")
+    newest_first = Window.partitionBy("invoice_id").orderBy(F.desc("revision"), F.desc("known"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumns({"place": F.row_number().over(newest_first), "known_so_far": F.count_if("known").over(so_far)})
+    added = (F.col("place") == 1) & ~F.col("known")
+    taken_back = (F.col("place") > 1) & F.col("known") & (F.col("known_so_far") == 1)
+    signed = placed.withColumn("sign", F.when(added, 1).when(taken_back, -1)).where("sign is not null")
 
     def total(value):
         return F.coalesce(F.sum(F.col("sign") * value), F.lit(0).cast("bigint"))
@@ -74,8 +72,8 @@ def start_current_detail_report(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = current_invoices(batch.select(*_COLUMNS))
-        write_batch(latest.withColumn(_RANGE.name, F.shiftright("invoice_id", range_bits)), stored, batch_id, _RANGE.name)
+        rows = batch.select(*_COLUMNS, F.shiftright("invoice_id", range_bits).alias(_RANGE.name))
+        write_batch(rows, stored, batch_id, _RANGE.name)
         ranges = partition_values(spark, f"{stored}/batch_id={batch_id}", _RANGE)
         kept = read_stored(spark, stored, _INVOICES).where(F.col(_RANGE.name).isin(ranges))
         arrived = kept.where(F.col("batch_id") == batch_id)

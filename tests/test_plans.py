@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subtotals.functions.dates import utc_date
 from subtotals.operators.aggregates import detail_report
 from subtotals.plans import csv_jobs, feed, reports
+from subtotals.streaming.current_report import signed_changes
 
 
 def plan(df) -> str:
@@ -46,6 +47,14 @@ def test_groups_by_arrival_are_added_up_once(spark, tables_small):
     assert text.count("HashAggregate(keys=[received_date") == 2
 
 
+def test_stream_sorts_the_revisions_of_an_invoice_once(spark, tables_small):
+    invoices = feed.ledger_invoices(spark, tables_small)
+    text = plan(signed_changes(invoices.where("revision = 1"), invoices))
+    assert "SortAggregate" not in text  # sorts before the shuffle and after it
+    assert text.count("Exchange hashpartitioning(invoice_id") == 1
+    assert text.count("Sort [invoice_id") == 1
+
+
 def test_csv_parsing_stays_in_the_jvm(spark, tables_small):
     files = csv_jobs.csv_extracts(spark, tables_small)
     for parsed in (csv_jobs.parsed_invoices(files), csv_jobs.csv_extract_summary(spark, tables_small)):
