@@ -44,14 +44,18 @@ FROM runs GROUP BY legal_entity, counterparty, tier, run, max_rating, arap_value
 
 _ACCOUNT = ("legal_entity", KEY)
 
+# Rows (one for each account, day and rating) that a task sorts and joins in memory.
+TASK_ROWS = 200_000
 
-def report_history(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+
+def report_history(invoices: DataFrame, tiers: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Rows of the detail report over current invoices, each with its unbroken run of days.
 
     ``valid_from`` is the first day of the run and ``valid_to`` the first one after it, null
     while the row stands. Changes are added up for each account (legal entity and counterparty),
-    day and rating, so no window holds more than an account's days. The lookup comes last, as
-    a tier only repeats what its counterparty gives.
+    day and rating, so no window holds more than an account's days. Accounts are then dealt
+    over tasks of about ``task_rows`` of these rows, so larger feeds take more tasks, not more
+    memory in each. The lookup comes last, as a tier only repeats what its counterparty gives.
     """
     checkpoint_root(invoices.sparkSession)
     changes = keyed_invoices(position_changes(invoices, "day", utc_date, ("rating", "status", "value")))
@@ -60,6 +64,7 @@ def report_history(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     for name, status in {"arap_value": ARAP, "accr_value": ACCR}.items():
         sums[name] = F.coalesce(F.sum(F.when(F.col("status") == status, signed)), F.lit(0).cast("long"))
     daily = changes.groupBy("day", *_ACCOUNT, "rating").agg(*[s.alias(n) for n, s in sums.items()]).checkpoint()
+    daily = daily.repartition(daily.count() // task_rows + 1, *_ACCOUNT)
 
     of_account = Window.partitionBy(*_ACCOUNT).orderBy("day")
     so_far = (Window.unboundedPreceding, Window.currentRow)

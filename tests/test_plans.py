@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from subtotals.functions.dates import utc_date
 from subtotals.operators.aggregates import detail_report
 from subtotals.plans import csv_jobs, feed, reports
+from subtotals.plans.history import report_history
+from subtotals.schema import LEDGER_INVOICES_SCHEMA
 from subtotals.streaming.current_report import signed_changes
 
 
@@ -55,6 +59,20 @@ def test_stream_sorts_the_revisions_of_an_invoice_once(spark, tables_small):
     assert text.count("Sort [invoice_id") == 1
 
 
+def test_history_takes_more_tasks_for_more_accounts(spark):
+    first, later = (dt.datetime(2025, 1, day, 12, tzinfo=dt.timezone.utc) for day in (1, 3))
+    rows = [(n, 1, "LE1", f"CP{n}", 3, "ARAP", 10, first, first) for n in range(40)]
+    rows += [(n, 2, "LE1", f"CP{n}", 2, "ARAP", 7, first, later) for n in range(40)]
+    invoices = spark.createDataFrame(rows, LEDGER_INVOICES_SCHEMA)
+    tiers = spark.createDataFrame([(f"CP{n}", 1, n) for n in range(40)], "counter_party string, tier long, line_no long")
+    found = report_history(invoices, tiers, task_rows=10).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 5
+    days = (first.date(), later.date())
+    assert sorted(tuple(r)[1:-1] for r in found) == sorted(
+        (f"CP{n}", 1, *run) for n in range(40) for run in ((*days, 3, 10, 0), (days[1], None, 2, 7, 0))
+    )
+
+
 def test_csv_parsing_stays_in_the_jvm(spark, tables_small):
     files = csv_jobs.csv_extracts(spark, tables_small)
     for parsed in (csv_jobs.parsed_invoices(files), csv_jobs.csv_extract_summary(spark, tables_small)):
